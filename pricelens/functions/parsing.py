@@ -30,4 +30,4 @@ def lenient_decimal(col: Column, markers: tuple[str, ...] = (), precision: int =
     Commas are not removed, so ``'1,000'`` is NULL.
     """
     cleaned = F.when(~col.isin(*markers), col) if markers else col
-    return cleaned.try_cast("decimal(38,10)").try_cast(f"decimal({precision},{scale})")
+    return cleaned.try_cast("decimal(38,18)").try_cast(f"decimal({precision},{scale})")

@@ -10,9 +10,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens import config
-from pricelens.operators import anomalies, audit, compare, cpi, quality, status, summary
+from pricelens.operators import anomalies, audit, clean, compare, cpi, quality, status, summary
+from pricelens.sources import catalog, index_pages, price_pages, requests
 from pricelens.sources.mapping import load_mapping
 from pricelens.tables import Tables
 
@@ -192,3 +194,78 @@ def listing_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 def index_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return audit.index_constraint_violations(t.index_rows, t.run_log)
+
+
+# ---- sources -------------------------------------------------------------------------
+
+PLAN_START = dt.date(2025, 1, 1)
+PLAN_END = dt.date(2025, 3, 5)
+
+
+def classify_price_pages(spark: SparkSession, root: str) -> DataFrame:
+    """OK / NO_DATA / EMPTY / ERROR per archived price page."""
+    return price_pages.classify_price_pages(Tables(spark, root).price_pages)
+
+
+def parse_price_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Envelope and one text row per item of every well-formed price page."""
+    return price_pages.parse_price_pages(Tables(spark, root).price_pages)
+
+
+def read_price_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages a reader consumes per price request, with item counts."""
+    return price_pages.read_price_pages(Tables(spark, root).price_pages)
+
+
+def clean_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Typed listing rows from the items of every OK price page."""
+    t = Tables(spark, root)
+    view = price_pages.price_page_view(t.price_pages).where(F.col("page_status") == "OK")
+    rows = clean.clean_listings(price_pages.page_items(view),
+                                catalog.current_catalog(t.catalog_pages))
+    return rows.select(*clean.CLEAN_LISTING_COLUMNS)
+
+
+def parse_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """(fetch_id, item_code, item_name, validity) of every well-formed catalog page."""
+    return catalog.parse_catalog(Tables(spark, root).catalog_pages).drop("fetched_at")
+
+
+def active_items(spark: SparkSession, root: str) -> DataFrame:
+    """Active items of the newest catalog snapshot."""
+    return catalog.active_items(catalog.current_catalog(Tables(spark, root).catalog_pages))
+
+
+def plan_price_requests(spark: SparkSession, root: str, start: dt.date = PLAN_START,
+                        end: dt.date = PLAN_END) -> DataFrame:
+    """Per active item, date chunks of at most 30 days between ``start`` and ``end``."""
+    items = catalog.active_items(catalog.current_catalog(Tables(spark, root).catalog_pages))
+    return requests.plan_price_requests(items, start, end)
+
+
+def classify_index_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Result-code label per archived index page."""
+    return index_pages.classify_index_pages(Tables(spark, root).index_pages)
+
+
+def parse_index_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Fourteen text fields per returned index row."""
+    return index_pages.parse_index_pages(Tables(spark, root).index_pages)
+
+
+def read_index_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages a reader consumes per index request."""
+    return index_pages.read_index_pages(Tables(spark, root).index_pages)
+
+
+def clean_index_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Typed weight and value of the parsed index rows."""
+    rows = index_pages.parse_index_pages(Tables(spark, root).index_pages)
+    return clean.clean_index_rows(rows).select(
+        "request_id", "page_no", "pos", "stat_code", "item_code1", "item_name1", "time_period",
+        "weight", "data_value")
+
+
+def plan_index_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Row windows per index request until its reported total is covered."""
+    return requests.plan_index_requests(Tables(spark, root).index_pages)
