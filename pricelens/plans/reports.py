@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from pricelens import config
 from pricelens.operators import anomalies, audit, clean, compare, cpi, quality, status, summary
+from pricelens.plans import jobs
+from pricelens.session import new_work_dir
+from pricelens.sinks import store
 from pricelens.sources import catalog, index_pages, price_pages, requests
 from pricelens.sources.mapping import load_mapping
 from pricelens.tables import Tables
@@ -269,3 +272,71 @@ def clean_index_rows(spark: SparkSession, root: str) -> DataFrame:
 def plan_index_requests(spark: SparkSession, root: str) -> DataFrame:
     """Row windows per index request until its reported total is covered."""
     return requests.plan_index_requests(Tables(spark, root).index_pages)
+
+
+# ---- jobs and stores ------------------------------------------------------------------
+
+LOAD_TIME = dt.datetime(2026, 1, 15, 0, 0, 0)
+
+
+def _ok_clean_listings(t: Tables) -> DataFrame:
+    view = price_pages.price_page_view(t.price_pages).where(F.col("page_status") == "OK")
+    return clean.clean_listings(price_pages.page_items(view),
+                                catalog.current_catalog(t.catalog_pages))
+
+
+def append_listings(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """Clean listings of every OK page appended to a new store; the stored rows read back."""
+    t = Tables(spark, root)
+    rows = store.listing_rows(_ok_clean_listings(t).withColumn("api_call_id", F.col("run_id")), now)
+    return store.append_listings(spark, rows, new_work_dir(spark, "listings-store"),
+                                 store.new_load_id())
+
+
+def append_index_rows(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """Clean rows of every OK index page, first per key, stored keys skipped, appended."""
+    t = Tables(spark, root)
+    view = index_pages.index_page_view(t.index_pages)
+    rows = clean.clean_index_rows(index_pages.flatten_rows(view.where(F.col("page_status") == "OK")))
+    fresh = store.new_index_rows(rows.withColumn("api_call_id", F.col("run_id")), t.index_rows)
+    first_id = store._next_id(t.index_rows)
+    inserted = store.append_index_rows(spark, fresh, new_work_dir(spark, "index-store"),
+                                       store.new_load_id(), now, first_id)
+    return inserted.select("stat_code", "item_code1", "item_name1", "time_period", "weight",
+                           "data_value", "api_call_id", "collected_at")
+
+
+def collection_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per price run over the consumed pages: requests, data, records, errors."""
+    t = Tables(spark, root)
+    view = price_pages.price_page_view(t.price_pages)
+    consumed = price_pages.consumed_pages(view)
+    ok = consumed.where(F.col("page_status") == "OK")
+    rows = clean.clean_listings(price_pages.page_items(ok), catalog.current_catalog(t.catalog_pages))
+    loaded = rows.groupBy("run_id", "request_id").agg(F.count(F.lit(1)).alias("rows"))
+    return jobs.collection_stats(consumed, loaded)
+
+
+def index_collection_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per index run: rows fetched from consumed OK pages, rows that would be inserted."""
+    t = Tables(spark, root)
+    fresh = store.new_index_rows(jobs.prepare_index_rows(t.index_pages), t.index_rows)
+    return jobs.index_collection_stats(t.index_pages, fresh)
+
+
+def ingest_prices(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """Price ingest of every archived request into a new store; the rows it wrote."""
+    t = Tables(spark, root)
+    result = jobs.ingest_prices(spark, t.price_pages, t.catalog_pages,
+                                new_work_dir(spark, "price-ingest"), now)
+    return result.listings
+
+
+def ingest_index(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """Index ingest of every archived request into a new store; the rows it inserted.
+
+    Failed runs are logged in the store's run records; this report does not raise.
+    """
+    t = Tables(spark, root)
+    return jobs.ingest_index(spark, t.index_pages, t.index_rows,
+                             new_work_dir(spark, "index-ingest"), now, raise_on_failure=False)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 
 _SIMPLE = {
-    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "long": T.LongType(),
     "double": T.DoubleType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(),
     "boolean": T.BooleanType(),
 }
