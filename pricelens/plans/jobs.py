@@ -282,3 +282,38 @@ def refresh_marts(spark: SparkSession, listings: DataFrame, index_rows: DataFram
 
 def params_json(**kw) -> str:
     return json.dumps(kw, default=str, sort_keys=True)
+
+
+# ---- drift ------------------------------------------------------------------------------
+
+def run_drift_checks(spark: SparkSession, catalog_pages: DataFrame, baselines: DataFrame,
+                     index_pages: DataFrame, store: str | None, now: dt.datetime) -> DataFrame:
+    """Catalog and index-field drift with isolated errors and an overall flag.
+
+    Each check is materialised in its own ``try`` (one verdict row each).  Unless the
+    catalog check reported an error, the newest snapshot is appended as the new baseline
+    (when ``store`` is given).  Never raises: drift only reports.
+    """
+    from pricelens.operators import drift as D
+    from pricelens.sources.catalog import parse_catalog
+
+    rows = []
+    try:
+        c = D.check_catalog_drift(catalog_pages, baselines).first()
+        rows.append(("KOSTAT", "item_catalog", bool(c["drift"]), c["error"]))
+        if store is not None and c["error"] is None:
+            newest = D.newest_catalog_fetch(catalog_pages).select("fetch_id")
+            snap = parse_catalog(catalog_pages).join(newest, "fetch_id")
+            S.append_baseline(spark, snap, store, "KOSTAT", "item_catalog", bool(c["drift"]),
+                              c["details"], now)
+    except Exception as exc:  # one failing check must not hide the other
+        rows.append(("KOSTAT", "item_catalog", False, f"catalog drift check failed: {exc}"[:1000]))
+    try:
+        f = D.check_field_drift(index_pages).agg(F.max(F.col("drift").cast("int"))).first()[0]
+        rows.append(("ECOS", "field_presence", bool(f), None))
+    except Exception as exc:
+        rows.append(("ECOS", "field_presence", False, f"field drift check failed: {exc}"[:1000]))
+    any_drift = any(r[2] for r in rows)
+    return spark.createDataFrame([(*r, any_drift) for r in rows],
+                                 "source string, check_type string, drift boolean, error string, "
+                                 "any_drift boolean")

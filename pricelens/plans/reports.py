@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens import config
-from pricelens.operators import anomalies, audit, clean, compare, cpi, quality, status, summary
+from pricelens.operators import (alerts, anomalies, audit, clean, compare, cpi, drift, quality,
+                                 status, summary)
 from pricelens.plans import jobs
 from pricelens.session import new_work_dir
 from pricelens.sinks import store
@@ -340,3 +341,87 @@ def ingest_index(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -
     t = Tables(spark, root)
     return jobs.ingest_index(spark, t.index_pages, t.index_rows,
                              new_work_dir(spark, "index-ingest"), now, raise_on_failure=False)
+
+
+# ---- drift, alerts and logs -----------------------------------------------------------
+
+
+def latest_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Newest stored baseline per source and check type, one row per item."""
+    return drift.latest_baseline(Tables(spark, root).baselines)
+
+
+def renamed_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items of the newest catalog whose name differs from the stored baseline."""
+    t = Tables(spark, root)
+    return drift.renamed_items(catalog.current_catalog(t.catalog_pages),
+                               drift.catalog_baseline(t.baselines))
+
+
+def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Added, removed and renamed items of the newest catalog against the baseline."""
+    t = Tables(spark, root)
+    return drift.catalog_changes(catalog.current_catalog(t.catalog_pages),
+                                 drift.catalog_baseline(t.baselines))
+
+
+def check_catalog_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Drift verdict of the newest catalog fetch against the stored baseline."""
+    t = Tables(spark, root)
+    return drift.check_catalog_drift(t.catalog_pages, t.baselines)
+
+
+def catalog_drift_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog fetch replayed against a rolling baseline."""
+    return drift.catalog_drift_history(Tables(spark, root).catalog_pages)
+
+
+def check_field_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per index page, fields missing from or added to the fixed field list."""
+    return drift.check_field_drift(Tables(spark, root).index_pages)
+
+
+def run_drift_checks(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """Both drift checks, the new catalog baseline stored in a new store."""
+    t = Tables(spark, root)
+    return jobs.run_drift_checks(spark, t.catalog_pages, t.baselines, t.index_pages,
+                                 new_work_dir(spark, "drift-store"), now)
+
+
+def alert_table(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Alert rows for the quality report and the drift / completion notice."""
+    t = Tables(spark, root)
+    results = quality.run_checks(spark, t.listings, t.index_rows, _summary(t), as_of)
+    drift_rows = jobs.run_drift_checks(spark, t.catalog_pages, t.baselines, t.index_pages,
+                                       None, LOAD_TIME)
+    table = alerts.alert_table(results, drift_rows)
+    alerts.deliver_alerts(table)
+    return table
+
+
+def append_check_log(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+                     now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """The six check results stored in a new check log; the stored rows read back."""
+    results = run_quality_checks(spark, root, as_of)
+    stored = store.append_check_log(spark, results, new_work_dir(spark, "check-log"), now)
+    return stored.drop("id")
+
+
+def append_baseline(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """The newest catalog snapshot stored as a baseline with the drift check's verdict."""
+    t = Tables(spark, root)
+    verdict = drift.check_catalog_drift(t.catalog_pages, t.baselines).first()
+    if verdict["error"] is not None:
+        return spark.createDataFrame([], store.BASELINE_SCHEMA).drop("id")
+    snap = catalog.current_catalog(t.catalog_pages)
+    row = store.append_baseline(spark, snap, new_work_dir(spark, "baselines"), "KOSTAT",
+                                "item_catalog", bool(verdict["drift"]), verdict["details"], now)
+    return row.drop("id")
+
+
+def append_anomalies(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """Newly detected anomalies not yet flagged, appended to a new anomaly store."""
+    t = Tables(spark, root)
+    found = anomalies.price_anomalies(_summary(t))
+    return store.append_anomalies(spark, found, new_work_dir(spark, "anomalies"), t.anomaly_flags,
+                                  now)

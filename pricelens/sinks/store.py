@@ -219,13 +219,14 @@ def upsert_cpi(spark: SparkSession, mart_root: str, updates: DataFrame,
                now: dt.datetime) -> int:
     """Upsert monthly index rows into ``<mart_root>/cpi`` by (year_month, item_code).
 
-    Existing ``parent_code`` values are left alone; a write that would leave a NULL
-    item_name or index_value is rejected before anything is written.
+    Existing ``parent_code`` values are left alone.  Rows with a NULL item_name or
+    index_value break the mart's NOT NULL rules: they are not written but kept in
+    ``<mart_root>/cpi_rejects`` (one folder per write) for inspection.
     """
-    bad = updates.where(F.col("item_name").isNull() | F.col("index_value").isNull()).limit(1).count()
-    if bad:
-        raise ValueError("index mart rows must have item_name and index_value")
-    upd = updates.select(*CPI_KEYS, "item_name", "index_value", "weight")
+    bad = F.col("item_name").isNull() | F.col("index_value").isNull()
+    updates.where(bad).write.mode("overwrite").parquet(
+        path_join(mart_root, "cpi_rejects", f"load_id={new_load_id()}"))
+    upd = updates.where(~bad).select(*CPI_KEYS, "item_name", "index_value", "weight")
     return _upsert_partitioned(spark, path_join(mart_root, "cpi"), CPI_STORE_SCHEMA, "year_month",
                                upd, CPI_KEYS, ["item_name", "index_value", "weight"],
                                ["parent_code"], now, path_join(mart_root, "_staging"))
