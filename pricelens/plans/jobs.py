@@ -11,12 +11,12 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators import clean as clean_ops
-from pricelens.operators.audit import pending_index_keys, pending_price_keys
 from pricelens.operators.cpi import monthly_cpi_index
 from pricelens.operators.summary import daily_price_summary
 from pricelens.sinks import store as S
@@ -87,7 +87,10 @@ def load_price_pages(spark: SparkSession, pages: DataFrame, catalog_pages: DataF
     same load id replaces them, so a retried load is idempotent.  Returns the ledger rows
     of this load.
     """
-    view = price_src.price_page_view(pages)
+    # The paging window needs the pages of a request together anyway; exchanging the raw
+    # pages on request_id before parsing makes the (CPU-heavy) parse run in parallel and
+    # the window reuse that partitioning, so no shuffle is added.
+    view = price_src.price_page_view(pages.repartition("request_id"))
     consumed = price_src.consumed_pages(view)
     if already_stored is not None:
         consumed = consumed.join(already_stored.select("run_id", "request_id", "page_no"),
@@ -98,22 +101,26 @@ def load_price_pages(spark: SparkSession, pages: DataFrame, catalog_pages: DataF
 
     quarantine = staged.where(F.col("reason").isNotNull()).select(
         "run_id", "request_id", "page_no", "fetched_at", "http_status", "reason")
-    quarantine.write.mode("overwrite").parquet(
-        S.path_join(store, "quarantine", f"load_id={load_id}"))
-
     ok = staged.where(F.col("page_status") == "OK")
     names = catalog_src.current_catalog(catalog_pages)
     cleaned = clean_ops.clean_listings(price_src.page_items(ok), names)
     rows = S.listing_rows(cleaned.withColumn("api_call_id", F.col("run_id")), now)
-    S.append_listings(spark, rows, store, load_id)
-
     loaded = cleaned.groupBy("run_id", "request_id", "page_no").agg(
         F.count(F.lit(1)).alias("rows_loaded"))
     ledger = staged.select("run_id", "request_id", "page_no", "page_status", "item_count",
                            "fetched_at").join(loaded, ["run_id", "request_id", "page_no"], "left")
     ledger = ledger.select(*[c for c in LEDGER_SCHEMA.fieldNames() if c != "load_id"]) \
         .fillna(0, ["rows_loaded"]).withColumn("load_id", F.lit(load_id))
-    S.write_partitions(ledger, S.path_join(store, "page_ledger"), ["load_id"])
+
+    # Three independent writes over the staged pages, submitted as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        done = [pool.submit(lambda: quarantine.write.mode("overwrite").parquet(
+                    S.path_join(store, "quarantine", f"load_id={load_id}"))),
+                pool.submit(S.append_listings, spark, rows, store, load_id),
+                pool.submit(S.write_partitions, ledger, S.path_join(store, "page_ledger"),
+                            ["load_id"])]
+        for f in done:
+            f.result()
     S.remove_own_folder(spark, stage)
     return read_ledger(spark, store).where(F.col("load_id") == load_id)
 
@@ -262,22 +269,28 @@ def refresh_marts(spark: SparkSession, listings: DataFrame, index_rows: DataFram
 
     With ``price_date`` / ``year_month`` that date or month is recomputed from all raw
     rows (taking in late rows and revisions); without, only keys missing from a mart are
-    computed.  Only touched month partitions are rewritten; counts are taken before
-    writing; a rerun is idempotent (a second default run upserts nothing).
+    computed: the raw rows whose key has no mart row (one anti-join against the mart's
+    keys).  Only touched month partitions are rewritten; counts are taken before writing;
+    a rerun is idempotent (a second default run upserts nothing).  The two marts are
+    independent, so their jobs are submitted concurrently.
     """
     if price_date is not None:
         price_rows = listings.where(F.col("price_date") == F.lit(price_date))
     else:
-        pending = pending_price_keys(listings, S.read_summary_mart(spark, mart_root))
-        price_rows = listings.join(pending, ["item_code", "price_date"], "left_semi")
+        mart_keys = S.read_summary_mart(spark, mart_root).select("item_code", "price_date")
+        price_rows = listings.join(mart_keys, ["item_code", "price_date"], "left_anti")
     if year_month is not None:
         index_sel = index_rows.where(F.col("time_period") == F.lit(year_month))
     else:
-        pending_i = pending_index_keys(index_rows, S.read_cpi_mart(spark, mart_root))
-        index_sel = index_rows.join(pending_i, ["time_period", "item_code1"], "left_semi")
-    n_summary = S.upsert_summary(spark, mart_root, daily_price_summary(price_rows), now)
-    n_cpi = S.upsert_cpi(spark, mart_root, monthly_cpi_index(index_sel), now)
-    return spark.createDataFrame([("summary", n_summary), ("cpi", n_cpi)], "mart string, upserted long")
+        cpi_keys = S.read_cpi_mart(spark, mart_root).select(
+            F.col("year_month").alias("time_period"), F.col("item_code").alias("item_code1"))
+        index_sel = index_rows.join(cpi_keys, ["time_period", "item_code1"], "left_anti")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        n_summary = pool.submit(S.upsert_summary, spark, mart_root,
+                                daily_price_summary(price_rows), now)
+        n_cpi = pool.submit(S.upsert_cpi, spark, mart_root, monthly_cpi_index(index_sel), now)
+        counts = [("summary", n_summary.result()), ("cpi", n_cpi.result())]
+    return spark.createDataFrame(counts, "mart string, upserted long")
 
 
 def params_json(**kw) -> str:

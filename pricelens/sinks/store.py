@@ -19,8 +19,8 @@ what that load wrote and nothing else: appends are idempotent per load.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,9 +105,14 @@ def append_listings(spark: SparkSession, rows: DataFrame, store: str, load_id: s
                                 for c in LISTING_NOT_NULL])
     shaped = rows.select(*LISTING_OUTPUT).withColumn("load_id", F.lit(load_id))
     rejects = shaped.where(bad).withColumn("reason", reason)
-    rejects.write.mode("overwrite").parquet(path_join(store, "listing_rejects", f"load_id={load_id}"))
     good = shaped.where(~bad).sortWithinPartitions("price_date", "item_code")
-    write_partitions(good, path_join(store, "listings"), ["price_month", "load_id"])
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [pool.submit(lambda: rejects.write.mode("overwrite").parquet(
+                    path_join(store, "listing_rejects", f"load_id={load_id}"))),
+                pool.submit(write_partitions, good, path_join(store, "listings"),
+                            ["price_month", "load_id"])]
+        for f in done:
+            f.result()
     return read_listings(spark, store).where(F.col("load_id") == load_id).select(*LISTING_OUTPUT)
 
 
@@ -208,11 +213,10 @@ def upsert_summary(spark: SparkSession, mart_root: str, updates: DataFrame,
     cols = [f.name for f in SUMMARY_SCHEMA.fields if f.name not in SUMMARY_KEYS + ["computed_at"]]
     upd = updates.select(*SUMMARY_KEYS, *cols).withColumn(
         "price_month", F.date_format("price_date", "yyyyMM"))
-    path = path_join(mart_root, "summary")
-    stage_root = path_join(mart_root, "_staging")
-    # price_month is a function of price_date, so every key stays in one partition.
-    return _upsert_partitioned(spark, path, SUMMARY_STORE_SCHEMA, "price_month", upd,
-                               SUMMARY_KEYS, cols, [], now, stage_root)
+    # price_month is a function of price_date, so every key lives in one partition.
+    return _upsert_partitioned(spark, path_join(mart_root, "summary"), SUMMARY_STORE_SCHEMA,
+                               "price_month", upd, SUMMARY_KEYS, cols, [], now,
+                               path_join(mart_root, "_staging"))
 
 
 def upsert_cpi(spark: SparkSession, mart_root: str, updates: DataFrame,
@@ -224,29 +228,42 @@ def upsert_cpi(spark: SparkSession, mart_root: str, updates: DataFrame,
     ``<mart_root>/cpi_rejects`` (one folder per write) for inspection.
     """
     bad = F.col("item_name").isNull() | F.col("index_value").isNull()
-    updates.where(bad).write.mode("overwrite").parquet(
-        path_join(mart_root, "cpi_rejects", f"load_id={new_load_id()}"))
-    upd = updates.where(~bad).select(*CPI_KEYS, "item_name", "index_value", "weight")
+    upd = updates.select(*CPI_KEYS, "item_name", "index_value", "weight") \
+        .withColumn("_reject", bad)
     return _upsert_partitioned(spark, path_join(mart_root, "cpi"), CPI_STORE_SCHEMA, "year_month",
                                upd, CPI_KEYS, ["item_name", "index_value", "weight"],
-                               ["parent_code"], now, path_join(mart_root, "_staging"))
+                               ["parent_code"], now, path_join(mart_root, "_staging"),
+                               rejects=path_join(mart_root, "cpi_rejects"))
 
 
 def _upsert_partitioned(spark, path, schema, part, upd, keys, update_cols, keep_cols, now,
-                        stage_root) -> int:
+                        stage_root, rejects: str | None = None) -> int:
+    """Merge ``upd`` (carrying the partition column) into a partitioned mart.
+
+    The updates are staged once (a written table: later steps reread it instead of
+    recomputing its lineage).  One small job then counts them per partition value; the
+    touched values are calendar months, a bounded list.  Only those partitions of the
+    target are read, merged and rewritten whole, so their other keys survive; dynamic
+    overwrite commits after every task has finished reading.  Returns the number of rows
+    written from the updates, counted before writing.
+    """
     stage = path_join(stage_root, f"_stage_{uuid.uuid4().hex}")
-    upd_stage = path_join(stage, "updates")
-    upd.write.mode("overwrite").parquet(upd_stage)
-    u = spark.read.parquet(upd_stage)
-    count = u.count()
-    if count:
-        touched = [r[0] for r in u.select(part).distinct().collect()]
+    if "_reject" not in upd.columns:
+        upd = upd.withColumn("_reject", F.lit(False))
+    upd.write.mode("overwrite").parquet(stage)
+    staged = spark.read.parquet(stage)
+    per_part = staged.groupBy(part, "_reject").count().collect()
+    count = sum(r["count"] for r in per_part if not r["_reject"])
+    if rejects is not None and any(r["_reject"] for r in per_part):
+        staged.where(F.col("_reject")).drop("_reject").write.mode("overwrite").parquet(
+            path_join(rejects, f"load_id={new_load_id()}"))
+    touched = sorted({r[part] for r in per_part if not r["_reject"]})
+    if touched:
+        good = staged.where(~F.col("_reject")).drop("_reject")
         target = read_store(spark, path, schema).where(F.col(part).isin(touched))
-        merged = merge_rows(target, u, keys + ([] if part in keys else [part]), update_cols,
+        merged = merge_rows(target, good, keys + ([] if part in keys else [part]), update_cols,
                             keep_cols, now)
-        merged_stage = path_join(stage, "merged")
-        merged.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(merged_stage)
-        write_partitions(spark.read.parquet(merged_stage), path, [part])
+        write_partitions(merged.select(*[f.name for f in schema.fields]), path, [part])
     remove_own_folder(spark, stage)
     return count
 
