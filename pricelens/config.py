@@ -36,7 +36,10 @@ INDEX_KEY_PLACEHOLDER = "{api_key}"
 ACTIVE_MARKER = "이후"
 
 # Probe item for finding the newest date with data.
-PROBE_ITEM = "A01101"
+PROBE_ITEM = "G01101"
+
+# Backward search windows (days before "today", inclusive) for the newest date with data.
+PROBE_WINDOWS = [(3, 2), (30, 2), (60, 30), (90, 60)]
 
 # Source and check type under which catalog baselines are stored.
 CATALOG_SOURCE = "KOSTAT"

@@ -101,3 +101,28 @@ SELECT p.d AS latest_price_date, CAST(DATE '{as_of}' - p.d AS INTEGER) AS price_
        i.t AS latest_index_period
 FROM (SELECT max(price_date) d FROM listings) p, (SELECT max(time_period) t FROM index_rows) i
 """
+
+
+def latest_available_date(listings: DataFrame, as_of: dt.date, item_code: str,
+                          windows: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Newest date with data for a probe item, searching backward windows from ``as_of``.
+
+    Windows ``(a, b)`` cover ``[as_of - a, as_of - b]`` and are tried in order; the first
+    holding any listing of the item gives its greatest date.  One pass: a single scan of
+    the item's rows in the overall span, one ``max`` per window.  When no window has data
+    the query raises instead of returning a row.
+    """
+    from pricelens.config import PROBE_WINDOWS
+    windows = windows or PROBE_WINDOWS
+    lo = max(a for a, _ in windows)
+    hi = min(b for _, b in windows)
+    d = F.col("price_date")
+    rows = listings.where((F.col("item_code") == F.lit(item_code))
+                          & d.between(F.lit(as_of - dt.timedelta(days=lo)),
+                                      F.lit(as_of - dt.timedelta(days=hi))))
+    per_window = [F.max(F.when(d.between(F.lit(as_of - dt.timedelta(days=a)),
+                                         F.lit(as_of - dt.timedelta(days=b))), d))
+                  for a, b in windows]
+    found = F.coalesce(*per_window, F.raise_error(F.lit(
+        f"no listing data for {item_code} in the {lo} days before {as_of}")))
+    return rows.agg(found.alias("latest_date"))

@@ -425,3 +425,9 @@ def append_anomalies(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIM
     found = anomalies.price_anomalies(_summary(t))
     return store.append_anomalies(spark, found, new_work_dir(spark, "anomalies"), t.anomaly_flags,
                                   now)
+
+
+def latest_available_date(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+                          item_code: str = config.PROBE_ITEM) -> DataFrame:
+    """Newest date with listings of the probe item, from backward windows."""
+    return status.latest_available_date(Tables(spark, root).listings, as_of, item_code)
