@@ -170,3 +170,25 @@ SELECT * FROM (
   UNION ALL SELECT 'length_product_id', count(*) FILTER (WHERE length(product_id) > 30) FROM t
   UNION ALL SELECT 'run_reference', count(*) FILTER (WHERE api_call_id IS NOT NULL AND run_id IS NULL) FROM t)
 """
+
+INDEX_CONSTRAINT_VIOLATIONS_SQL = """
+WITH t AS (SELECT x.*, r.id AS run_id FROM index_rows x
+           LEFT JOIN (SELECT DISTINCT id FROM run_log) r ON x.api_call_id = r.id),
+k AS (SELECT count(*) - count(DISTINCT (stat_code, item_code1, time_period, api_call_id)) AS v
+      FROM index_rows WHERE item_code1 IS NOT NULL),
+m AS (SELECT item_name1 FROM (
+        SELECT *, row_number() OVER (PARTITION BY time_period, item_code1
+                                     ORDER BY collected_at DESC, id DESC) AS rn
+        FROM index_rows WHERE data_value IS NOT NULL AND item_code1 IS NOT NULL) WHERE rn = 1)
+SELECT 'not_null_stat_code' AS rule, count(*) FILTER (WHERE stat_code IS NULL) AS violations FROM t
+UNION ALL SELECT 'not_null_time_period', count(*) FILTER (WHERE time_period IS NULL) FROM t
+UNION ALL SELECT 'not_null_api_call_id', count(*) FILTER (WHERE api_call_id IS NULL) FROM t
+UNION ALL SELECT 'length_stat_code', count(*) FILTER (WHERE length(stat_code) > 20) FROM t
+UNION ALL SELECT 'length_item_code1', count(*) FILTER (WHERE length(item_code1) > 20) FROM t
+UNION ALL SELECT 'length_item_name1', count(*) FILTER (WHERE length(item_name1) > 200) FROM t
+UNION ALL SELECT 'length_unit_name', count(*) FILTER (WHERE length(unit_name) > 50) FROM t
+UNION ALL SELECT 'length_time_period', count(*) FILTER (WHERE length(time_period) > 10) FROM t
+UNION ALL SELECT 'run_reference', count(*) FILTER (WHERE api_call_id IS NOT NULL AND run_id IS NULL) FROM t
+UNION ALL SELECT 'unique_run_key', CAST(v AS BIGINT) FROM k
+UNION ALL SELECT 'mart_item_name', count(*) FILTER (WHERE item_name1 IS NULL) FROM m
+"""

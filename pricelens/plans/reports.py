@@ -382,10 +382,14 @@ def check_field_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_drift_checks(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
-    """Both drift checks, the new catalog baseline stored in a new store."""
+    """Both drift checks, the new catalog baseline stored in a new store; a drift alert
+    row is delivered (to the log) when any drift was found."""
     t = Tables(spark, root)
-    return jobs.run_drift_checks(spark, t.catalog_pages, t.baselines, t.index_pages,
-                                 new_work_dir(spark, "drift-store"), now)
+    result = jobs.run_drift_checks(spark, t.catalog_pages, t.baselines, t.index_pages,
+                                   new_work_dir(spark, "drift-store"), now)
+    if result.where(F.col("any_drift")).limit(1).count():
+        alerts.deliver_alerts(alerts.drift_alert(result))
+    return result
 
 
 def alert_table(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.config import INDEX_PAGE_SIZE
+from pricelens.config import INDEX_FIELDS, INDEX_PAGE_SIZE
 
 INDEX_BODY_SCHEMA = T.StructType([
     T.StructField("StatisticSearch", T.StructType([
@@ -106,3 +106,75 @@ def read_index_pages(pages: DataFrame, page_size: int = INDEX_PAGE_SIZE) -> Data
     """Pages consumed per request with their row count and whether they held data."""
     return consumed_index_pages(index_page_view(pages), page_size).select(
         "request_id", "page_no", "row_count", "has_data")
+
+
+# DuckDB statements over an ``index_pages`` view, used to test the Spark parsing.
+_PAGE_FLAGS_SQL = """
+SELECT request_id, page_no, body,
+       CASE WHEN json_valid(body) THEN coalesce(json_extract_string(body, '$.RESULT.CODE'), '')
+            ELSE '' END AS code,
+       CASE WHEN json_valid(body)
+            THEN coalesce(json_type(json_extract(body, '$.StatisticSearch')) <> 'NULL', false)
+            ELSE false END AS has_ss
+FROM index_pages
+"""
+
+CLASSIFY_INDEX_PAGES_SQL = f"""
+SELECT request_id, page_no,
+       CASE WHEN contains(code, '100') THEN 'AUTH_ERROR'
+            WHEN contains(code, '200') THEN 'NO_DATA'
+            WHEN contains(code, '602') THEN 'RATE_LIMIT'
+            WHEN contains(code, '400') OR contains(code, '500') OR contains(code, '600') THEN 'RETRY'
+            WHEN has_ss THEN 'OK' ELSE 'UNEXPECTED' END AS page_status
+FROM ({_PAGE_FLAGS_SQL})
+"""
+
+PARSE_INDEX_PAGES_SQL = f"""
+WITH p AS ({_PAGE_FLAGS_SQL}),
+r AS (
+  SELECT request_id, page_no, i AS pos,
+         json_extract(body, '$.StatisticSearch.row[' || i || ']') AS j
+  FROM p, range(0, CAST(coalesce(json_array_length(body, '$.StatisticSearch.row'), 0) AS BIGINT)) t(i)
+  WHERE has_ss)
+SELECT request_id, page_no, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(j, '$.STAT_CODE') AS stat_code,
+       json_extract_string(j, '$.STAT_NAME') AS stat_name,
+       json_extract_string(j, '$.ITEM_CODE1') AS item_code1,
+       json_extract_string(j, '$.ITEM_NAME1') AS item_name1,
+       json_extract_string(j, '$.ITEM_CODE2') AS item_code2,
+       json_extract_string(j, '$.ITEM_NAME2') AS item_name2,
+       json_extract_string(j, '$.ITEM_CODE3') AS item_code3,
+       json_extract_string(j, '$.ITEM_NAME3') AS item_name3,
+       json_extract_string(j, '$.ITEM_CODE4') AS item_code4,
+       json_extract_string(j, '$.ITEM_NAME4') AS item_name4,
+       json_extract_string(j, '$.UNIT_NAME') AS unit_name,
+       json_extract_string(j, '$.WGT') AS weight,
+       json_extract_string(j, '$.TIME') AS time_period,
+       json_extract_string(j, '$.DATA_VALUE') AS data_value
+FROM r
+"""
+
+_CHECK_FIELD_DRIFT_TEMPLATE = f"""
+WITH p AS ({_PAGE_FLAGS_SQL}),
+k AS (
+  SELECT request_id, page_no, has_ss,
+         CASE WHEN has_ss THEN coalesce(json_array_length(body, '$.StatisticSearch.row'), 0) END AS n,
+         CASE WHEN has_ss THEN json_keys(json_extract(body, '$.StatisticSearch.row[0]')) END AS keys
+  FROM p),
+d AS (
+  SELECT request_id, page_no, has_ss, n,
+         CASE WHEN NOT has_ss THEN NULL WHEN n = 0 THEN CAST([] AS VARCHAR[])
+              ELSE list_sort(list_distinct(list_filter({{fields}}, lambda x: NOT list_contains(keys, x)))) END
+           AS missing,
+         CASE WHEN NOT has_ss THEN NULL WHEN n = 0 THEN CAST([] AS VARCHAR[])
+              ELSE list_sort(list_distinct(list_filter(keys, lambda x: NOT list_contains({{fields}}, x)))) END
+           AS extra
+  FROM k)
+SELECT request_id, page_no,
+       CASE WHEN NOT has_ss THEN true ELSE len(missing) > 0 OR len(extra) > 0 END AS drift,
+       missing, extra
+FROM d
+"""
+
+CHECK_FIELD_DRIFT_SQL = _CHECK_FIELD_DRIFT_TEMPLATE.format(
+    fields="[" + ", ".join(f"'{f}'" for f in INDEX_FIELDS) + "]")
