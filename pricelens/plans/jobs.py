@@ -87,10 +87,10 @@ def load_price_pages(spark: SparkSession, pages: DataFrame, catalog_pages: DataF
     same load id replaces them, so a retried load is idempotent.  Returns the ledger rows
     of this load.
     """
-    # The paging window needs the pages of a request together anyway; exchanging the raw
-    # pages on request_id before parsing makes the (CPU-heavy) parse run in parallel and
-    # the window reuse that partitioning, so no shuffle is added.
-    view = price_src.price_page_view(pages.repartition("request_id"))
+    # Parsing is CPU-heavy: pages are first spread over tasks by (request_id, page_no), the
+    # key the page de-duplication shuffles on anyway, so the parse runs in parallel even
+    # when a few large files hold the archive and no extra shuffle is added.
+    view = price_src.price_page_view(pages.repartition("request_id", "page_no"))
     consumed = price_src.consumed_pages(view)
     if already_stored is not None:
         consumed = consumed.join(already_stored.select("run_id", "request_id", "page_no"),

@@ -8,7 +8,7 @@ survive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,19 +87,21 @@ def parse_index_pages(pages: DataFrame) -> DataFrame:
 
 def consumed_index_pages(view: DataFrame, page_size: int = INDEX_PAGE_SIZE) -> DataFrame:
     """Pages a reader consumes per request: page 1 always; then as many pages as the
-    total of page 1 needs, stopping after any page without StatisticSearch."""
+    total of page 1 needs, stopping after any page without StatisticSearch.
+
+    Same distributed form as the price reader: per-request limits from aggregates and a
+    page-to-successor join, no per-request window.
+    """
+    from pricelens.sources.price_pages import consumed_limits
     one = view.dropDuplicates(["request_id", "page_no"])
-    w = Window.partitionBy("request_id").orderBy("page_no")
-    first_total = F.first(F.when(F.col("page_no") == 1, F.col("total_count")), ignorenulls=True) \
-        .over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    need = F.greatest(F.lit(1), F.ceil(F.coalesce(first_total, F.lit(0)) / F.lit(page_size)))
-    no_data = (~F.col("has_data")).cast("int")
-    earlier = F.coalesce(F.sum(no_data).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                         F.lit(0))
-    marked = one.select("*", F.row_number().over(w).alias("_seq"), need.alias("_need"),
-                        earlier.alias("_earlier"))
-    return marked.where((F.col("page_no") == F.col("_seq")) & (F.col("page_no") <= F.col("_need"))
-                        & (F.col("_earlier") == 0)).drop("_seq", "_need", "_earlier")
+    limits = consumed_limits(one, ~F.col("has_data"))
+    need = one.groupBy("request_id").agg(
+        F.max(F.when(F.col("page_no") == 1, F.col("total_count"))).alias("_total"))
+    need = need.select("request_id", F.greatest(F.lit(1), F.ceil(
+        F.coalesce(F.col("_total"), F.lit(0)) / F.lit(page_size))).alias("_need"))
+    return (one.join(limits, "request_id").join(need, "request_id")
+            .where((F.col("page_no") <= F.col("last_page")) & (F.col("page_no") <= F.col("_need")))
+            .drop("last_page", "_need"))
 
 
 def read_index_pages(pages: DataFrame, page_size: int = INDEX_PAGE_SIZE) -> DataFrame:

@@ -9,7 +9,7 @@ the archive instead of refetching.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.config import PRICE_PAGE_SIZE
@@ -57,21 +57,41 @@ def quarantined_price_pages(pages: DataFrame) -> DataFrame:
             .select("request_id", "page_no", "reason"))
 
 
+def consumed_limits(pages: DataFrame, stop) -> DataFrame:
+    """Per request, the last page a sequential reader consumes.
+
+    A reader takes pages 1, 2, ... and stops after the first page with ``stop`` or before
+    the first missing page number.  Both limits are found without gathering a request's
+    pages in one task: the first stop is a per-request ``min`` (combined map-side), and a
+    gap is a page whose successor does not exist (an equi-join of page p to page p + 1).
+    Returns (request_id, last_page); requests without page 1 consume nothing.
+    """
+    keys = pages.select("request_id", "page_no", stop.alias("_stop")).groupBy(
+        "request_id", "page_no").agg(F.max(F.col("_stop").cast("int")).alias("_stop"))
+    nxt = keys.select("request_id", (F.col("page_no") - 1).alias("page_no"),
+                      F.lit(True).alias("_has_next"))
+    marked = keys.join(nxt, ["request_id", "page_no"], "left")
+    limits = marked.groupBy("request_id").agg(
+        F.min(F.when(F.col("_stop") == 1, F.col("page_no"))).alias("first_stop"),
+        F.min(F.when(F.col("_has_next").isNull(), F.col("page_no"))).alias("before_gap"),
+        F.max((F.col("page_no") == 1).cast("int")).alias("has_first"))
+    last = F.least(F.coalesce("first_stop", "before_gap"), F.col("before_gap"))
+    return limits.where(F.col("has_first") == 1).select("request_id", last.alias("last_page"))
+
+
 def consumed_pages(view: DataFrame, page_size: int = PRICE_PAGE_SIZE) -> DataFrame:
     """The pages a reader consumes per request (from :func:`price_page_view`).
 
-    A window per request (a request has a handful of pages) checks that page numbers
-    run 1, 2, ... without a gap and that no earlier page stopped the reader.
+    Copies of a (request_id, page_no) collapse to one; then pages up to the request's
+    consumed limit are kept.  The join back to the pages is on request_id with a one-row-
+    per-request side, which AQE broadcasts or splits when a request is hot.
     """
     one = view.dropDuplicates(PAGE_KEYS)
     stop = (F.col("reason").isNotNull() | (F.col("item_count") == 0)
-            | (F.col("item_count") < page_size)).cast("int")
-    w = Window.partitionBy("request_id").orderBy("page_no")
-    earlier = F.sum(stop).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    marked = one.select("*", F.row_number().over(w).alias("_seq"),
-                        F.coalesce(earlier, F.lit(0)).alias("_earlier_stops"))
-    return marked.where((F.col("page_no") == F.col("_seq")) & (F.col("_earlier_stops") == 0)) \
-        .drop("_seq", "_earlier_stops")
+            | (F.col("item_count") < page_size))
+    limits = consumed_limits(one, stop)
+    return one.join(limits, "request_id").where(F.col("page_no") <= F.col("last_page")) \
+        .drop("last_page")
 
 
 def read_price_pages(pages: DataFrame, page_size: int = PRICE_PAGE_SIZE) -> DataFrame:

@@ -175,3 +175,33 @@ def test_index_pages_flatten_like_json(spark, data_dir, scale):
         "request_id", "page_no", "pos", "item_code1", "weight", "time_period", "data_value").collect()]
     norm = lambda rows: sorted([tuple(None if v is None else str(v) for v in r) for r in rows])
     assert norm(got) == norm(expected)
+
+
+def _sequential_reader(rows, page_size=1000):
+    """Brute force: read each request page by page the way a client would."""
+    by_req = {}
+    for r in rows:
+        by_req.setdefault(r.request_id, {})[r.page_no] = r
+    out = {}
+    for req, pages in by_req.items():
+        n = 1
+        while n in pages:
+            r = pages[n]
+            items = None
+            if r.http_status == 200 and r.body is not None:
+                items = _xml_items(r.body)
+            count = len(items) if items is not None else 0
+            out[(req, n)] = count
+            if items is None or count == 0 or count < page_size:
+                break
+            n += 1
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+def test_read_price_pages_like_sequential_reader(spark, data_dir, scale):
+    pages = read_table(spark, f"{data_dir}/{scale}", "price_pages")
+    want = _sequential_reader(pages.collect())
+    got = {(r.request_id, r.page_no): r.item_count
+           for r in price_pages.read_price_pages(pages).collect()}
+    assert got == want
