@@ -330,3 +330,63 @@ def run_drift_checks(spark: SparkSession, catalog_pages: DataFrame, baselines: D
     return spark.createDataFrame([(*r, any_drift) for r in rows],
                                  "source string, check_type string, drift boolean, error string, "
                                  "any_drift boolean")
+
+
+# ---- the whole run ----------------------------------------------------------------------
+
+@dataclasses.dataclass
+class RunAllResult:
+    drift: DataFrame
+    listings: DataFrame | None
+    index_rows: DataFrame | None
+    marts: DataFrame
+    checks: DataFrame
+    alerts: DataFrame
+
+
+def run_all(spark: SparkSession, root: str, store: str, mart_root: str, as_of: dt.date,
+            now: dt.datetime, sources: tuple[str, ...] = ("prices", "index"),
+            refresh_before_checks: bool = True, notify=None) -> RunAllResult:
+    """Drift checks, price ingest, index ingest, mart refresh, quality checks, alerts.
+
+    ``root`` holds the archived pages and existing raw tables; new rows go to ``store``
+    and the marts to ``mart_root``.  A source not listed in ``sources`` is skipped.
+    Failed checks never stop the run.  The marts are refreshed before the checks so that
+    anomaly detection sees this run's data (``refresh_before_checks=False`` checks first,
+    as a validate-then-aggregate schedule would).
+    """
+    from pricelens.operators import alerts, quality
+    from pricelens.operators.anomalies import price_anomalies
+    from pricelens.tables import Tables
+
+    t = Tables(spark, root)
+    drift_rows = run_drift_checks(spark, t.catalog_pages, t.baselines, t.index_pages, store, now)
+    new_listings = new_index = None
+    if "prices" in sources:
+        new_listings = ingest_prices(spark, t.price_pages, t.catalog_pages, store, now).listings
+    if "index" in sources:
+        try:
+            new_index = ingest_index(spark, t.index_pages, t.index_rows, store, now)
+        except IngestFailed:
+            new_index = S.read_index_rows(spark, store).drop("load_id")
+    listings = t.listings.unionByName(S.read_listings(spark, store).select(*t.listings.columns))
+    index_rows = t.index_rows.unionByName(S.read_index_rows(spark, store).drop("load_id"))
+
+    def refresh():
+        return refresh_marts(spark, listings, index_rows, mart_root, now)
+
+    def checks():
+        summary = S.read_summary_mart(spark, mart_root).drop("price_month", "computed_at")
+        return quality.run_checks(spark, listings, index_rows, summary, as_of)
+
+    if refresh_before_checks:
+        marts, results = refresh(), checks()
+    else:
+        results, marts = checks(), refresh()
+    S.append_check_log(spark, results, store, now)
+    summary = S.read_summary_mart(spark, mart_root).drop("price_month", "computed_at")
+    S.append_anomalies(spark, price_anomalies(summary), store,
+                       S.read_store(spark, S.path_join(store, "anomalies"), S.ANOMALY_SCHEMA), now)
+    table = alerts.alert_table(results, drift_rows)
+    alerts.deliver_alerts(table, notify)
+    return RunAllResult(drift_rows, new_listings, new_index, marts, results, table)

@@ -435,3 +435,10 @@ def latest_available_date(spark: SparkSession, root: str, as_of: dt.date = AS_OF
                           item_code: str = config.PROBE_ITEM) -> DataFrame:
     """Newest date with listings of the probe item, from backward windows."""
     return status.latest_available_date(Tables(spark, root).listings, as_of, item_code)
+
+
+def run_all(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
+            now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """The whole scheduled run into a new store and mart; its alert rows."""
+    work = new_work_dir(spark, "run-all")
+    return jobs.run_all(spark, root, f"{work}/store", f"{work}/marts", as_of, now).alerts

@@ -205,3 +205,22 @@ def test_read_price_pages_like_sequential_reader(spark, data_dir, scale):
     got = {(r.request_id, r.page_no): r.item_count
            for r in price_pages.read_price_pages(pages).collect()}
     assert got == want
+
+
+def archive_replay(archive):
+    """A fetch double serving pages from a small archived table."""
+    store = {(r.request_id, r.page_no): (r.http_status, r.body) for r in archive.collect()}
+    return lambda req, page_no: store.get((req["request_id"], page_no), (200, None))
+
+
+def test_fetch_replays_archive_with_stop_rule(spark, small):
+    from pricelens.sources.fetch import fetch_price_pages
+    archive = read_table(spark, small, "price_pages")
+    reqs = archive.select("request_id", "run_id", "item_code", "start_date", "end_date").distinct()
+    fetched = fetch_price_pages(reqs, archive_replay(archive), dt.datetime(2026, 1, 15))
+    got = {(r.request_id, r.page_no) for r in fetched.collect()}
+    want = {(r.request_id, r.page_no) for r in price_pages.read_price_pages(archive).collect()}
+    assert want <= got
+    # A page fetched beyond the archive comes back empty and ends its request.
+    extra = got - want
+    assert all(p > 1 for _, p in extra)
