@@ -152,3 +152,58 @@ FROM months m JOIN (SELECT DISTINCT kostat_code, ecos_code FROM mapping) p
 WHERE NOT EXISTS (SELECT 1 FROM cpi c WHERE c.year_month = m.year_month
                   AND c.item_code = p.ecos_code)
 """
+
+
+def observed_price_index(listings: DataFrame, mapping: DataFrame, cpi: DataFrame) -> DataFrame:
+    """Observed monthly price level next to the official index, both rebased to 100.
+
+    Per mapped pair and month with both an observed price and an index value: the exact
+    median of the month's positive sale prices (rounded half to even) and the index value;
+    each is divided by its value in the pair's first such month and multiplied by 100,
+    so the two series compare movements rather than levels.
+    """
+    from pricelens.functions import half_even_int
+    sale = F.col("sale_price")
+    monthly = (listings.where(sale > 0)
+               .groupBy("item_code", F.date_format("price_date", "yyyyMM").alias("year_month"))
+               .agg(F.count(F.lit(1)).alias("listings"),
+                    F.percentile(sale, F.lit(0.5)).alias("m")))
+    monthly = monthly.select(F.col("item_code").alias("kostat_code"), "year_month", "listings",
+                             half_even_int(F.col("m")).alias("median_price"))
+    pairs = mapping.select("kostat_code", "ecos_code").distinct()
+    index = cpi.select(F.col("item_code").alias("ecos_code"), "year_month", "index_value")
+    both = monthly.join(pairs, "kostat_code").join(index, ["ecos_code", "year_month"])
+    base = both.where((F.col("median_price") > 0) & (F.col("index_value") > 0)) \
+        .groupBy("kostat_code", "ecos_code").agg(
+            F.min_by(F.struct("median_price", "index_value"), "year_month").alias("b"))
+    out = both.join(base, ["kostat_code", "ecos_code"])
+    return out.select(
+        "kostat_code", "ecos_code", "year_month", F.col("listings").cast("long"), "median_price",
+        (F.col("median_price").cast("double") / F.col("b.median_price").cast("double") * 100)
+        .alias("price_index"),
+        "index_value",
+        (F.col("index_value").cast("double") / F.col("b.index_value").cast("double") * 100)
+        .alias("official_index"))
+
+
+OBSERVED_PRICE_INDEX_SQL = _MARTS_SQL + """,
+monthly AS (
+  SELECT item_code AS kostat_code, strftime(price_date, '%Y%m') AS year_month,
+         count(*) AS listings,
+         CAST(round_even(quantile_cont(sale_price, 0.5), 0) AS INTEGER) AS median_price
+  FROM listings WHERE sale_price > 0 GROUP BY 1, 2),
+both_ AS (
+  SELECT m.kostat_code, p.ecos_code, m.year_month, m.listings, m.median_price, c.index_value
+  FROM monthly m JOIN (SELECT DISTINCT kostat_code, ecos_code FROM mapping) p
+    ON m.kostat_code = p.kostat_code
+  JOIN cpi c ON c.item_code = p.ecos_code AND c.year_month = m.year_month),
+base AS (
+  SELECT kostat_code, ecos_code, arg_min(median_price, year_month) AS bm,
+         arg_min(index_value, year_month) AS bi
+  FROM both_ WHERE median_price > 0 AND index_value > 0 GROUP BY 1, 2)
+SELECT b.kostat_code, b.ecos_code, b.year_month, b.listings, b.median_price,
+       CAST(b.median_price AS DOUBLE) / CAST(base.bm AS DOUBLE) * 100 AS price_index,
+       b.index_value,
+       CAST(b.index_value AS DOUBLE) / CAST(base.bi AS DOUBLE) * 100 AS official_index
+FROM both_ b JOIN base USING (kostat_code, ecos_code)
+"""

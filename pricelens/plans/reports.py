@@ -442,3 +442,9 @@ def run_all(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     """The whole scheduled run into a new store and mart; its alert rows."""
     work = new_work_dir(spark, "run-all")
     return jobs.run_all(spark, root, f"{work}/store", f"{work}/marts", as_of, now).alerts
+
+
+def observed_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Observed monthly median price and the official index, both rebased to 100."""
+    t = Tables(spark, root)
+    return compare.observed_price_index(t.listings, load_mapping(t.item_mapping), _cpi(t))
