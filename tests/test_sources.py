@@ -224,3 +224,48 @@ def test_fetch_replays_archive_with_stop_rule(spark, small):
     # A page fetched beyond the archive comes back empty and ends its request.
     extra = got - want
     assert all(p > 1 for _, p in extra)
+
+
+def _py_int(text):
+    if text is None:
+        return None
+    try:
+        v = int(text.replace(",", "").strip())
+    except ValueError:
+        return None
+    return v if -2**31 <= v < 2**31 else None
+
+
+def _py_date(text):
+    import re
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
+        return None
+    try:
+        y, m, d = (int(x) for x in text.split("-"))
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_clean_listings_like_python(spark, data_dir, scale):
+    from pricelens.plans import reports
+    root = f"{data_dir}/{scale}"
+    pages = read_table(spark, root, "price_pages").collect()
+    want = []
+    for r in pages:
+        if r.http_status != 200 or r.body is None:
+            continue
+        items = _xml_items(r.body)
+        if not items:
+            continue
+        for pos, it in enumerate(items):
+            day = _py_date(it["sd"])
+            if day is None:
+                continue
+            want.append((r.request_id, r.page_no, pos, r.item_code, it["pi"], it["pn"],
+                         _py_int(it["sp"]), _py_int(it["dp"]), _py_int(it["bp"]), day))
+    got = [tuple(x) for x in reports.clean_listings(spark, root).select(
+        "request_id", "page_no", "pos", "item_code", "product_id", "product_name", "sale_price",
+        "discount_price", "benefit_price", "price_date").collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
