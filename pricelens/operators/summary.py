@@ -23,17 +23,24 @@ def _discount_fraction() -> Column:
     return F.when(disc.isNotNull(), (sale.cast("double") - disc.cast("double")) / sale.cast("double"))
 
 
-def daily_price_summary(listings: DataFrame) -> DataFrame:
+def daily_price_summary(listings: DataFrame, split_groups: bool = False) -> DataFrame:
     """One row per (item_code, price_date) over listings with ``sale_price > 0``.
 
     Columns: item_code, item_name (greatest non-NULL name), price_date, product_count,
     median_price, mean_price decimal(12,2), min_price, max_price, p25_price, p75_price,
     median_discount decimal(5,2).
+
+    ``split_groups`` computes the exact quartiles with
+    :func:`pricelens.operators.quantiles.exact_quantiles`, which spreads one group's
+    values over value buckets: use it when a single (item, date) may hold hundreds of
+    millions of listings.  Both ways give identical results.
     """
     sale = F.col("sale_price")
     kept = listings.where(sale > 0).select(
         "item_code", "item_name", "price_date", "sale_price",
         _discount_fraction().alias("discount_fraction"))
+    if split_groups:
+        return _summary_split(kept)
     agg = kept.groupBy(*KEYS).agg(
         F.max("item_name").alias("item_name"),
         F.count(F.lit(1)).alias("n"),
@@ -55,6 +62,29 @@ def daily_price_summary(listings: DataFrame) -> DataFrame:
     )
 
 
+def _summary_split(kept: DataFrame) -> DataFrame:
+    from pricelens.operators.quantiles import exact_quantiles
+    sale = F.col("sale_price")
+    base = kept.groupBy(*KEYS).agg(
+        F.max("item_name").alias("item_name"), F.count(F.lit(1)).alias("n"),
+        F.sum(sale.cast("long")).alias("total"), F.min(sale).alias("min_price"),
+        F.max(sale).alias("max_price"))
+    q = exact_quantiles(kept, KEYS, "sale_price", [0.25, 0.5, 0.75])
+    d = exact_quantiles(kept, KEYS, "discount_fraction", [0.5]).select(
+        *KEYS, F.col("q")[0].alias("d"))
+    agg = base.join(q, KEYS).join(d, KEYS, "left")
+    return agg.select(
+        "item_code", "item_name", "price_date",
+        F.col("n").cast("int").alias("product_count"),
+        half_even_int(F.col("q")[1]).alias("median_price"),
+        exact_mean(F.col("total"), F.col("n")).alias("mean_price"),
+        "min_price", "max_price",
+        half_even_int(F.col("q")[0]).alias("p25_price"),
+        half_even_int(F.col("q")[2]).alias("p75_price"),
+        to_decimal_15(F.col("d"), 5, 2).alias("median_discount"),
+    )
+
+
 def median_discount(listings: DataFrame) -> DataFrame:
     """The median discount fraction per (item_code, price_date) on its own.
 

@@ -57,3 +57,24 @@ def test_summary_does_not_depend_on_partitioning(spark, small):
         shuffled = base.repartition(parts)
         results.append(sorted((tuple(r) for r in daily_price_summary(shuffled).collect()), key=str))
     assert results[0] == results[1] == results[2]
+
+
+def test_split_group_quantiles_equal_builtin(spark, odd):
+    from pricelens.tables import read_table
+    listings_ = read_table(spark, odd, "listings")
+    a = sorted((tuple(r) for r in daily_price_summary(listings_).collect()), key=str)
+    b = sorted((tuple(r) for r in daily_price_summary(listings_, split_groups=True).collect()), key=str)
+    assert a == b
+
+
+def test_split_quantiles_on_one_hot_group(spark):
+    from pricelens.operators.quantiles import exact_quantiles
+    from pyspark.sql import functions as F
+    # One group holds most rows, spread over many value buckets; a second group is tiny.
+    hot = spark.range(0, 20000).select(F.lit("hot").alias("k"), ((F.col("id") * 7919) % 100003).alias("v"))
+    cold = spark.createDataFrame([("cold", 5), ("cold", 1)], "k string, v long")
+    df = hot.unionByName(cold)
+    got = {r.k: list(r.q) for r in exact_quantiles(df, ["k"], "v", [0, 0.25, 0.5, 1]).collect()}
+    want = {r.k: list(r.q) for r in df.groupBy("k").agg(
+        F.percentile("v", [0.0, 0.25, 0.5, 1.0]).alias("q")).collect()}
+    assert got == want
