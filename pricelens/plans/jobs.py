@@ -173,6 +173,9 @@ def ingest_prices(spark: SparkSession, pages: DataFrame, catalog_pages: DataFram
     consumed = ledger.join(items, ["run_id", "request_id"], "left")
     stats = collection_stats(consumed, ledger.select(
         "run_id", "request_id", F.col("rows_loaded").alias("rows")))
+    stats_path = S.path_join(store, "collection_stats", f"load_id={load_id}")
+    stats.write.mode("overwrite").parquet(stats_path)
+    stats = spark.read.parquet(stats_path)
     S.append_run_events(spark, _price_finish_events(stats, now), store, load_id, "finish")
     listings = S.read_listings(spark, store).where(F.col("load_id") == load_id) \
         .select(*S.LISTING_OUTPUT)
@@ -390,3 +393,33 @@ def run_all(spark: SparkSession, root: str, store: str, mart_root: str, as_of: d
     table = alerts.alert_table(results, drift_rows)
     alerts.deliver_alerts(table, notify)
     return RunAllResult(drift_rows, new_listings, new_index, marts, results, table)
+
+
+def catalog_drift_check(spark: SparkSession, catalog_pages: DataFrame, baselines: DataFrame,
+                        store: str, now: dt.datetime) -> DataFrame:
+    """The catalog drift verdict; unless it reports an error, the newest snapshot is
+    appended to ``<store>/baselines`` as the new baseline (with the verdict's flag)."""
+    from pricelens.operators import drift as D
+    from pricelens.sources.catalog import parse_catalog
+
+    verdict = D.check_catalog_drift(catalog_pages, baselines)
+    row = verdict.first()
+    if row["error"] is None:
+        newest = D.newest_catalog_fetch(catalog_pages).select("fetch_id")
+        S.append_baseline(spark, parse_catalog(catalog_pages).join(newest, "fetch_id"), store,
+                          "KOSTAT", "item_catalog", bool(row["drift"]), row["details"], now)
+    return spark.createDataFrame([row], verdict.schema)
+
+
+def quality_run(spark: SparkSession, listings: DataFrame, index_rows: DataFrame,
+                summary: DataFrame, anomaly_flags: DataFrame, store: str, as_of: dt.date,
+                now: dt.datetime) -> DataFrame:
+    """The six checks, their results appended to the check log and the newly detected
+    anomalies appended to the flag store (skipping flags already stored)."""
+    from pricelens.operators import quality
+    from pricelens.operators.anomalies import price_anomalies
+
+    results = quality.run_checks(spark, listings, index_rows, summary, as_of)
+    S.append_check_log(spark, results, store, now)
+    S.append_anomalies(spark, price_anomalies(summary), store, anomaly_flags, now)
+    return results

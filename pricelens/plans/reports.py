@@ -147,14 +147,18 @@ def check_price_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quality_checks(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The six checks in order, each isolated from the others' failures."""
+    """The six checks in order, each isolated from the others' failures; results go to a
+    new check log and new anomalies to a new flag store."""
     t = Tables(spark, root)
-    return quality.run_checks(spark, t.listings, t.index_rows, _summary(t), as_of)
+    return jobs.quality_run(spark, t.listings, t.index_rows, _summary(t), t.anomaly_flags,
+                            new_work_dir(spark, "quality"), as_of, LOAD_TIME)
 
 
 def quality_summary(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Status counts and severity of the six checks."""
-    return quality.quality_summary(run_quality_checks(spark, root, as_of))
+    t = Tables(spark, root)
+    return quality.quality_summary(quality.run_checks(spark, t.listings, t.index_rows,
+                                                      _summary(t), as_of))
 
 
 def check_history(spark: SparkSession, root: str) -> DataFrame:
@@ -365,10 +369,12 @@ def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
                                  drift.catalog_baseline(t.baselines))
 
 
-def check_catalog_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Drift verdict of the newest catalog fetch against the stored baseline."""
+def check_catalog_drift(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """Drift verdict of the newest catalog fetch against the stored baseline; the snapshot
+    becomes the new baseline in a new store unless the check reported an error."""
     t = Tables(spark, root)
-    return drift.check_catalog_drift(t.catalog_pages, t.baselines)
+    return jobs.catalog_drift_check(spark, t.catalog_pages, t.baselines,
+                                    new_work_dir(spark, "drift-store"), now or LOAD_TIME)
 
 
 def catalog_drift_history(spark: SparkSession, root: str) -> DataFrame:
@@ -406,7 +412,8 @@ def alert_table(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataF
 def append_check_log(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                      now: dt.datetime = LOAD_TIME) -> DataFrame:
     """The six check results stored in a new check log; the stored rows read back."""
-    results = run_quality_checks(spark, root, as_of)
+    t = Tables(spark, root)
+    results = quality.run_checks(spark, t.listings, t.index_rows, _summary(t), as_of)
     stored = store.append_check_log(spark, results, new_work_dir(spark, "check-log"), now)
     return stored.drop("id")
 
