@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -296,10 +295,6 @@ def refresh_marts(spark: SparkSession, listings: DataFrame, index_rows: DataFram
     return spark.createDataFrame(counts, "mart string, upserted long")
 
 
-def params_json(**kw) -> str:
-    return json.dumps(kw, default=str, sort_keys=True)
-
-
 # ---- drift ------------------------------------------------------------------------------
 
 def run_drift_checks(spark: SparkSession, catalog_pages: DataFrame, baselines: DataFrame,

@@ -29,6 +29,7 @@ def test_three_run_catalog_drift(spark):
     fetches = [_catalog_page("f1", t, [("a", "A"), ("b", "B")]),
                _catalog_page("f2", t + dt.timedelta(days=7), [("b", "B2"), ("c", "C")]),
                _catalog_page("f3", t + dt.timedelta(days=14), [("b", "B2"), ("c", "C")]),
+               # A deliberately truncated page, made up for the test.
                ("f4", t + dt.timedelta(days=21), 1, "<response><body><items>")]
     pages = spark.createDataFrame(fetches, SCHEMAS["catalog_pages"])
     hist = {r.fetch_id: (r.drift, r.error, r.added, r.removed, r.renamed)

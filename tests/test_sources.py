@@ -109,6 +109,7 @@ def test_plan_price_requests(spark):
 
 
 def _index_pages(spark, bodies):
+    """Index pages made up for the test from (request_id, page_no, JSON document)."""
     rows = [(req, "run", "901Y009", "202401", "202412", no, dt.datetime(2025, 1, 1), json.dumps(b))
             for req, no, b in bodies]
     return spark.createDataFrame(rows, SCHEMAS["index_pages"])
