@@ -57,7 +57,8 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """Read a store folder with a declared schema; an absent folder reads as empty."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    # Partition columns come back last; restore the declared order.
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -78,3 +78,27 @@ def test_split_quantiles_on_one_hot_group(spark):
     want = {r.k: list(r.q) for r in df.groupBy("k").agg(
         F.percentile("v", [0.0, 0.25, 0.5, 1.0]).alias("q")).collect()}
     assert got == want
+
+
+def test_approx_summary_within_rank_tolerance(spark, odd):
+    from collections import defaultdict
+
+    from pricelens.operators.summary import approx_daily_price_summary
+    from pricelens.tables import read_table
+    listings_ = read_table(spark, odd, "listings")
+    groups = defaultdict(list)
+    for r in listings_.where("sale_price > 0").select("item_code", "price_date", "sale_price").collect():
+        groups[(r.item_code, r.price_date)].append(r.sale_price)
+    exact = {(r.item_code, r.price_date): r for r in daily_price_summary(listings_).collect()}
+    approx = approx_daily_price_summary(listings_).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        vals = sorted(groups[(r.item_code, r.price_date)])
+        n = len(vals)
+        tol = max(1, 0.01 * n)
+        e = exact[(r.item_code, r.price_date)]
+        assert (r.product_count, r.mean_price, r.min_price, r.max_price) == \
+            (e.product_count, e.mean_price, e.min_price, e.max_price)
+        for p, v in ((0.25, r.p25_price), (0.5, r.median_price), (0.75, r.p75_price)):
+            ranks = [i for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= tol
