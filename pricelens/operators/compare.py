@@ -207,3 +207,49 @@ SELECT b.kostat_code, b.ecos_code, b.year_month, b.listings, b.median_price,
        CAST(b.index_value AS DOUBLE) / CAST(base.bi AS DOUBLE) * 100 AS official_index
 FROM both_ b JOIN base USING (kostat_code, ecos_code)
 """
+
+
+def price_index_divergence(index_view: DataFrame, threshold_pts: float = 5.0) -> DataFrame:
+    """Month-over-month change of the observed price against the official index.
+
+    ``index_view`` is :func:`observed_price_index`.  Per mapped pair, each month is paired
+    with the pair's previous month in the view (a window over one pair's months: a few
+    dozen rows per year); both changes are in percent and ``flagged`` marks an absolute
+    difference above ``threshold_pts`` percentage points.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy("kostat_code", "ecos_code").orderBy("year_month")
+    prev = index_view.select(
+        "kostat_code", "ecos_code", "year_month", "median_price", "index_value",
+        F.lag("year_month").over(w).alias("previous_month"),
+        F.lag("median_price").over(w).alias("prev_price"),
+        F.lag("index_value").over(w).alias("prev_index"))
+    price_chg = F.when(F.col("prev_price") > 0, (F.col("median_price").cast("double")
+                       - F.col("prev_price").cast("double")) / F.col("prev_price").cast("double") * 100)
+    index_chg = F.when(F.col("prev_index") > 0, (F.col("index_value").cast("double")
+                       - F.col("prev_index").cast("double")) / F.col("prev_index").cast("double") * 100)
+    out = prev.where(F.col("previous_month").isNotNull()).select(
+        "kostat_code", "ecos_code", "year_month", "previous_month",
+        price_chg.alias("price_change_pct"), index_chg.alias("index_change_pct"))
+    gap = F.col("price_change_pct") - F.col("index_change_pct")
+    return out.select("*", gap.alias("gap_pts"),
+                      F.coalesce(F.abs(gap) > F.lit(threshold_pts), F.lit(False)).alias("flagged"))
+
+
+PRICE_INDEX_DIVERGENCE_SQL = "WITH v AS (" + OBSERVED_PRICE_INDEX_SQL + """),
+p AS (
+  SELECT kostat_code, ecos_code, year_month, median_price, index_value,
+         lag(year_month) OVER w AS previous_month, lag(median_price) OVER w AS prev_price,
+         lag(index_value) OVER w AS prev_index
+  FROM v WINDOW w AS (PARTITION BY kostat_code, ecos_code ORDER BY year_month)),
+c AS (
+  SELECT kostat_code, ecos_code, year_month, previous_month,
+         CASE WHEN prev_price > 0 THEN (CAST(median_price AS DOUBLE) - CAST(prev_price AS DOUBLE))
+              / CAST(prev_price AS DOUBLE) * 100 END AS price_change_pct,
+         CASE WHEN prev_index > 0 THEN (CAST(index_value AS DOUBLE) - CAST(prev_index AS DOUBLE))
+              / CAST(prev_index AS DOUBLE) * 100 END AS index_change_pct
+  FROM p WHERE previous_month IS NOT NULL)
+SELECT *, price_change_pct - index_change_pct AS gap_pts,
+       coalesce(abs(price_change_pct - index_change_pct) > 5.0, false) AS flagged
+FROM c
+"""

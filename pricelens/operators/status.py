@@ -126,3 +126,19 @@ def latest_available_date(listings: DataFrame, as_of: dt.date, item_code: str,
     found = F.coalesce(*per_window, F.raise_error(F.lit(
         f"no listing data for {item_code} in the {lo} days before {as_of}")))
     return rows.agg(found.alias("latest_date"))
+
+
+def item_freshness(summary: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per item: the newest summary date, its age in days and the number of dates seen."""
+    agg = summary.groupBy("item_code").agg(F.max("price_date").alias("latest_date"),
+                                           F.count(F.lit(1)).alias("dates"))
+    return agg.select("item_code", "latest_date",
+                      F.datediff(F.lit(as_of), F.col("latest_date")).alias("age_days"),
+                      F.col("dates").cast("long"))
+
+ITEM_FRESHNESS_SQL = """
+WITH s AS (SELECT DISTINCT item_code, price_date FROM listings WHERE sale_price > 0)
+SELECT item_code, max(price_date) AS latest_date,
+       CAST(DATE '{as_of}' - max(price_date) AS INTEGER) AS age_days, count(*) AS dates
+FROM s GROUP BY item_code
+"""

@@ -455,3 +455,13 @@ def observed_price_index(spark: SparkSession, root: str) -> DataFrame:
     """Observed monthly median price and the official index, both rebased to 100."""
     t = Tables(spark, root)
     return compare.observed_price_index(t.listings, load_mapping(t.item_mapping), _cpi(t))
+
+
+def price_index_divergence(spark: SparkSession, root: str, threshold_pts: float = 5.0) -> DataFrame:
+    """Observed month-over-month price change against the official index change."""
+    return compare.price_index_divergence(observed_price_index(spark, root), threshold_pts)
+
+
+def item_freshness(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per item, the newest summary date and its age, to see which items stopped arriving."""
+    return status.item_freshness(_summary(Tables(spark, root)), as_of)
