@@ -270,3 +270,22 @@ def test_clean_listings_like_python(spark, data_dir, scale):
         "request_id", "page_no", "pos", "item_code", "product_id", "product_name", "sale_price",
         "discount_price", "benefit_price", "price_date").collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_fetch_index_pages_follows_total(spark):
+    from pricelens.sources.fetch import fetch_index_pages
+    # Made-up responses: 2500 rows in total, so three windows of 1000 are fetched.
+    def fetch(req, start, end):
+        if req["request_id"] == "bad":
+            return json.dumps({"RESULT": {"CODE": "INFO-100", "MESSAGE": "made up"}})
+        n = max(0, min(end, 2500) - start + 1)
+        return json.dumps({"StatisticSearch": {"list_total_count": 2500, "row": [_row()] * n}})
+    reqs = spark.createDataFrame([("ok", "run", "901Y009", "202401", "202412"),
+                                  ("bad", "run", "901Y009", "202401", "202412")],
+                                 "request_id string, run_id string, stat_code string, "
+                                 "start_period string, end_period string")
+    pages = fetch_index_pages(reqs, fetch, dt.datetime(2026, 1, 15))
+    got = sorted((r.request_id, r.page_no) for r in pages.collect())
+    assert got == [("bad", 1), ("ok", 1), ("ok", 2), ("ok", 3)]
+    read = {(r.request_id, r.page_no): r.row_count for r in index_pages.read_index_pages(pages).collect()}
+    assert read == {("bad", 1): 0, ("ok", 1): 1000, ("ok", 2): 1000, ("ok", 3): 500}
