@@ -59,7 +59,7 @@ def index_page_view(pages: DataFrame) -> DataFrame:
         F.when(ss.isNotNull(), F.coalesce(ss["list_total_count"].try_cast("long"), F.lit(0)))
         .otherwise(0).alias("total_count"),
         rows.alias("rows"),
-        F.coalesce(F.size(rows), F.lit(0)).cast("int").alias("row_count"),
+        F.when(rows.isNull(), F.lit(0)).otherwise(F.size(rows)).cast("int").alias("row_count"),
         status.alias("page_status"))
 
 

@@ -58,7 +58,7 @@ def envelope_columns(x: Column, http_status: Column | None = None) -> list[Colum
         F.coalesce(x["header"]["resultMsg"], F.lit("")).alias("result_msg"),
         F.coalesce(x["body"]["totalCount"].try_cast("int"), F.lit(0)).alias("total_count"),
         items.alias("items"),
-        F.coalesce(F.size(items), F.lit(0)).cast("int").alias("item_count"),
+        F.when(items.isNull(), F.lit(0)).otherwise(F.size(items)).cast("int").alias("item_count"),
         (~malformed).alias("parsed"),
         reason.alias("reason"),
     ]
