@@ -410,11 +410,23 @@ def quality_run(spark: SparkSession, listings: DataFrame, index_rows: DataFrame,
                 summary: DataFrame, anomaly_flags: DataFrame, store: str, as_of: dt.date,
                 now: dt.datetime) -> DataFrame:
     """The six checks, their results appended to the check log and the newly detected
-    anomalies appended to the flag store (skipping flags already stored)."""
+    anomalies appended to the flag store (skipping flags already stored).
+
+    The summary feeds both the anomaly check and the anomaly flags, so it is written once
+    to a staging table and reread instead of being recomputed.
+    """
     from pricelens.operators import quality
     from pricelens.operators.anomalies import price_anomalies
 
-    results = quality.run_checks(spark, listings, index_rows, summary, as_of)
-    S.append_check_log(spark, results, store, now)
-    S.append_anomalies(spark, price_anomalies(summary), store, anomaly_flags, now)
+    stage = S.path_join(store, "_staging", f"summary_{S.new_load_id()}")
+    summary.write.mode("overwrite").parquet(stage)
+    staged = spark.read.parquet(stage)
+    results = quality.run_checks(spark, listings, index_rows, staged, as_of)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [pool.submit(S.append_check_log, spark, results, store, now),
+                pool.submit(S.append_anomalies, spark, price_anomalies(staged), store,
+                            anomaly_flags, now)]
+        for f in done:
+            f.result()
+    S.remove_own_folder(spark, stage)
     return results
