@@ -102,3 +102,31 @@ def test_approx_summary_within_rank_tolerance(spark, odd):
         for p, v in ((0.25, r.p25_price), (0.5, r.median_price), (0.75, r.p75_price)):
             ranks = [i for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= tol
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(first=st.lists(st.tuples(st.sampled_from("ABC"), st.integers(1, 6), st.integers(1, 500)),
+                      min_size=1, max_size=12),
+       second=st.lists(st.tuples(st.sampled_from("ABCD"), st.integers(1, 6), st.integers(1, 500)),
+                       min_size=1, max_size=12))
+def test_upsert_idempotent_and_equals_recompute(spark, first, second):
+    from pricelens.session import new_work_dir
+    from pricelens.sinks import store
+    now = dt.datetime(2026, 1, 15)
+
+    def rows(spec):
+        return [(code, dt.date(2025, 1 + (day % 3), day), price, None) for code, day, price in spec]
+    a = daily_price_summary(listings(spark, rows(first)))
+    b = daily_price_summary(listings(spark, rows(second)))
+    root = new_work_dir(spark, "upsert-prop")
+    store.upsert_summary(spark, root, a, now)
+    store.upsert_summary(spark, root, b, now)
+    once = sorted((tuple(r) for r in store.read_summary_mart(spark, root).drop("computed_at", "price_month").collect()), key=str)
+    store.upsert_summary(spark, root, b, now)
+    twice = sorted((tuple(r) for r in store.read_summary_mart(spark, root).drop("computed_at", "price_month").collect()), key=str)
+    assert once == twice
+    # Expected: every key of b with b's values, the other keys of a unchanged.
+    b_rows = {(r.item_code, r.price_date): tuple(r) for r in b.collect()}
+    a_rows = {(r.item_code, r.price_date): tuple(r) for r in a.collect()}
+    want = sorted(list(b_rows.values()) + [v for k, v in a_rows.items() if k not in b_rows], key=str)
+    assert once == want
