@@ -116,7 +116,9 @@ def latest_available_date(listings: DataFrame, as_of: dt.date, item_code: str,
     windows = windows or PROBE_WINDOWS
     lo = max(a for a, _ in windows)
     hi = min(b for _, b in windows)
+    from pricelens.functions.partitions import prune_months
     d = F.col("price_date")
+    listings = prune_months(listings, as_of - dt.timedelta(days=lo), as_of - dt.timedelta(days=hi))
     rows = listings.where((F.col("item_code") == F.lit(item_code))
                           & d.between(F.lit(as_of - dt.timedelta(days=lo)),
                                       F.lit(as_of - dt.timedelta(days=hi))))

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelens.functions.partitions import prune_months
 from pricelens.operators import clean as clean_ops
 from pricelens.operators.cpi import monthly_cpi_index
 from pricelens.operators.summary import daily_price_summary
@@ -277,7 +278,8 @@ def refresh_marts(spark: SparkSession, listings: DataFrame, index_rows: DataFram
     independent, so their jobs are submitted concurrently.
     """
     if price_date is not None:
-        price_rows = listings.where(F.col("price_date") == F.lit(price_date))
+        price_rows = prune_months(listings, price_date, price_date).where(
+            F.col("price_date") == F.lit(price_date))
     else:
         mart_keys = S.read_summary_mart(spark, mart_root).select("item_code", "price_date")
         price_rows = listings.join(mart_keys, ["item_code", "price_date"], "left_anti")

@@ -43,3 +43,14 @@ def test_listing_store_prunes_months(spark):
 def test_no_python_evaluation(spark, small, name):
     plan = _plan(getattr(reports, name)(spark, small))
     assert "EvalPython" not in plan and "MapInPandas" not in plan and "PythonUDF" not in plan
+
+
+def test_forced_refresh_prunes_store_months(spark):
+    from pricelens.functions.partitions import prune_months
+    root = new_work_dir(spark, "prune-test")
+    rows = listings(spark, [("A", D, 1, None), ("A", dt.date(2025, 5, 1), 2, None)])
+    store.append_listings(spark, store.listing_rows(rows, dt.datetime(2026, 1, 15)), root, "L1")
+    stored = store.read_listings(spark, root)
+    pruned = prune_months(stored, dt.date(2025, 5, 1), dt.date(2025, 5, 1))
+    assert "PartitionFilters: [isnotnull(price_month" in _plan(pruned)
+    assert pruned.count() == 1
