@@ -50,3 +50,10 @@ FROM (
   FROM index_rows WHERE data_value IS NOT NULL AND item_code1 IS NOT NULL
 ) WHERE rn = 1
 """
+
+INDEX_TREND_SQL = f"WITH cpi AS ({MONTHLY_CPI_INDEX_SQL})" + """
+SELECT year_month, index_value,
+       CASE WHEN regexp_full_match(year_month, '[0-9]{{6}}')
+            THEN try_strptime(year_month || '15', '%Y%m%d')::DATE END AS plot_date
+FROM cpi WHERE item_code = '{item_code}' ORDER BY year_month
+"""

@@ -188,3 +188,24 @@ FROM listings
 WHERE sale_price > 0
 GROUP BY item_code, price_date
 """
+
+
+_SUMMARY_CTE = f"WITH summary AS ({DAILY_PRICE_SUMMARY_SQL})"
+
+ITEM_DIRECTORY_SQL = _SUMMARY_CTE + """
+SELECT DISTINCT item_code, item_name FROM summary
+"""
+
+PRICE_TREND_SQL = _SUMMARY_CTE + """
+SELECT price_date, product_count, median_price, mean_price, min_price, max_price, p25_price,
+       p75_price, median_discount
+FROM summary WHERE item_code = '{item_code}' ORDER BY price_date
+"""
+
+LATEST_PRICE_KPIS_SQL = _SUMMARY_CTE + """
+SELECT item_code, item_name, price_date, product_count, median_price, min_price, max_price,
+       CAST(CASE WHEN median_discount > 0 THEN median_discount * 100 END AS DECIMAL(7,2))
+         AS discount_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY item_code ORDER BY price_date DESC) AS rn
+      FROM summary) WHERE rn = 1
+"""
