@@ -156,3 +156,19 @@ def check_field_drift(index_pages: DataFrame,
     return view.select("request_id", "page_no", drift.alias("drift"),
                        missing.cast("array<string>").alias("missing"),
                        extra.cast("array<string>").alias("extra"))
+
+
+# DuckDB statement of the newest baseline per source and check type over a ``baselines`` view.
+LATEST_BASELINE_SQL = """
+WITH b AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, check_type
+                                              ORDER BY checked_at DESC, id DESC) AS rn
+                 FROM baselines) WHERE rn = 1),
+k AS (SELECT source, check_type, id, checked_at, baseline_value,
+             unnest(json_keys(baseline_value)) AS item_code FROM b)
+SELECT source, check_type, id AS baseline_id, checked_at, item_code,
+       json_extract_string(json_extract(baseline_value, '$."' || item_code || '"'), '$.name') AS item_name,
+       coalesce(json_extract_string(json_extract(baseline_value, '$."' || item_code || '"'), '$.ed'), '')
+         AS validity
+FROM k
+"""
