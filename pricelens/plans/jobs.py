@@ -237,8 +237,7 @@ def ingest_index(spark: SparkSession, pages: DataFrame, existing: DataFrame, sto
 
     stored = S.read_index_rows(spark, store).where(F.col("load_id") != load_id).drop("load_id")
     known = existing.select(*S.INDEX_KEY).unionByName(stored.select(*S.INDEX_KEY))
-    fresh = S.new_index_rows(prepare_index_rows(pages), known.withColumn(
-        "item_code1", F.col("item_code1")))
+    fresh = S.new_index_rows(prepare_index_rows(pages), known)
     first_id = max(S._next_id(existing), S._next_id(stored))
     inserted = S.append_index_rows(spark, fresh, store, load_id, now, first_id)
 
