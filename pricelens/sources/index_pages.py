@@ -180,3 +180,56 @@ FROM d
 
 CHECK_FIELD_DRIFT_SQL = _CHECK_FIELD_DRIFT_TEMPLATE.format(
     fields="[" + ", ".join(f"'{f}'" for f in INDEX_FIELDS) + "]")
+
+
+CLEAN_INDEX_ROWS_SQL = "WITH p AS (" + PARSE_INDEX_PAGES_SQL + """)
+SELECT request_id, page_no, pos, stat_code, item_code1, item_name1, time_period,
+       TRY_CAST(TRY_CAST(CASE WHEN weight IN ('null', '') THEN NULL ELSE weight END
+                         AS DECIMAL(38,18)) AS DECIMAL(10,2)) AS weight,
+       TRY_CAST(TRY_CAST(CASE WHEN data_value IN ('-', '') THEN NULL ELSE data_value END
+                         AS DECIMAL(38,18)) AS DECIMAL(10,2)) AS data_value
+FROM p
+"""
+
+_PAGE_TOTALS_SQL = f"""
+SELECT request_id, page_no, stat_code, start_period, end_period, has_ss,
+       CASE WHEN has_ss THEN coalesce(json_array_length(body, '$.StatisticSearch.row'), 0)
+            ELSE 0 END AS row_count,
+       CASE WHEN has_ss THEN coalesce(TRY_CAST(json_extract_string(
+                body, '$.StatisticSearch.list_total_count') AS BIGINT), 0) ELSE 0 END AS total
+FROM ({_PAGE_FLAGS_SQL.replace("SELECT request_id, page_no, body,",
+                               "SELECT request_id, page_no, stat_code, start_period, end_period, body,")})
+"""
+
+PLAN_INDEX_REQUESTS_SQL = f"""
+WITH t AS ({_PAGE_TOTALS_SQL}),
+r AS (SELECT request_id, arg_min(stat_code, page_no) AS stat_code,
+             arg_min(start_period, page_no) AS start_period, arg_min(end_period, page_no) AS end_period,
+             max(CASE WHEN page_no = 1 THEN total END) AS total
+      FROM t GROUP BY request_id),
+w AS (SELECT r.*, unnest(generate_series(1, greatest(coalesce(total, 0), 1), {INDEX_PAGE_SIZE}))
+               AS page_start FROM r)
+SELECT request_id, CAST(page_start AS INTEGER) AS page_start,
+       CAST(page_start + {INDEX_PAGE_SIZE - 1} AS INTEGER) AS page_end,
+       concat_ws('/', 'StatisticSearch', '{{api_key}}', 'json', 'kr', CAST(page_start AS VARCHAR),
+                 CAST(page_start + {INDEX_PAGE_SIZE - 1} AS VARCHAR), stat_code, 'M', start_period,
+                 end_period) AS path
+FROM w
+"""
+
+READ_INDEX_PAGES_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (request_id, page_no) * FROM ({_PAGE_TOTALS_SQL})),
+lim AS (
+  SELECT request_id,
+         max(CASE WHEN page_no = 1 THEN 1 ELSE 0 END) AS has_first,
+         min(CASE WHEN NOT has_ss THEN page_no END) AS first_stop,
+         min(CASE WHEN NOT EXISTS (SELECT 1 FROM t n WHERE n.request_id = t.request_id
+                                   AND n.page_no = t.page_no + 1) THEN page_no END) AS before_gap,
+         greatest(1, CAST(ceil(coalesce(max(CASE WHEN page_no = 1 THEN total END), 0)
+                               / {INDEX_PAGE_SIZE}.0) AS BIGINT)) AS need
+  FROM t GROUP BY request_id)
+SELECT t.request_id, t.page_no, CAST(t.row_count AS INTEGER) AS row_count, t.has_ss AS has_data
+FROM t JOIN lim USING (request_id)
+WHERE lim.has_first = 1 AND t.page_no <= least(coalesce(lim.first_stop, lim.before_gap), lim.before_gap)
+  AND t.page_no <= lim.need
+"""
