@@ -138,8 +138,9 @@ def new_index_rows(clean: DataFrame, existing: DataFrame) -> DataFrame:
     keyed = clean.where(F.col("item_code1").isNotNull())
     unkeyed = clean.where(F.col("item_code1").isNull())
     cols = [c for c in clean.columns if c not in INDEX_KEY]
-    first = keyed.groupBy(*INDEX_KEY).agg(
-        F.min_by(F.struct(*cols), F.struct("page_no", "pos")).alias("r"))
+    # (page_no, pos) can tie across two requests of one run; request_id settles it.
+    order = F.struct("page_no", "pos", *(["request_id"] if "request_id" in clean.columns else []))
+    first = keyed.groupBy(*INDEX_KEY).agg(F.min_by(F.struct(*cols), order).alias("r"))
     first = first.select(*INDEX_KEY, *[F.col("r")[c].alias(c) for c in cols])
     stored = existing.where(F.col("item_code1").isNotNull()).select(*INDEX_KEY).distinct()
     fresh = first.join(stored, INDEX_KEY, "left_anti")

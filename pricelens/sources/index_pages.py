@@ -233,3 +233,83 @@ FROM t JOIN lim USING (request_id)
 WHERE lim.has_first = 1 AND t.page_no <= least(coalesce(lim.first_stop, lim.before_gap), lim.before_gap)
   AND t.page_no <= lim.need
 """
+
+
+def _ok_rows_sql(pages_sql: str) -> str:
+    """Typed rows (with run_id) of the OK pages among ``pages_sql`` (index_pages rows)."""
+    return f"""
+WITH f AS (
+  SELECT request_id, run_id, page_no, body,
+         CASE WHEN json_valid(body) THEN coalesce(json_extract_string(body, '$.RESULT.CODE'), '')
+              ELSE '' END AS code,
+         CASE WHEN json_valid(body)
+              THEN coalesce(json_type(json_extract(body, '$.StatisticSearch')) <> 'NULL', false)
+              ELSE false END AS has_ss
+  FROM ({pages_sql})),
+ok AS (SELECT * FROM f WHERE has_ss AND NOT (contains(code, '100') OR contains(code, '200')
+       OR contains(code, '602') OR contains(code, '400') OR contains(code, '500')
+       OR contains(code, '600'))),
+r AS (SELECT request_id, run_id, page_no, i AS pos,
+             json_extract(body, '$.StatisticSearch.row[' || i || ']') AS j
+      FROM ok, range(0, CAST(coalesce(json_array_length(body, '$.StatisticSearch.row'), 0) AS BIGINT)) t(i))
+SELECT request_id, run_id, page_no, pos,
+       json_extract_string(j, '$.STAT_CODE') AS stat_code,
+       json_extract_string(j, '$.ITEM_CODE1') AS item_code1,
+       json_extract_string(j, '$.ITEM_NAME1') AS item_name1,
+       json_extract_string(j, '$.TIME') AS time_period,
+       TRY_CAST(TRY_CAST(CASE WHEN json_extract_string(j, '$.WGT') IN ('null', '') THEN NULL
+                              ELSE json_extract_string(j, '$.WGT') END AS DECIMAL(38,18)) AS DECIMAL(10,2)) AS weight,
+       TRY_CAST(TRY_CAST(CASE WHEN json_extract_string(j, '$.DATA_VALUE') IN ('-', '') THEN NULL
+                              ELSE json_extract_string(j, '$.DATA_VALUE') END AS DECIMAL(38,18)) AS DECIMAL(10,2)) AS data_value,
+       run_id AS api_call_id
+FROM r
+"""
+
+
+def _inserted_sql(rows_sql: str, collected_at: str) -> str:
+    """First row per (stat, item, period, run) by (page_no, pos, request_id); NULL codes
+    all kept; keys already in ``index_rows`` skipped."""
+    return f"""
+WITH c AS ({rows_sql}),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (
+        PARTITION BY stat_code, item_code1, time_period, api_call_id
+        ORDER BY page_no, pos, request_id) AS rn FROM c WHERE item_code1 IS NOT NULL)
+      WHERE rn = 1),
+fresh AS (
+  SELECT stat_code, item_code1, item_name1, time_period, weight, data_value, api_call_id FROM k
+  WHERE NOT EXISTS (SELECT 1 FROM index_rows x WHERE x.item_code1 IS NOT NULL
+                    AND x.stat_code = k.stat_code AND x.item_code1 = k.item_code1
+                    AND x.time_period = k.time_period AND x.api_call_id = k.api_call_id)
+  UNION ALL
+  SELECT stat_code, item_code1, item_name1, time_period, weight, data_value, api_call_id
+  FROM c WHERE item_code1 IS NULL)
+SELECT *, TIMESTAMP '{collected_at}' AS collected_at FROM fresh
+"""
+
+
+APPEND_INDEX_ROWS_SQL = _inserted_sql(_ok_rows_sql("SELECT * FROM index_pages"), "2026-01-15 00:00:00")
+
+_CONSUMED_PAGES_SQL = f"""
+SELECT p.* FROM (SELECT DISTINCT ON (request_id, page_no) * FROM index_pages) p
+JOIN ({READ_INDEX_PAGES_SQL}) c USING (request_id, page_no)
+"""
+
+INGEST_INDEX_SQL = _inserted_sql(_ok_rows_sql(_CONSUMED_PAGES_SQL), "2026-01-15 00:00:00")
+
+INDEX_COLLECTION_STATS_SQL = f"""
+WITH flags AS ({CLASSIFY_INDEX_PAGES_SQL}),
+consumed AS (SELECT c.request_id, c.page_no, c.row_count, f.page_status, p.run_id
+             FROM ({READ_INDEX_PAGES_SQL}) c
+             JOIN (SELECT DISTINCT request_id, page_no, page_status FROM flags) f USING (request_id, page_no)
+             JOIN (SELECT DISTINCT request_id, page_no, run_id FROM index_pages) p USING (request_id, page_no)),
+fetched AS (SELECT run_id, sum(CASE WHEN page_status = 'OK' THEN row_count ELSE 0 END) AS rows_fetched,
+                   count(*) FILTER (WHERE page_status IN ('AUTH_ERROR', 'RATE_LIMIT', 'RETRY', 'UNEXPECTED'))
+                     AS failed_pages
+            FROM consumed GROUP BY run_id),
+ins AS (SELECT api_call_id AS run_id, count(*) AS rows_inserted FROM ({INGEST_INDEX_SQL}) GROUP BY 1),
+runs AS (SELECT DISTINCT run_id FROM index_pages)
+SELECT runs.run_id, CAST(coalesce(rows_fetched, 0) AS BIGINT) AS rows_fetched,
+       CAST(coalesce(rows_inserted, 0) AS BIGINT) AS rows_inserted,
+       CAST(coalesce(failed_pages, 0) AS BIGINT) AS failed_pages
+FROM runs LEFT JOIN fetched USING (run_id) LEFT JOIN ins USING (run_id)
+"""
