@@ -116,3 +116,9 @@ LATEST_TWO_DATES_SQL = _SUMMARY_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY price_date DESC) AS INTEGER) AS rank, price_date
 FROM (SELECT DISTINCT price_date FROM summary ORDER BY price_date DESC LIMIT 2)
 """
+
+APPEND_ANOMALIES_SQL = "WITH a AS (" + PRICE_ANOMALIES_SQL + """)
+SELECT a.*, TIMESTAMP '{now}' AS flagged_at, false AS resolved FROM a
+WHERE NOT EXISTS (SELECT 1 FROM anomaly_flags f WHERE f.item_code = a.item_code
+                  AND f.price_date = a.price_date)
+"""
