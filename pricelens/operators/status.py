@@ -144,3 +144,13 @@ SELECT item_code, max(price_date) AS latest_date,
        CAST(DATE '{as_of}' - max(price_date) AS INTEGER) AS age_days, count(*) AS dates
 FROM s GROUP BY item_code
 """
+
+LATEST_AVAILABLE_DATE_SQL = """
+WITH r AS (SELECT price_date FROM listings WHERE item_code = '{item_code}'),
+w AS (
+  SELECT (SELECT max(price_date) FROM r WHERE price_date BETWEEN DATE '{as_of}' - 3 AND DATE '{as_of}' - 2) AS w1,
+         (SELECT max(price_date) FROM r WHERE price_date BETWEEN DATE '{as_of}' - 30 AND DATE '{as_of}' - 2) AS w2,
+         (SELECT max(price_date) FROM r WHERE price_date BETWEEN DATE '{as_of}' - 60 AND DATE '{as_of}' - 30) AS w3,
+         (SELECT max(price_date) FROM r WHERE price_date BETWEEN DATE '{as_of}' - 90 AND DATE '{as_of}' - 60) AS w4)
+SELECT coalesce(w1, w2, w3, w4) AS latest_date FROM w
+"""
