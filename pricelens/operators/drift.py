@@ -30,6 +30,7 @@ def latest_baseline(baselines: DataFrame) -> DataFrame:
 
 def catalog_baseline(baselines: DataFrame, source: str = config.CATALOG_SOURCE,
                      check_type: str = config.CATALOG_CHECK_TYPE) -> DataFrame:
+    """Items of the newest stored catalog baseline (item_code, item_name, validity)."""
     b = baselines.where((F.col("source") == source) & (F.col("check_type") == check_type))
     return latest_baseline(b).select("item_code", "item_name", "validity")
 

@@ -41,6 +41,7 @@ class PriceIngestResult:
 
 
 def read_ledger(spark: SparkSession, store: str) -> DataFrame:
+    """The page ledger: one row per stored (run, request, page) with its status and rows loaded."""
     return S.read_store(spark, S.path_join(store, "page_ledger"), LEDGER_SCHEMA)
 
 

@@ -122,27 +122,33 @@ def anomaly_history(spark: SparkSession, root: str, k: float = config.ANOMALY_IQ
 
 
 def check_price_freshness(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Age of the newest listing date against the 21-day limit (one row)."""
     return quality.check_price_freshness(Tables(spark, root).listings, as_of)
 
 
 def check_index_freshness(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Days since the 15th of the newest index period against the 45-day limit (one row)."""
     return quality.check_index_freshness(Tables(spark, root).index_rows, as_of)
 
 
 def check_completeness(spark: SparkSession, root: str,
                        expected: int = config.EXPECTED_ITEMS) -> DataFrame:
+    """Share of the expected items present on the newest listing date (one row)."""
     return quality.check_completeness(Tables(spark, root).listings, expected)
 
 
 def check_null_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Percent of NULL sale prices on the newest listing date (one row)."""
     return quality.check_null_ratio(Tables(spark, root).listings)
 
 
 def check_value_range(spark: SparkSession, root: str) -> DataFrame:
+    """Index values of the newest period outside the valid range (one row)."""
     return quality.check_value_range(Tables(spark, root).index_rows)
 
 
 def check_price_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Number of price jumps between the two latest summary dates (one row)."""
     return quality.check_price_anomalies(_summary(Tables(spark, root)))
 
 
@@ -162,44 +168,54 @@ def quality_summary(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> D
 
 
 def check_history(spark: SparkSession, root: str) -> DataFrame:
+    """Logged check results with a metric value, in time order."""
     return status.check_history(Tables(spark, root).check_log)
 
 
 def latest_check_results(spark: SparkSession, root: str) -> DataFrame:
+    """The newest logged result of every check."""
     return status.latest_check_results(Tables(spark, root).check_log)
 
 
 def recent_runs(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The newest collection runs with status and whole-second duration."""
     return status.recent_runs(Tables(spark, root).run_log, n)
 
 
 def run_throughput(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """Records per successful run among the newest runs."""
     return status.run_throughput(Tables(spark, root).run_log, n)
 
 
 def open_anomalies(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """The newest unresolved anomaly flags."""
     return status.open_anomalies(Tables(spark, root).anomaly_flags, n)
 
 
 def data_freshness(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Newest price date with its age, and newest index period (one row)."""
     t = Tables(spark, root)
     return status.data_freshness(t.listings, t.index_rows, as_of)
 
 
 def duplicate_collections(spark: SparkSession, root: str) -> DataFrame:
+    """Listings observed more than once per product and date: rows, runs, exact repeats."""
     return audit.duplicate_collections(Tables(spark, root).listings)
 
 
 def index_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Index values revised between collection runs: first and latest value per key."""
     return audit.index_revisions(Tables(spark, root).index_rows)
 
 
 def listing_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Listing rows breaking the store's NOT NULL, length and run-reference rules, per rule."""
     t = Tables(spark, root)
     return audit.listing_constraint_violations(t.listings, t.run_log)
 
 
 def index_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Index rows breaking the store's rules, the per-run key and the mart name rule, per rule."""
     t = Tables(spark, root)
     return audit.index_constraint_violations(t.index_rows, t.run_log)
 

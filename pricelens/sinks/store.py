@@ -30,6 +30,7 @@ from pricelens.tables import CPI_SCHEMA, SCHEMAS, SUMMARY_SCHEMA, schema_of
 
 
 def path_join(root: str, *parts: str) -> str:
+    """Join path parts with ``/`` (works for local paths and URIs alike)."""
     return "/".join([root.rstrip("/"), *parts])
 
 
@@ -50,6 +51,7 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def new_load_id() -> str:
+    """A new unique load id."""
     return uuid.uuid4().hex
 
 
@@ -118,6 +120,7 @@ def append_listings(spark: SparkSession, rows: DataFrame, store: str, load_id: s
 
 
 def read_listings(spark: SparkSession, store: str) -> DataFrame:
+    """The raw listing store under ``store`` (empty if nothing was written yet)."""
     return read_store(spark, path_join(store, "listings"), LISTING_STORE_SCHEMA)
 
 
@@ -166,6 +169,7 @@ def append_index_rows(spark: SparkSession, rows: DataFrame, store: str, load_id:
 
 
 def read_index_rows(spark: SparkSession, store: str) -> DataFrame:
+    """The raw index store under ``store`` (empty if nothing was written yet)."""
     return read_store(spark, path_join(store, "index_rows"), INDEX_STORE_SCHEMA)
 
 
@@ -179,10 +183,12 @@ CPI_KEYS = ["year_month", "item_code"]
 
 
 def read_summary_mart(spark: SparkSession, mart_root: str) -> DataFrame:
+    """The daily summary mart under ``mart_root`` (empty before the first refresh)."""
     return read_store(spark, path_join(mart_root, "summary"), SUMMARY_STORE_SCHEMA)
 
 
 def read_cpi_mart(spark: SparkSession, mart_root: str) -> DataFrame:
+    """The monthly index mart under ``mart_root`` (empty before the first refresh)."""
     return read_store(spark, path_join(mart_root, "cpi"), CPI_STORE_SCHEMA)
 
 
@@ -362,6 +368,7 @@ def append_run_events(spark: SparkSession, events: DataFrame, store: str, load_i
 
 
 def read_run_events(spark: SparkSession, store: str) -> DataFrame:
+    """All run start and finish events under ``store``."""
     return read_store(spark, path_join(store, "run_events"), RUN_EVENT_SCHEMA)
 
 
