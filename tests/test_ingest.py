@@ -61,3 +61,35 @@ def test_failed_request_fails_its_run_and_keeps_good_rows(spark):
     assert again.listings.count() == 0
     assert store.read_listings(spark, root).count() == 5
     assert {r.id: r.status for r in again.runs.collect()} == {"runA": "FAILED", "runB": "SUCCESS"}
+
+
+def test_index_ingest_logs_then_raises_failed_runs(spark):
+    import json
+
+    import pytest
+    fields = ["STAT_CODE", "STAT_NAME", "ITEM_CODE1", "ITEM_NAME1", "ITEM_CODE2", "ITEM_NAME2",
+              "ITEM_CODE3", "ITEM_NAME3", "ITEM_CODE4", "ITEM_NAME4", "UNIT_NAME", "WGT", "TIME",
+              "DATA_VALUE"]
+
+    def row(code, value):
+        r = {f: None for f in fields}
+        r.update(STAT_CODE="S", ITEM_CODE1=code, ITEM_NAME1=code.lower(), TIME="202501",
+                 WGT="null", DATA_VALUE=value)
+        return r
+    # Made-up pages: run ok has data and a repeated key; run bad got an auth error;
+    # run empty got "no data", which does not fail a run.
+    docs = [("r1", "ok", {"StatisticSearch": {"list_total_count": 3,
+                                              "row": [row("C1", "101.5"), row("C1", "99"), row("C2", "-")]}}),
+            ("r2", "bad", {"RESULT": {"CODE": "INFO-100", "MESSAGE": "made up"}}),
+            ("r3", "empty", {"RESULT": {"CODE": "INFO-200", "MESSAGE": "made up"}})]
+    pages = spark.createDataFrame(
+        [(req, run, "S", "202501", "202501", 1, dt.datetime(2025, 2, 1), json.dumps(d))
+         for req, run, d in docs], SCHEMAS["index_pages"])
+    existing = spark.createDataFrame([], SCHEMAS["index_rows"])
+    root = new_work_dir(spark, "index-ingest-test")
+    with pytest.raises(jobs.IngestFailed, match="bad"):
+        jobs.ingest_index(spark, pages, existing, root, NOW)
+    states = {r.id: r.status for r in store.run_log_state(store.read_run_events(spark, root)).collect()}
+    assert states == {"ok": "SUCCESS", "bad": "FAILED", "empty": "SUCCESS"}
+    rows = sorted((r.item_code1, r.data_value) for r in store.read_index_rows(spark, root).collect())
+    assert [(c, None if v is None else float(v)) for c, v in rows] == [("C1", 101.5), ("C2", None)]
