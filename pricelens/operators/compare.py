@@ -253,3 +253,49 @@ SELECT *, price_change_pct - index_change_pct AS gap_pts,
        coalesce(abs(price_change_pct - index_change_pct) > 5.0, false) AS flagged
 FROM c
 """
+
+
+def divergence_alerts(divergence: DataFrame, min_months: int = 3) -> DataFrame:
+    """Runs of consecutive flagged months per pair, one alert row per run.
+
+    ``divergence`` is :func:`price_index_divergence`.  Consecutive means consecutive rows
+    of one pair in that view (months where both a price and an index exist).  A run is
+    found by the difference of two row numbers, one over all of the pair's months and
+    one over its flagged months only: it is constant within a run.  Both windows and the
+    final grouping share the pair partitioning, so the step adds one exchange at most,
+    and a pair holds one row per month, so no window grows with the data volume.
+    Runs of at least ``min_months`` months are returned with their span, length, largest
+    absolute gap and mean gap (positive: prices rose faster than the index).
+    """
+    from pyspark.sql import Window
+    pair = ["kostat_code", "ecos_code"]
+    w = Window.partitionBy(*pair).orderBy("year_month")
+    numbered = divergence.select(*pair, "year_month", "flagged", "gap_pts",
+                                 F.row_number().over(w).alias("rn"))
+    flagged = numbered.where("flagged").select(
+        *pair, "year_month", "gap_pts",
+        (F.col("rn") - F.row_number().over(w)).alias("run"))
+    runs = flagged.groupBy(*pair, "run").agg(
+        F.min("year_month").alias("first_month"),
+        F.max("year_month").alias("last_month"),
+        F.count(F.lit(1)).alias("months"),
+        F.max(F.abs("gap_pts")).alias("max_abs_gap_pts"),
+        F.avg("gap_pts").alias("mean_gap_pts"))
+    return runs.where(F.col("months") >= min_months).select(
+        *pair, "first_month", "last_month", "months", "max_abs_gap_pts", "mean_gap_pts")
+
+
+# Alert rows over the divergence statement; {min_months} is the shortest run reported.
+DIVERGENCE_ALERTS_SQL = "WITH d AS (" + PRICE_INDEX_DIVERGENCE_SQL + """),
+n AS (
+  SELECT kostat_code, ecos_code, year_month, flagged, gap_pts,
+         row_number() OVER (PARTITION BY kostat_code, ecos_code ORDER BY year_month) AS rn
+  FROM d),
+f AS (
+  SELECT kostat_code, ecos_code, year_month, gap_pts,
+         rn - row_number() OVER (PARTITION BY kostat_code, ecos_code ORDER BY year_month) AS run
+  FROM n WHERE flagged)
+SELECT kostat_code, ecos_code, min(year_month) AS first_month, max(year_month) AS last_month,
+       count(*) AS months, max(abs(gap_pts)) AS max_abs_gap_pts, avg(gap_pts) AS mean_gap_pts
+FROM f GROUP BY kostat_code, ecos_code, run HAVING count(*) >= {min_months}
+"""

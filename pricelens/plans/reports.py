@@ -478,6 +478,12 @@ def price_index_divergence(spark: SparkSession, root: str, threshold_pts: float
     return compare.price_index_divergence(observed_price_index(spark, root), threshold_pts)
 
 
+def price_index_divergence_alerts(spark: SparkSession, root: str, threshold_pts: float = 5.0,
+                                  min_months: int = 3) -> DataFrame:
+    """Pairs whose price and index changes diverge several months in a row, one row per run."""
+    return compare.divergence_alerts(price_index_divergence(spark, root, threshold_pts), min_months)
+
+
 def item_freshness(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per item, the newest summary date and its age, to see which items stopped arriving."""
     return status.item_freshness(_summary(Tables(spark, root)), as_of)

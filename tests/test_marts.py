@@ -91,3 +91,43 @@ def test_anomaly_zero_iqr_not_flagged(spark):
     s = summary.daily_price_summary(listings(spark, rows))
     assert anomalies.price_anomalies(s).count() == 0
     assert [r.rank for r in anomalies.latest_two_dates(s).collect()] == [1, 2]
+
+
+def _runs_by_hand(rows, min_months):
+    """Plain-Python run finder over (pair, month, flagged, gap) rows."""
+    out, by_pair = [], {}
+    for k, e, m, f, g in rows:
+        by_pair.setdefault((k, e), []).append((m, f, g))
+    for (k, e), months in by_pair.items():
+        run = []
+        for m, f, g in sorted(months) + [(None, False, None)]:
+            if f:
+                run.append((m, g))
+                continue
+            if len(run) >= min_months:
+                gaps = [x for _, x in run if x is not None]
+                out.append((k, e, run[0][0], run[-1][0], len(run), max(abs(x) for x in gaps),
+                            sum(gaps) / len(gaps)))
+            run = []
+    return sorted(out)
+
+
+def test_divergence_alerts_find_consecutive_flagged_runs(spark):
+    cols = "kostat_code string, ecos_code string, year_month string, previous_month string, " \
+           "price_change_pct double, index_change_pct double, gap_pts double, flagged boolean"
+    # Pair A has a 3-month run, an unflagged break and a 2-month run; pair B has one run
+    # of 4 with a flagged month given out of order; pair C has a NULL gap (never flagged).
+    spec = [("A", "X", "202401", True, 6.0), ("A", "X", "202402", True, -8.0),
+            ("A", "X", "202403", True, 7.5), ("A", "X", "202404", False, 1.0),
+            ("A", "X", "202405", True, 9.0), ("A", "X", "202406", True, 9.0),
+            ("B", "Y", "202403", True, -6.0), ("B", "Y", "202401", True, 10.0),
+            ("B", "Y", "202402", True, 12.0), ("B", "Y", "202404", True, 20.0),
+            ("C", "Z", "202401", False, None), ("C", "Z", "202402", True, 30.0)]
+    df = spark.createDataFrame([(k, e, m, None, None, None, g, f) for k, e, m, f, g in spec], cols)
+    for n in (1, 2, 3):
+        got = sorted(tuple(r) for r in compare.divergence_alerts(df, n).collect())
+        want = _runs_by_hand(spec, n)
+        assert [g[:5] for g in got] == [w[:5] for w in want]
+        assert all(g[5] == pytest.approx(w[5]) and g[6] == pytest.approx(w[6])
+                   for g, w in zip(got, want))
+    assert [r.months for r in compare.divergence_alerts(df, 3).orderBy("kostat_code").collect()] == [3, 4]
