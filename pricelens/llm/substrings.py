@@ -8,7 +8,7 @@ onto the cover, so two equal windows always share an anchor that both documents
 
 1. Anchors are hashed and grouped; the ones found in several documents are kept.
 2. The windows around those anchors (the extension of the match) are fingerprinted with
-   128 bits, and the smallest document of each is found.
+   95 bits, and the smallest document of each is found.
 3. Words of windows whose smallest document is another one are cut out.
 
 Copies inside one batch settle among themselves before the shuffle, so one group holds a
@@ -29,19 +29,19 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 
 
-def _spread(keys: np.ndarray, ids: np.ndarray, settled: np.ndarray) -> np.ndarray:
-    """Keys of rows that need no comparison any more are dealt out evenly."""
-    return np.where(settled, mix(keys + ids.astype(np.uint64)), keys).view(np.int64)
-
-
 def _groups(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order by (key, id), with the first id of each key and whether the key has others."""
+    """For each row: is it its key's first by id, the key's first id, has the key others."""
+    if not len(keys):
+        return np.zeros(0, bool), ids, np.zeros(0, bool)
     order = np.lexsort((ids, keys))
     k, d = keys[order], ids[order]
-    begin = np.flatnonzero(np.r_[True, k[1:] != k[:-1]]) if len(k) else np.zeros(0, np.int64)
+    leads = np.r_[True, k[1:] != k[:-1]]
+    begin = np.flatnonzero(leads)
     size = np.diff(np.r_[begin, len(k)])
-    last = begin + size - 1
-    return order, np.repeat(d[begin], size), np.repeat(d[begin] != d[last], size)
+    back = np.empty(len(k), np.int64)
+    back[order] = np.arange(len(k))
+    shared = d[begin] != d[begin + size - 1]
+    return leads[back], np.repeat(d[begin], size)[back], np.repeat(shared, size)[back]
 
 
 def _anchor_positions(words: Words, size: int) -> np.ndarray:
@@ -67,12 +67,12 @@ def _hash_anchors(batches, window: int):
         if not keys:
             continue
         keys, docs, starts = map(np.concatenate, (keys, docs, starts))
-        order, first, shared = _groups(keys, docs)
-        keys, docs, starts = keys[order], docs[order], starts[order]
-        # One row of a key stays to be compared with other batches.
-        settled = shared & np.r_[False, keys[1:] == keys[:-1]]
+        leads, _, shared = _groups(keys, docs)
+        # One row of a key stays to be compared with other batches; the others are settled
+        # and go anywhere, here by their document.
+        keys = np.where(leads | ~shared, keys.view(np.int64), docs)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(_spread(keys, docs, settled)), pa.array(docs),
+            [pa.array(keys), pa.array(docs),
              pa.array(starts.astype(np.int32)), pa.array(shared)],
             names=["key", "id", "start", "shared"])
 
@@ -118,13 +118,13 @@ def _hash_windows(batches, window: int):
                           ids[words.row + row],
                           (_row_marks(words)[row] << 32) | (at - words.first[row])))
         a, b, docs, places = map(np.concatenate, zip(*parts, strict=True))
-        order, first, _ = _groups(a ^ mix(b), docs)
-        a, b, docs, places = a[order], b[order], docs[order], places[order]
+        _, first, _ = _groups(a ^ mix(b), docs)
         repeated = docs > first
-        # Of the rows with the first id one is enough, unless other batches decide on it.
+        # What an earlier document of the batch holds needs no comparison any more.
         yield pa.RecordBatch.from_arrays(
-            [pa.array(_spread(a, docs, repeated)), pa.array(b.view(np.int64)), pa.array(docs),
-             pa.array(places), pa.array(repeated)],
+            [pa.array(np.where(repeated, docs, a.view(np.int64))),
+             pa.array(np.where(repeated, 0, b >> np.uint64(33)).astype(np.int32)),
+             pa.array(docs), pa.array(places), pa.array(repeated)],
             names=["key", "key2", "id", "place", "repeated"])
 
 
@@ -189,7 +189,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
               .groupBy("id").agg(F.collect_set("start").alias("anchors")))
     windows = texts.join(shared, "id", "left").select("id", "text", "anchors").mapInArrow(
         lambda b: _hash_windows(b, window),
-        "key long, key2 long, id long, place long, repeated boolean")
+        "key long, key2 int, id long, place long, repeated boolean")
     first = F.min("id").over(Window.partitionBy("key", "key2"))
     repeated = (windows.withColumn("low", first)
                 .where(F.col("repeated") | (F.col("low") < F.col("id")))
