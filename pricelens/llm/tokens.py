@@ -25,8 +25,8 @@ BYTE_BPE = "byte_bpe_50k.json"
 # How byte-level vocabularies of this kind cut text into words.
 WORD = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-REMEMBERED_WORDS = 600_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PAIRS = 500_000
 
 
 def _byte_characters() -> list[str]:
