@@ -29,7 +29,6 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
-_BYTES[_SEPARATOR] = 0
 _LOWER_BYTES = _BYTES.copy()
 _LOWER_BYTES[65:91] = _BYTES[97:123]
 
@@ -135,14 +134,18 @@ def row_blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[i
         lo = hi
 
 
-def word_blocks(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[Words]:
-    """The column's words, block by block; ``lower`` reads A-Z as a-z."""
+def word_blocks(column: pa.Array | pa.ChunkedArray, lower: bool = False,
+                separators: np.ndarray = _SEPARATOR) -> Iterator[Words]:
+    """The column's words, block by block; ``lower`` reads A-Z as a-z.
+
+    ``separators`` tells for each byte whether it ends a word.
+    """
     offsets, data = buffers(column)
     for lo, hi in row_blocks(offsets):
         part = data[offsets[lo]:offsets[hi]]
         rows = offsets[lo:hi + 1] - offsets[lo]
         inside = np.zeros(len(part) + 2, bool)
-        inside[1:-1] = ~_SEPARATOR[part]
+        inside[1:-1] = ~separators[part]
         edge = rows[1:-1][(rows[1:-1] > 0) & (rows[1:-1] < len(part))]
         begins = inside[1:-1] & ~inside[:-2]
         finishes = inside[1:-1] & ~inside[2:]
