@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def on_dates(listings: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Listings of the given dates; with a ``price_month`` column only their months are read."""
+    if "price_month" in listings.columns:
+        months = sorted({d.strftime("%Y%m") for d in dates})
+        listings = listings.where(F.col("price_month").isin(months))
+    return listings.where(F.col("price_date").isin(dates))
+
+
 def prune_months(listings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Add a ``price_month`` range filter when the listings carry that partition column.
 

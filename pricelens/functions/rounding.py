@@ -53,6 +53,12 @@ def round_ratio(num: Column, den: Column, scale: int) -> Column:
 def pct_change(current: Column, previous: Column, precision: int = 8,
                scale: int = 2) -> Column:
     """Signed percent change ``(current - previous) / previous * 100``, half to even."""
-    diff = (current.cast("long") - previous.cast("long")).cast("decimal(38,0)") * 100
-    exact = diff / previous.cast("decimal(38,0)")
-    return F.bround(exact, scale).try_cast(f"decimal({precision},{scale})")
+    # Whole numbers only: the quotient of wide decimals would be rounded before it is rounded.
+    over = (current.cast("long") - previous.cast("long")).cast("decimal(38,0)") * (100 * 10 ** scale)
+    size, by = F.abs(over), F.abs(previous.cast("decimal(20,0)"))
+    part = size % by
+    whole = ((size - part) / by).cast("decimal(38,0)")
+    up = (2 * part > by) | ((2 * part == by) & (whole % 2 == 1))
+    units = whole + F.when(up, 1).otherwise(0)
+    sign = F.when((over < 0) != (previous < 0), -1).otherwise(1)
+    return (units * sign / F.lit(10 ** scale)).try_cast(f"decimal({precision},{scale})")

@@ -40,9 +40,9 @@ def quality_alert(results: DataFrame) -> DataFrame:
     empty = F.size("l") == 0
     message = F.when(empty, F.lit("No quality checks ran: all checks passed")).otherwise(
         F.concat_ws("\n", lines, totals))
-    title = (F.when(F.col("severity") == "CRITICAL", "Quality Check Failures")
-             .when(F.col("severity") == "WARNING", "Quality Check Warnings")
-             .otherwise("Quality Checks Passed"))
+    title = (F.when(F.col("severity") == "CRITICAL", "Some checks failed")
+             .when(F.col("severity") == "WARNING", "Some checks need a look")
+             .otherwise("All checks are fine"))
     return row.select(F.col("severity").alias("level"), title.alias("title"), message.alias("message"))
 
 
@@ -59,6 +59,41 @@ def drift_alert(drift: DataFrame) -> DataFrame:
         .otherwise(F.lit("All steps completed; no schema drift detected")).alias("message"))
 
 
+def completion_message(prices: DataFrame, index: DataFrame, checks: DataFrame,
+                       marts: DataFrame) -> DataFrame:
+    """One INFO row that closes a run: what was collected, checked and refreshed.
+
+    ``prices`` and ``index`` are the collection statistics per run; a source without runs
+    was skipped and is not mentioned.  ``checks`` are the check results and ``marts`` the
+    refresh counts.  Every input is reduced to one row before they are put side by side.
+    """
+    def total(column):
+        return F.coalesce(F.sum(column), F.lit(0)).cast("long")
+
+    def refreshed(mart):
+        return total(F.when(F.col("mart") == mart, F.col("upserted"))).alias(f"{mart}_upserted")
+
+    row = (prices.agg(F.count("*").alias("price_runs"), total("records").alias("price_records"),
+                      total("error_requests").alias("price_errors"))
+           .crossJoin(index.agg(F.count("*").alias("index_runs"), total("rows_fetched").alias("index_fetched"),
+                                total("rows_inserted").alias("index_inserted")))
+           .crossJoin(checks.agg(F.count_if(F.col("status") == "FAIL").alias("failures"),
+                                 F.count_if(F.col("status") == "WARN").alias("warnings")))
+           .crossJoin(marts.agg(refreshed("summary"), refreshed("cpi"))))
+    message = F.concat_ws(
+        "; ",
+        F.when(F.col("price_runs") > 0, F.format_string(
+            "Prices: %d listings stored, %d requests failed", "price_records", "price_errors")),
+        F.when(F.col("index_runs") > 0, F.format_string(
+            "Index: %d rows fetched, %d stored", "index_fetched", "index_inserted")),
+        F.format_string("Checks: %d failed, %d warned", "failures", "warnings"),
+        F.format_string("Marts: %d price summaries and %d index values refreshed",
+                        "summary_upserted", "cpi_upserted"))
+    return row.select(F.lit("INFO").alias("level"), F.lit("Scheduled run finished").alias("title"),
+                      message.alias("message"), "price_records", "price_errors", "index_fetched",
+                      "index_inserted", "failures", "warnings", "summary_upserted", "cpi_upserted")
+
+
 def alert_table(results: DataFrame, drift: DataFrame) -> DataFrame:
     """The quality-report alert followed by the drift or completion alert."""
     return quality_alert(results).unionByName(drift_alert(drift))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelens.config import ANOMALY_IQR_K
 from pricelens.functions import pct_change
+from pricelens.functions.partitions import on_dates
 from pricelens.operators.summary import DAILY_PRICE_SUMMARY_SQL
 
 ANOMALY_COLUMNS = ["item_code", "item_name", "price_date", "previous_median",
@@ -28,6 +29,14 @@ def latest_two_dates(summary: DataFrame) -> DataFrame:
         "price_date")
 
 
+def latest_pair(listings: DataFrame) -> DataFrame:
+    """Listings of the two latest dates that have a summary, which is all that price jumps
+    between them need.  The dates are found first (two rows), then only they are read."""
+    dates = (listings.where(F.col("sale_price") > 0).select("price_date").distinct()
+             .orderBy(F.col("price_date").desc()).limit(2).collect())
+    return on_dates(listings, [r[0] for r in dates])
+
+
 def _flag(current: DataFrame, previous: DataFrame, k: float) -> DataFrame:
     """Join current rows to the same item's previous-date row and keep the jumps."""
     cur = current.select(

@@ -8,7 +8,7 @@ so no side is broadcast on trust.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.cpi import MONTHLY_CPI_INDEX_SQL
@@ -209,15 +209,20 @@ FROM both_ b JOIN base USING (kostat_code, ecos_code)
 """
 
 
+def month_number(year_month: str) -> Column:
+    """Months since year 0 of a ``yyyyMM`` text, so that consecutive months differ by one."""
+    return (F.substring(year_month, 1, 4).cast("int") * 12 + F.substring(year_month, 5, 2).cast("int"))
+
+
 def price_index_divergence(index_view: DataFrame, threshold_pts: float = 5.0) -> DataFrame:
     """Month-over-month change of the observed price against the official index.
 
-    ``index_view`` is :func:`observed_price_index`.  Per mapped pair, each month is paired
-    with the pair's previous month in the view (a window over one pair's months: a few
-    dozen rows per year); both changes are in percent and ``flagged`` marks an absolute
-    difference above ``threshold_pts`` percentage points.
+    ``index_view`` is :func:`observed_price_index`.  Per mapped pair, each month is compared
+    with the calendar month before it; months whose previous month is missing are left out.
+    Both changes are in percent and ``flagged`` marks an absolute difference above
+    ``threshold_pts`` percentage points.  The window holds one pair's months, a few dozen
+    rows per year.
     """
-    from pyspark.sql import Window
     w = Window.partitionBy("kostat_code", "ecos_code").orderBy("year_month")
     prev = index_view.select(
         "kostat_code", "ecos_code", "year_month", "median_price", "index_value",
@@ -228,7 +233,7 @@ def price_index_divergence(index_view: DataFrame, threshold_pts: float = 5.0) ->
                        - F.col("prev_price").cast("double")) / F.col("prev_price").cast("double") * 100)
     index_chg = F.when(F.col("prev_index") > 0, (F.col("index_value").cast("double")
                        - F.col("prev_index").cast("double")) / F.col("prev_index").cast("double") * 100)
-    out = prev.where(F.col("previous_month").isNotNull()).select(
+    out = prev.where(month_number("year_month") == month_number("previous_month") + 1).select(
         "kostat_code", "ecos_code", "year_month", "previous_month",
         price_chg.alias("price_change_pct"), index_chg.alias("index_change_pct"))
     gap = F.col("price_change_pct") - F.col("index_change_pct")
@@ -248,7 +253,7 @@ c AS (
               / CAST(prev_price AS DOUBLE) * 100 END AS price_change_pct,
          CASE WHEN prev_index > 0 THEN (CAST(index_value AS DOUBLE) - CAST(prev_index AS DOUBLE))
               / CAST(prev_index AS DOUBLE) * 100 END AS index_change_pct
-  FROM p WHERE previous_month IS NOT NULL)
+  FROM p WHERE strptime(year_month, '%Y%m') = strptime(previous_month, '%Y%m') + INTERVAL 1 MONTH)
 SELECT *, price_change_pct - index_change_pct AS gap_pts,
        coalesce(abs(price_change_pct - index_change_pct) > 5.0, false) AS flagged
 FROM c
@@ -258,23 +263,18 @@ FROM c
 def divergence_alerts(divergence: DataFrame, min_months: int = 3) -> DataFrame:
     """Runs of consecutive flagged months per pair, one alert row per run.
 
-    ``divergence`` is :func:`price_index_divergence`.  Consecutive means consecutive rows
-    of one pair in that view (months where both a price and an index exist).  A run is
-    found by the difference of two row numbers, one over all of the pair's months and
-    one over its flagged months only: it is constant within a run.  Both windows and the
-    final grouping share the pair partitioning, so the step adds one exchange at most,
-    and a pair holds one row per month, so no window grows with the data volume.
+    ``divergence`` is :func:`price_index_divergence`.  Consecutive means calendar months in
+    a row.  The number of a month less its rank among the pair's flagged months is constant
+    within a run.  The window and the grouping share the pair partitioning, and a pair holds
+    one row per month, so no window grows with the data volume.
     Runs of at least ``min_months`` months are returned with their span, length, largest
     absolute gap and mean gap (positive: prices rose faster than the index).
     """
-    from pyspark.sql import Window
     pair = ["kostat_code", "ecos_code"]
     w = Window.partitionBy(*pair).orderBy("year_month")
-    numbered = divergence.select(*pair, "year_month", "flagged", "gap_pts",
-                                 F.row_number().over(w).alias("rn"))
-    flagged = numbered.where("flagged").select(
+    flagged = divergence.where("flagged").select(
         *pair, "year_month", "gap_pts",
-        (F.col("rn") - F.row_number().over(w)).alias("run"))
+        (month_number("year_month") - F.row_number().over(w)).alias("run"))
     runs = flagged.groupBy(*pair, "run").agg(
         F.min("year_month").alias("first_month"),
         F.max("year_month").alias("last_month"),
@@ -287,14 +287,11 @@ def divergence_alerts(divergence: DataFrame, min_months: int = 3) -> DataFrame:
 
 # Alert rows over the divergence statement; {min_months} is the shortest run reported.
 DIVERGENCE_ALERTS_SQL = "WITH d AS (" + PRICE_INDEX_DIVERGENCE_SQL + """),
-n AS (
-  SELECT kostat_code, ecos_code, year_month, flagged, gap_pts,
-         row_number() OVER (PARTITION BY kostat_code, ecos_code ORDER BY year_month) AS rn
-  FROM d),
 f AS (
   SELECT kostat_code, ecos_code, year_month, gap_pts,
-         rn - row_number() OVER (PARTITION BY kostat_code, ecos_code ORDER BY year_month) AS run
-  FROM n WHERE flagged)
+         strptime(year_month, '%Y%m')
+         - to_months(CAST(row_number() OVER (PARTITION BY kostat_code, ecos_code ORDER BY year_month) AS INTEGER)) AS run
+  FROM d WHERE flagged)
 SELECT kostat_code, ecos_code, min(year_month) AS first_month, max(year_month) AS last_month,
        count(*) AS months, max(abs(gap_pts)) AS max_abs_gap_pts, avg(gap_pts) AS mean_gap_pts
 FROM f GROUP BY kostat_code, ecos_code, run HAVING count(*) >= {min_months}

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from pricelens import config
 from pricelens.functions import latest_per_key
-from pricelens.sources.catalog import parse_catalog
+from pricelens.sources.catalog import catalog_page_view, parse_catalog
 from pricelens.sources.index_pages import index_page_view
 
 BASELINE_VALUE_SCHEMA = T.MapType(T.StringType(), T.StructType([
@@ -74,6 +74,9 @@ def check_catalog_drift(catalog_pages: DataFrame, baselines: DataFrame) -> DataF
     current = parse_catalog(catalog_pages).join(F.broadcast(newest.select("fetch_id")), "fetch_id")
     baseline = catalog_baseline(baselines)
     changes = catalog_changes(current, baseline)
+    unreadable = (catalog_page_view(catalog_pages).where(~F.col("parsed"))
+                  .join(F.broadcast(newest.select("fetch_id")), "fetch_id", "left_semi")
+                  .agg(F.count(F.lit(1)).alias("n_bad")))
     n_cur = current.agg(F.count(F.lit(1)).alias("n_cur"))
     n_base = baseline.agg(F.count(F.lit(1)).alias("n_base"))
     ch = F.col("change")
@@ -84,8 +87,9 @@ def check_catalog_drift(catalog_pages: DataFrame, baselines: DataFrame) -> DataF
         F.sort_array(F.collect_list(F.when(ch == "added", F.col("item_code")))).alias("la"),
         F.sort_array(F.collect_list(F.when(ch == "removed", F.col("item_code")))).alias("lr"),
         F.sort_array(F.collect_list(F.when(ch == "renamed", F.col("item_code")))).alias("ln"))
-    row = n_cur.crossJoin(n_base).crossJoin(counts)  # three one-row aggregates
-    error = F.col("n_cur") == 0
+    row = n_cur.crossJoin(n_base).crossJoin(counts).crossJoin(unreadable)  # one row each
+    # A fetch of which a page is unreadable would report that page's items as removed.
+    error = (F.col("n_cur") == 0) | (F.col("n_bad") > 0)
     first = F.col("n_base") == 0
     any_change = (F.col("a") + F.col("r") + F.col("n")) > 0
 
@@ -110,7 +114,9 @@ def catalog_drift_history(catalog_pages: DataFrame) -> DataFrame:
     """
     fetches = catalog_pages.groupBy("fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
     rows = parse_catalog(catalog_pages).select("fetch_id", "item_code", "item_name")
-    good = rows.select("fetch_id").distinct().withColumn("_good", F.lit(True))
+    unreadable = catalog_page_view(catalog_pages).where(~F.col("parsed")).select("fetch_id").distinct()
+    good = (rows.select("fetch_id").distinct().join(unreadable, "fetch_id", "left_anti")
+            .withColumn("_good", F.lit(True)))
     f = fetches.join(good, "fetch_id", "left").withColumn("_good", F.coalesce("_good", F.lit(False)))
     w = Window.orderBy("fetched_at", "fetch_id")
     prev_good = F.last(F.when(F.col("_good"), F.col("fetch_id")), ignorenulls=True).over(
@@ -159,6 +165,25 @@ def check_field_drift(index_pages: DataFrame,
                        extra.cast("array<string>").alias("extra"))
 
 
+def field_baselines(index_pages: DataFrame) -> DataFrame:
+    """The field set of every index page that returned rows, as a baseline row.
+
+    The page's first row is the sample.  ``baseline_value`` is a JSON object with the sorted
+    field names, and ``drift_details`` names what is missing or extra.
+    """
+    view = index_page_view(index_pages).where(F.col("row_count") > 0).select(
+        "request_id", "page_no", "fetched_at", F.array_sort(F.map_keys(F.col("rows")[0])).alias("fields"))
+    expected = F.array(*map(F.lit, config.INDEX_FIELDS))
+    missing, extra = F.array_except(expected, "fields"), F.array_except("fields", expected)
+    drift = (F.size(missing) > 0) | (F.size(extra) > 0)
+    details = F.concat_ws("; ", F.when(F.size(missing) > 0, F.concat(F.lit("missing: "), F.array_join(missing, ", "))),
+                          F.when(F.size(extra) > 0, F.concat(F.lit("extra: "), F.array_join(extra, ", "))))
+    return view.select(
+        F.lit("ECOS").alias("source"), F.lit("field_presence").alias("check_type"),
+        F.to_json(F.struct("fields")).alias("baseline_value"), F.col("fetched_at").alias("checked_at"),
+        drift.alias("drift_detected"), F.when(drift, details).alias("drift_details"))
+
+
 # DuckDB statement of the newest baseline per source and check type over a ``baselines`` view.
 LATEST_BASELINE_SQL = """
 WITH b AS (

@@ -32,9 +32,14 @@ def value_bucket(v: Column, per_octave: int = 16) -> Column:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    probs: Sequence[float], per_octave: int = 16) -> DataFrame:
+                    probs: Sequence[float], per_octave: int = 16,
+                    interpolate: bool = True) -> DataFrame:
     """Per group of ``keys``: ``q`` = array of the interpolated quantiles at ``probs``
-    (doubles, NULL when the group has no non-NULL value), like ``percentile``."""
+    (doubles, NULL when the group has no non-NULL value), like ``percentile``.
+
+    Without ``interpolate`` each is the value at or just below its rank, which is one of
+    the group's own values.
+    """
     keys = list(keys)
     v = F.col(value).cast("double")
     counted = (df.where(v.isNotNull()).select(*keys, v.alias("v"))
@@ -73,7 +78,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         F.max(F.when(F.col("side") == 0, F.col("v"))).alias("v_lo"),
         F.max(F.when(F.col("side") == 1, F.col("v"))).alias("v_hi"))
     lo, hi, pos = F.floor("pos"), F.ceil("pos"), F.col("pos")
-    q = F.when((lo == hi) | (F.col("v_lo") == F.col("v_hi")), F.col("v_lo")).otherwise(
+    own = (lo == hi) | (F.col("v_lo") == F.col("v_hi")) | F.lit(not interpolate)
+    q = F.when(own, F.col("v_lo")).otherwise(
         (hi - pos) * F.col("v_lo") + (pos - lo) * F.col("v_hi"))
     per_q = sides.select(*keys, "i", q.alias("q"))
     return per_q.groupBy(*keys).agg(

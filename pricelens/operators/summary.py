@@ -62,15 +62,15 @@ def daily_price_summary(listings: DataFrame, split_groups: bool = False) -> Data
     )
 
 
-def _summary_split(kept: DataFrame) -> DataFrame:
+def _summary_split(kept: DataFrame, interpolate: bool = True) -> DataFrame:
     from pricelens.operators.quantiles import exact_quantiles
     sale = F.col("sale_price")
     base = kept.groupBy(*KEYS).agg(
         F.max("item_name").alias("item_name"), F.count(F.lit(1)).alias("n"),
         F.sum(sale.cast("long")).alias("total"), F.min(sale).alias("min_price"),
         F.max(sale).alias("max_price"))
-    q = exact_quantiles(kept, KEYS, "sale_price", [0.25, 0.5, 0.75])
-    d = exact_quantiles(kept, KEYS, "discount_fraction", [0.5]).select(
+    q = exact_quantiles(kept, KEYS, "sale_price", [0.25, 0.5, 0.75], interpolate=interpolate)
+    d = exact_quantiles(kept, KEYS, "discount_fraction", [0.5], interpolate=interpolate).select(
         *KEYS, F.col("q")[0].alias("d"))
     agg = base.join(q, KEYS).join(d, KEYS, "left")
     return agg.select(
@@ -97,36 +97,17 @@ def median_discount(listings: DataFrame) -> DataFrame:
     return agg.select(*KEYS, to_decimal_15(F.col("d"), 5, 2).alias("median_discount"))
 
 
-def approx_daily_price_summary(listings: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """The daily summary with approximate quartiles for very large groups.
+def approx_daily_price_summary(listings: DataFrame) -> DataFrame:
+    """The daily summary with uninterpolated quartiles, for very large groups.
 
-    Counts, min, max and mean stay exact.  Quartiles and the median discount come from
-    ``percentile_approx`` (a mergeable quantile sketch, relative rank error about
-    ``1 / accuracy``), so no group's values are ever held whole in memory.
+    Quartiles and the median discount are the kept values at or just below the quantile's
+    rank.  They come from counts per value and value bucket, which add up the same in any
+    order, so the result doesn't depend on partitioning and no group is held in one task.
     """
-    sale = F.col("sale_price")
-    kept = listings.where(sale > 0).select(
+    kept = listings.where(F.col("sale_price") > 0).select(
         "item_code", "item_name", "price_date", "sale_price",
         _discount_fraction().alias("discount_fraction"))
-    agg = kept.groupBy(*KEYS).agg(
-        F.max("item_name").alias("item_name"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum(sale.cast("long")).alias("total"),
-        F.min(sale).alias("min_price"),
-        F.max(sale).alias("max_price"),
-        F.percentile_approx(sale, [0.25, 0.5, 0.75], accuracy).alias("q"),
-        F.percentile_approx("discount_fraction", 0.5, accuracy).alias("d"),
-    )
-    return agg.select(
-        "item_code", "item_name", "price_date",
-        F.col("n").cast("int").alias("product_count"),
-        F.col("q")[1].cast("int").alias("median_price"),
-        exact_mean(F.col("total"), F.col("n")).alias("mean_price"),
-        "min_price", "max_price",
-        F.col("q")[0].cast("int").alias("p25_price"),
-        F.col("q")[2].cast("int").alias("p75_price"),
-        to_decimal_15(F.col("d"), 5, 2).alias("median_discount"),
-    )
+    return _summary_split(kept, interpolate=False)
 
 
 def item_directory(summary: DataFrame) -> DataFrame:
@@ -142,6 +123,13 @@ def price_trend(summary: DataFrame, item_code: str) -> DataFrame:
             .orderBy("price_date"))
 
 
+def latest_listings(listings: DataFrame) -> DataFrame:
+    """Per item, the listings of its newest date that has a summary."""
+    newest = (listings.where(F.col("sale_price") > 0).groupBy("item_code")
+              .agg(F.max("price_date").alias("price_date")))
+    return listings.join(newest, KEYS, "left_semi")
+
+
 def latest_price_kpis(summary: DataFrame) -> DataFrame:
     """Each item's newest summary row as headline figures, discount in percent."""
     from pricelens.functions import latest_per_key

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +26,8 @@ from pricelens.sources import catalog as catalog_src
 from pricelens.sources import index_pages as index_src
 from pricelens.sources import price_pages as price_src
 
+log = logging.getLogger(__name__)
+
 LEDGER_SCHEMA = S.schema_of(
     "run_id string, request_id string, page_no int, page_status string, item_count int, "
     "fetched_at timestamp_ntz, rows_loaded long, load_id string")
@@ -42,7 +46,8 @@ class PriceIngestResult:
 
 def read_ledger(spark: SparkSession, store: str) -> DataFrame:
     """The page ledger: one row per stored (run, request, page) with its status and rows loaded."""
-    return S.read_store(spark, S.path_join(store, "page_ledger"), LEDGER_SCHEMA)
+    return S.of_complete_loads(spark, store, S.read_store(
+        spark, S.path_join(store, "page_ledger"), LEDGER_SCHEMA))
 
 
 def collection_stats(pages: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -85,14 +90,17 @@ def load_price_pages(spark: SparkSession, pages: DataFrame, catalog_pages: DataF
     """Parse, classify and load the consumable pages of ``pages`` not yet stored.
 
     Writes listings, quarantined pages and ledger entries under ``load_id``; rewriting the
-    same load id replaces them, so a retried load is idempotent.  Returns the ledger rows
-    of this load.
+    same load id replaces them, so a retried load is idempotent.  The load is completed
+    after all its writes; interrupted before that, none of its rows count and its pages
+    are loaded again.  Returns the ledger rows of this load.
     """
     # Parsing is CPU-heavy: pages are first spread over tasks by (request_id, page_no), the
     # key the page de-duplication shuffles on anyway, so the parse runs in parallel even
     # when a few large files hold the archive and no extra shuffle is added.
-    view = price_src.price_page_view(pages.repartition("request_id", "page_no"))
-    consumed = price_src.consumed_pages(view)
+    parsed = S.path_join(store, "_staging", f"parsed_{load_id}")
+    (price_src.price_page_view(pages.repartition("request_id", "page_no"))
+     .write.mode("overwrite").parquet(parsed))
+    consumed = price_src.consumed_pages(spark.read.parquet(parsed))
     if already_stored is not None:
         consumed = consumed.join(already_stored.select("run_id", "request_id", "page_no"),
                                  ["run_id", "request_id", "page_no"], "left_anti")
@@ -117,12 +125,14 @@ def load_price_pages(spark: SparkSession, pages: DataFrame, catalog_pages: DataF
     with ThreadPoolExecutor(max_workers=3) as pool:
         done = [pool.submit(lambda: quarantine.write.mode("overwrite").parquet(
                     S.path_join(store, "quarantine", f"load_id={load_id}"))),
-                pool.submit(S.append_listings, spark, rows, store, load_id),
+                pool.submit(S.append_listings, spark, rows, store, load_id, False),
                 pool.submit(S.write_partitions, ledger, S.path_join(store, "page_ledger"),
                             ["load_id"])]
         for f in done:
             f.result()
+    S.complete_load(spark, store, load_id)
     S.remove_own_folder(spark, stage)
+    S.remove_own_folder(spark, parsed)
     return read_ledger(spark, store).where(F.col("load_id") == load_id)
 
 
@@ -242,7 +252,9 @@ def ingest_index(spark: SparkSession, pages: DataFrame, existing: DataFrame, sto
     first_id = max(S._next_id(existing), S._next_id(stored))
     inserted = S.append_index_rows(spark, fresh, store, load_id, now, first_id)
 
-    stats = index_collection_stats(pages, inserted)
+    stats_path = S.path_join(store, "index_collection_stats", f"load_id={load_id}")
+    index_collection_stats(pages, inserted).write.mode("overwrite").parquet(stats_path)
+    stats = spark.read.parquet(stats_path)
     failed = F.col("failed_pages") > 0
     finish = stats.select(
         F.col("run_id").alias("id"), F.lit("finish").alias("event"),
@@ -256,15 +268,28 @@ def ingest_index(spark: SparkSession, pages: DataFrame, existing: DataFrame, sto
         F.when(failed, F.lit(None)).otherwise(200).cast("int").alias("http_status"))
     S.append_run_events(spark, finish, store, load_id, "finish")
     if raise_on_failure:
-        bad = finish.where(F.col("status") == "FAILED").select("id").limit(5).collect()
-        if bad:
-            raise IngestFailed("index runs failed: " + ", ".join(r[0] for r in bad))
+        bad = finish.where(F.col("status") == "FAILED").agg(F.count("*"), F.min("id")).first()
+        if bad[0]:
+            raise IngestFailed(f"{bad[0]} index runs failed, the first is {bad[1]}; the run records "
+                               f"of load {load_id} have them all")
     return inserted.select("stat_code", "item_code1", "item_name1", "time_period", "weight",
                            "data_value", "api_call_id", "collected_at")
 
 
 # ---- mart refresh ----------------------------------------------------------------------
 
+def _pending_listings(listings: DataFrame, mart: DataFrame) -> DataFrame:
+    """Listings whose item and date have no summary row yet."""
+    keys = ["item_code", "price_date"]
+    pending = (listings.where(F.col("sale_price") > 0).select(*keys).distinct()
+               .join(mart.select(*keys), keys, "left_anti"))
+    span = pending.agg(F.min("price_date"), F.max("price_date")).first()
+    if span[0] is None:
+        return listings.limit(0)
+    return prune_months(listings, *span).where(
+        F.col("price_date").between(*map(F.lit, span))).join(pending, keys, "left_semi")
+
+
 def refresh_marts(spark: SparkSession, listings: DataFrame, index_rows: DataFrame,
                   mart_root: str, now: dt.datetime, price_date: dt.date | None = None,
                   year_month: str | None = None) -> DataFrame:
@@ -272,8 +297,8 @@ def refresh_marts(spark: SparkSession, listings: DataFrame, index_rows: DataFram
 
     With ``price_date`` / ``year_month`` that date or month is recomputed from all raw
     rows (taking in late rows and revisions); without, only keys missing from a mart are
-    computed: the raw rows whose key has no mart row (one anti-join against the mart's
-    keys).  Only touched month partitions are rewritten; counts are taken before writing;
+    computed: the distinct pending keys are found first, then only their months are read.
+    Only touched month partitions are rewritten; counts are taken before writing;
     a rerun is idempotent (a second default run upserts nothing).  The two marts are
     independent, so their jobs are submitted concurrently.
     """
@@ -281,13 +306,14 @@ def refresh_marts(spark: SparkSession, listings: DataFrame, index_rows: DataFram
         price_rows = prune_months(listings, price_date, price_date).where(
             F.col("price_date") == F.lit(price_date))
     else:
-        mart_keys = S.read_summary_mart(spark, mart_root).select("item_code", "price_date")
-        price_rows = listings.join(mart_keys, ["item_code", "price_date"], "left_anti")
+        price_rows = _pending_listings(listings, S.read_summary_mart(spark, mart_root))
     if year_month is not None:
         index_sel = index_rows.where(F.col("time_period") == F.lit(year_month))
     else:
-        cpi_keys = S.read_cpi_mart(spark, mart_root).select(
-            F.col("year_month").alias("time_period"), F.col("item_code").alias("item_code1"))
+        # A rejected version stays rejected until a newer one of its key arrives.
+        done = S.read_cpi_mart(spark, mart_root).select("year_month", "item_code")
+        cpi_keys = done.select(F.col("year_month").alias("time_period"),
+                               F.col("item_code").alias("item_code1"))
         index_sel = index_rows.join(cpi_keys, ["time_period", "item_code1"], "left_anti")
     with ThreadPoolExecutor(max_workers=2) as pool:
         n_summary = pool.submit(S.upsert_summary, spark, mart_root,
@@ -299,6 +325,26 @@ def refresh_marts(spark: SparkSession, listings: DataFrame, index_rows: DataFram
 
 # ---- drift ------------------------------------------------------------------------------
 
+def _catalog_verdict(spark, catalog_pages, baselines, store, now) -> tuple[bool, str | None]:
+    from pricelens.operators import drift as D
+
+    verdict = D.check_catalog_drift(catalog_pages, baselines).first()
+    if store is not None and verdict["error"] is None:
+        newest = D.newest_catalog_fetch(catalog_pages).select("fetch_id")
+        S.append_baseline(spark, catalog_src.parse_catalog(catalog_pages).join(newest, "fetch_id"), store,
+                          "KOSTAT", "item_catalog", bool(verdict["drift"]), verdict["details"], now)
+    return bool(verdict["drift"]), verdict["error"]
+
+
+def _field_verdict(spark, index_pages, store) -> tuple[bool, str | None]:
+    from pricelens.operators import drift as D
+
+    drift = D.check_field_drift(index_pages).agg(F.max("drift")).first()[0]
+    if store is not None:
+        S.append_field_baselines(spark, D.field_baselines(index_pages), store)
+    return bool(drift), None
+
+
 def run_drift_checks(spark: SparkSession, catalog_pages: DataFrame, baselines: DataFrame,
                      index_pages: DataFrame, store: str | None, now: dt.datetime) -> DataFrame:
     """Catalog and index-field drift with isolated errors and an overall flag.
@@ -307,25 +353,14 @@ def run_drift_checks(spark: SparkSession, catalog_pages: DataFrame, baselines: D
     catalog check reported an error, the newest snapshot is appended as the new baseline
     (when ``store`` is given).  Never raises: drift only reports.
     """
-    from pricelens.operators import drift as D
-    from pricelens.sources.catalog import parse_catalog
-
     rows = []
-    try:
-        c = D.check_catalog_drift(catalog_pages, baselines).first()
-        rows.append(("KOSTAT", "item_catalog", bool(c["drift"]), c["error"]))
-        if store is not None and c["error"] is None:
-            newest = D.newest_catalog_fetch(catalog_pages).select("fetch_id")
-            snap = parse_catalog(catalog_pages).join(newest, "fetch_id")
-            S.append_baseline(spark, snap, store, "KOSTAT", "item_catalog", bool(c["drift"]),
-                              c["details"], now)
-    except Exception as exc:  # one failing check must not hide the other
-        rows.append(("KOSTAT", "item_catalog", False, f"catalog drift check failed: {exc}"[:1000]))
-    try:
-        f = D.check_field_drift(index_pages).agg(F.max(F.col("drift").cast("int"))).first()[0]
-        rows.append(("ECOS", "field_presence", bool(f), None))
-    except Exception as exc:
-        rows.append(("ECOS", "field_presence", False, f"field drift check failed: {exc}"[:1000]))
+    for source, check_type, check in (
+            ("KOSTAT", "item_catalog", lambda: _catalog_verdict(spark, catalog_pages, baselines, store, now)),
+            ("ECOS", "field_presence", lambda: _field_verdict(spark, index_pages, store))):
+        try:
+            rows.append((source, check_type, *check()))
+        except Exception as exc:  # one failing check must not hide the other
+            rows.append((source, check_type, False, f"This check could not run: {exc}"))
     any_drift = any(r[2] for r in rows)
     return spark.createDataFrame([(*r, any_drift) for r in rows],
                                  "source string, check_type string, drift boolean, error string, "
@@ -360,23 +395,37 @@ def run_all(spark: SparkSession, root: str, store: str, mart_root: str, as_of: d
     from pricelens.tables import Tables
 
     t = Tables(spark, root)
-    drift_rows = run_drift_checks(spark, t.catalog_pages, t.baselines, t.index_pages, store, now)
+    # What this store already knows counts together with what the root holds, so that a
+    # repeated run reports no drift and no price jump a second time.
+    baselines = t.baselines.unionByName(S.read_baselines(spark, store))
+    checked = S.read_baselines(spark, store).where(F.col("check_type") == "field_presence").agg(
+        F.max("checked_at")).first()[0]
+    new_pages = t.index_pages if checked is None else t.index_pages.where(F.col("fetched_at") > F.lit(checked))
+    drift_rows = run_drift_checks(spark, t.catalog_pages, baselines, new_pages, store, now)
+
     new_listings = new_index = None
+    price_stats = spark.createDataFrame([], "records long, error_requests long")
+    index_stats = spark.createDataFrame([], "rows_fetched long, rows_inserted long")
     if "prices" in sources:
-        new_listings = ingest_prices(spark, t.price_pages, t.catalog_pages, store, now).listings
+        result = ingest_prices(spark, t.price_pages, t.catalog_pages, store, now)
+        new_listings, price_stats = result.listings, result.stats
     if "index" in sources:
-        try:
-            new_index = ingest_index(spark, t.index_pages, t.index_rows, store, now)
-        except IngestFailed:
-            new_index = S.read_index_rows(spark, store).drop("load_id")
-    listings = t.listings.unionByName(S.read_listings(spark, store).select(*t.listings.columns))
+        load_id = S.new_load_id()
+        new_index = ingest_index(spark, t.index_pages, t.index_rows, store, now, load_id,
+                                 raise_on_failure=False)
+        index_stats = spark.read.parquet(
+            S.path_join(store, "index_collection_stats", f"load_id={load_id}"))
+    listings = t.listings.withColumn("price_month", F.date_format("price_date", "yyyyMM")).unionByName(
+        S.read_listings(spark, store).drop("load_id"))
     index_rows = t.index_rows.unionByName(S.read_index_rows(spark, store).drop("load_id"))
 
     def refresh():
         return refresh_marts(spark, listings, index_rows, mart_root, now)
 
+    def summary():
+        return S.read_summary_mart(spark, mart_root).drop("price_month", "computed_at")
+
     def checks():
-        summary = S.read_summary_mart(spark, mart_root).drop("price_month", "computed_at")
         return quality.run_checks(spark, listings, index_rows, summary, as_of)
 
     if refresh_before_checks:
@@ -384,10 +433,14 @@ def run_all(spark: SparkSession, root: str, store: str, mart_root: str, as_of: d
     else:
         results, marts = checks(), refresh()
     S.append_check_log(spark, results, store, now)
-    summary = S.read_summary_mart(spark, mart_root).drop("price_month", "computed_at")
-    S.append_anomalies(spark, price_anomalies(summary), store,
-                       S.read_store(spark, S.path_join(store, "anomalies"), S.ANOMALY_SCHEMA), now)
-    table = alerts.alert_table(results, drift_rows)
+    flags = t.anomaly_flags.unionByName(
+        S.read_store(spark, S.path_join(store, "anomalies"), S.ANOMALY_SCHEMA))
+    S.append_anomalies(spark, price_anomalies(summary()), store, flags, now)
+    closing = alerts.completion_message(price_stats, index_stats, results, marts)
+    table = alerts.quality_alert(results)
+    if drift_rows.where("any_drift").count():
+        table = table.unionByName(alerts.drift_alert(drift_rows))
+    table = table.unionByName(closing.select("level", "title", "message"))
     alerts.deliver_alerts(table, notify)
     return RunAllResult(drift_rows, new_listings, new_index, marts, results, table)
 
@@ -409,26 +462,30 @@ def catalog_drift_check(spark: SparkSession, catalog_pages: DataFrame, baselines
 
 
 def quality_run(spark: SparkSession, listings: DataFrame, index_rows: DataFrame,
-                summary: DataFrame, anomaly_flags: DataFrame, store: str, as_of: dt.date,
+                anomaly_flags: DataFrame, store: str, as_of: dt.date,
                 now: dt.datetime) -> DataFrame:
     """The six checks, their results appended to the check log and the newly detected
     anomalies appended to the flag store (skipping flags already stored).
 
-    The summary feeds both the anomaly check and the anomaly flags, so it is written once
-    to a staging table and reread instead of being recomputed.
+    Price jumps need the summary of the two latest dates only.  It is written once and
+    reread for the check and the flags.  If it can't be made, that check fails alone and no
+    flags are stored.
     """
     from pricelens.operators import quality
-    from pricelens.operators.anomalies import price_anomalies
+    from pricelens.operators.anomalies import latest_pair, price_anomalies
 
     stage = S.path_join(store, "_staging", f"summary_{S.new_load_id()}")
-    summary.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    results = quality.run_checks(spark, listings, index_rows, staged, as_of)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        done = [pool.submit(S.append_check_log, spark, results, store, now),
-                pool.submit(S.append_anomalies, spark, price_anomalies(staged), store,
-                            anomaly_flags, now)]
-        for f in done:
-            f.result()
+
+    @functools.cache
+    def summary() -> DataFrame:
+        daily_price_summary(latest_pair(listings)).write.mode("overwrite").parquet(stage)
+        return spark.read.parquet(stage)
+
+    results = quality.run_checks(spark, listings, index_rows, summary, as_of)
+    S.append_check_log(spark, results, store, now)
+    try:
+        S.append_anomalies(spark, price_anomalies(summary()), store, anomaly_flags, now)
+    except Exception as exc:  # the check's row has told it already
+        log.warning("no price jumps were stored: %s", exc)
     S.remove_own_folder(spark, stage)
     return results

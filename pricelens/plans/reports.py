@@ -33,6 +33,11 @@ def _summary(t: Tables) -> DataFrame:
     return summary.daily_price_summary(t.listings)
 
 
+def _latest_summary(t: Tables) -> DataFrame:
+    """The summary of the two latest dates only."""
+    return summary.daily_price_summary(anomalies.latest_pair(t.listings))
+
+
 def _cpi(t: Tables) -> DataFrame:
     return cpi.monthly_cpi_index(t.index_rows)
 
@@ -103,17 +108,18 @@ def index_trend(spark: SparkSession, root: str, item_code: str = TREND_INDEX_ITE
 
 def latest_price_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Each item's newest summary figures."""
-    return summary.latest_price_kpis(_summary(Tables(spark, root)))
+    newest = summary.latest_listings(Tables(spark, root).listings)
+    return summary.latest_price_kpis(summary.daily_price_summary(newest))
 
 
 def latest_two_dates(spark: SparkSession, root: str) -> DataFrame:
     """The two latest summary dates."""
-    return anomalies.latest_two_dates(_summary(Tables(spark, root)))
+    return anomalies.latest_two_dates(_latest_summary(Tables(spark, root)))
 
 
 def price_anomalies(spark: SparkSession, root: str, k: float = config.ANOMALY_IQR_K) -> DataFrame:
     """Price jumps between the two latest summary dates."""
-    return anomalies.price_anomalies(_summary(Tables(spark, root)), k)
+    return anomalies.price_anomalies(_latest_summary(Tables(spark, root)), k)
 
 
 def anomaly_history(spark: SparkSession, root: str, k: float = config.ANOMALY_IQR_K) -> DataFrame:
@@ -134,12 +140,12 @@ def check_index_freshness(spark: SparkSession, root: str, as_of: dt.date = AS_OF
 def check_completeness(spark: SparkSession, root: str,
                        expected: int = config.EXPECTED_ITEMS) -> DataFrame:
     """Share of the expected items present on the newest listing date (one row)."""
-    return quality.check_completeness(Tables(spark, root).listings, expected)
+    return quality.check_completeness(quality.newest_date(Tables(spark, root).listings), expected)
 
 
 def check_null_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Percent of NULL sale prices on the newest listing date (one row)."""
-    return quality.check_null_ratio(Tables(spark, root).listings)
+    return quality.check_null_ratio(quality.newest_date(Tables(spark, root).listings))
 
 
 def check_value_range(spark: SparkSession, root: str) -> DataFrame:
@@ -149,14 +155,14 @@ def check_value_range(spark: SparkSession, root: str) -> DataFrame:
 
 def check_price_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Number of price jumps between the two latest summary dates (one row)."""
-    return quality.check_price_anomalies(_summary(Tables(spark, root)))
+    return quality.check_price_anomalies(_latest_summary(Tables(spark, root)))
 
 
 def run_quality_checks(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The six checks in order, each isolated from the others' failures; results go to a
     new check log and new anomalies to a new flag store."""
     t = Tables(spark, root)
-    return jobs.quality_run(spark, t.listings, t.index_rows, _summary(t), t.anomaly_flags,
+    return jobs.quality_run(spark, t.listings, t.index_rows, t.anomaly_flags,
                             new_work_dir(spark, "quality"), as_of, LOAD_TIME)
 
 
@@ -164,7 +170,7 @@ def quality_summary(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> D
     """Status counts and severity of the six checks."""
     t = Tables(spark, root)
     return quality.quality_summary(quality.run_checks(spark, t.listings, t.index_rows,
-                                                      _summary(t), as_of))
+                                                      lambda: _latest_summary(t), as_of))
 
 
 def check_history(spark: SparkSession, root: str) -> DataFrame:
@@ -232,8 +238,12 @@ def classify_price_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_price_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Envelope and one text row per item of every well-formed price page."""
-    return price_pages.parse_price_pages(Tables(spark, root).price_pages)
+    """Envelope and one text row per item of every well-formed price page; the other pages
+    go to the ``quarantine`` folder of a new store, with the reason."""
+    pages = Tables(spark, root).price_pages
+    price_pages.quarantined_price_pages(pages).write.parquet(
+        store.path_join(new_work_dir(spark, "parsed-pages"), "quarantine"))
+    return price_pages.parse_price_pages(pages)
 
 
 def read_price_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -403,6 +413,12 @@ def check_field_drift(spark: SparkSession, root: str) -> DataFrame:
     return drift.check_field_drift(Tables(spark, root).index_pages)
 
 
+def append_field_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """The field set of every index response stored as a drift baseline in a new store."""
+    rows = drift.field_baselines(Tables(spark, root).index_pages)
+    return store.append_field_baselines(spark, rows, new_work_dir(spark, "field-baselines")).drop("id")
+
+
 def run_drift_checks(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
     """Both drift checks, the new catalog baseline stored in a new store; a drift alert
     row is delivered (to the log) when any drift was found."""
@@ -417,7 +433,7 @@ def run_drift_checks(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIM
 def alert_table(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Alert rows for the quality report and the drift / completion notice."""
     t = Tables(spark, root)
-    results = quality.run_checks(spark, t.listings, t.index_rows, _summary(t), as_of)
+    results = quality.run_checks(spark, t.listings, t.index_rows, lambda: _latest_summary(t), as_of)
     drift_rows = jobs.run_drift_checks(spark, t.catalog_pages, t.baselines, t.index_pages,
                                        None, LOAD_TIME)
     table = alerts.alert_table(results, drift_rows)
@@ -429,7 +445,7 @@ def append_check_log(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                      now: dt.datetime = LOAD_TIME) -> DataFrame:
     """The six check results stored in a new check log; the stored rows read back."""
     t = Tables(spark, root)
-    results = quality.run_checks(spark, t.listings, t.index_rows, _summary(t), as_of)
+    results = quality.run_checks(spark, t.listings, t.index_rows, lambda: _latest_summary(t), as_of)
     stored = store.append_check_log(spark, results, new_work_dir(spark, "check-log"), now)
     return stored.drop("id")
 
@@ -449,7 +465,7 @@ def append_baseline(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME
 def append_anomalies(spark: SparkSession, root: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
     """Newly detected anomalies not yet flagged, appended to a new anomaly store."""
     t = Tables(spark, root)
-    found = anomalies.price_anomalies(_summary(t))
+    found = anomalies.price_anomalies(_latest_summary(t))
     return store.append_anomalies(spark, found, new_work_dir(spark, "anomalies"), t.anomaly_flags,
                                   now)
 

@@ -7,13 +7,16 @@ Layout under a store root::
     page_ledger/load_id=L/                   pages stored per (run, request, page)
     quarantine/load_id=L/                    pages that could not be loaded, with reason
     run_events/load_id=L/                    run start and finish events
+    loads/load_id=L/                         one mark per complete load
     mart/summary/price_month=YYYYMM/         daily summary mart
     mart/cpi/year_month=P/                   monthly index mart
     check_log/, baselines/, anomalies/       append-only logs
 
 Every append writes its own ``load_id`` partition with dynamic partition overwrite, so
 re-running a load (after a lost executor or a restarted stream batch) replaces exactly
-what that load wrote and nothing else: appends are idempotent per load.
+what that load wrote and nothing else: appends are idempotent per load.  A load's listings
+and ledger rows count from the moment its mark in ``loads`` is there, which is written last.
+What an interrupted load left behind is never read, so its pages are simply loaded again.
 """
 
 from __future__ import annotations
@@ -63,13 +66,18 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: list[str],
+                     sort_by: list[str] | None = None) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
 
     ``rebalance`` lets AQE split a hot partition value over several tasks instead of
-    sending one month's rows to a single writer.
+    sending one month's rows to a single writer.  ``sort_by`` orders the rows inside each
+    file, so that filters on those columns skip row groups.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+    df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
+    (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -93,12 +101,29 @@ def listing_rows(clean: DataFrame, now: dt.datetime) -> DataFrame:
         F.date_format("price_date", "yyyyMM").alias("price_month"))
 
 
-def append_listings(spark: SparkSession, rows: DataFrame, store: str, load_id: str) -> DataFrame:
+LOAD_SCHEMA = schema_of("load_id string, completed_at timestamp_ntz")
+
+
+def complete_load(spark: SparkSession, store: str, load_id: str) -> None:
+    """Mark a load as complete: from now on its rows are read."""
+    mark = spark.range(1).select(F.current_timestamp().cast("timestamp_ntz").alias("completed_at"))
+    mark.coalesce(1).write.mode("overwrite").parquet(path_join(store, "loads", f"load_id={load_id}"))
+
+
+def of_complete_loads(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
+    """Only the rows whose load was completed."""
+    loads = read_store(spark, path_join(store, "loads"), LOAD_SCHEMA).select("load_id")
+    return rows.join(loads, "load_id", "left_semi").select(*rows.columns)
+
+
+def append_listings(spark: SparkSession, rows: DataFrame, store: str, load_id: str,
+                    complete: bool = True) -> DataFrame:
     """Append listing rows to ``<store>/listings`` partitioned by price_month.
 
     Rows breaking a NOT NULL rule are not written; they go to ``listing_rejects`` with
     the broken rule.  No deduplication: appending the same input under two loads doubles
-    the rows.  Returns the rows this load stored, read back.
+    the rows.  ``complete=False`` leaves it to the caller to complete the load after
+    further writes.  Returns the rows this load stored, read back.
     """
     bad = None
     for c in LISTING_NOT_NULL:
@@ -108,20 +133,23 @@ def append_listings(spark: SparkSession, rows: DataFrame, store: str, load_id: s
                                 for c in LISTING_NOT_NULL])
     shaped = rows.select(*LISTING_OUTPUT).withColumn("load_id", F.lit(load_id))
     rejects = shaped.where(bad).withColumn("reason", reason)
-    good = shaped.where(~bad).sortWithinPartitions("price_date", "item_code")
+    good = shaped.where(~bad)
     with ThreadPoolExecutor(max_workers=2) as pool:
         done = [pool.submit(lambda: rejects.write.mode("overwrite").parquet(
                     path_join(store, "listing_rejects", f"load_id={load_id}"))),
                 pool.submit(write_partitions, good, path_join(store, "listings"),
-                            ["price_month", "load_id"])]
+                            ["price_month", "load_id"], ["price_date", "item_code"])]
         for f in done:
             f.result()
+    if complete:
+        complete_load(spark, store, load_id)
     return read_listings(spark, store).where(F.col("load_id") == load_id).select(*LISTING_OUTPUT)
 
 
 def read_listings(spark: SparkSession, store: str) -> DataFrame:
     """The raw listing store under ``store`` (empty if nothing was written yet)."""
-    return read_store(spark, path_join(store, "listings"), LISTING_STORE_SCHEMA)
+    return of_complete_loads(spark, store, read_store(spark, path_join(store, "listings"),
+                                                      LISTING_STORE_SCHEMA))
 
 
 # ---- raw index rows ------------------------------------------------------------------
@@ -338,6 +366,19 @@ def append_baseline(spark: SparkSession, snapshot: DataFrame, store: str, source
     return read_store(spark, path, BASELINE_SCHEMA).where(F.col("id") == first)
 
 
+def read_baselines(spark: SparkSession, store: str) -> DataFrame:
+    """All baselines under ``store`` (empty if none was written yet)."""
+    return read_store(spark, path_join(store, "baselines"), BASELINE_SCHEMA)
+
+
+def append_field_baselines(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
+    """Append field-set baselines with new ids; the rows this call stored, read back."""
+    first = _next_id(read_baselines(spark, store))
+    rows = rows.withColumn("id", F.lit(first) + F.monotonically_increasing_id())
+    rows.select(*BASELINE_SCHEMA.fieldNames()).write.mode("append").parquet(path_join(store, "baselines"))
+    return read_baselines(spark, store).where(F.col("id") >= first)
+
+
 def append_anomalies(spark: SparkSession, anomalies: DataFrame, store: str, existing: DataFrame,
                      now: dt.datetime) -> DataFrame:
     """Store anomalies whose (item_code, price_date) has no stored flag yet."""
@@ -358,18 +399,21 @@ RUN_EVENT_SCHEMA = schema_of(
     "id string, event string, source string, endpoint string, request_params string, "
     "at timestamp_ntz, status string, records_fetched int, error_message string, "
     "http_status int")
+STORED_EVENT_SCHEMA = T.StructType(RUN_EVENT_SCHEMA.fields + [
+    T.StructField("recorded_at", T.TimestampNTZType())])
 
 
 def append_run_events(spark: SparkSession, events: DataFrame, store: str, load_id: str,
                       event: str) -> None:
     """Append run start or finish events (one folder per load and event kind)."""
     path = path_join(store, "run_events", f"load_id={load_id}", f"event={event}")
-    events.select(*[f.name for f in RUN_EVENT_SCHEMA.fields]).write.mode("overwrite").parquet(path)
+    events = events.withColumn("recorded_at", F.lit(dt.datetime.now(dt.UTC).replace(tzinfo=None)))
+    events.select(*STORED_EVENT_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
 
 
 def read_run_events(spark: SparkSession, store: str) -> DataFrame:
     """All run start and finish events under ``store``."""
-    return read_store(spark, path_join(store, "run_events"), RUN_EVENT_SCHEMA)
+    return read_store(spark, path_join(store, "run_events"), STORED_EVENT_SCHEMA)
 
 
 def run_log_state(events: DataFrame) -> DataFrame:
@@ -377,12 +421,16 @@ def run_log_state(events: DataFrame) -> DataFrame:
 
     No finish: RUNNING with 0 records.  With one (the latest wins): its status, time,
     counts and error; a FAILED run keeps 0 records.  A finish without a start is ignored.
+    Of events with the same time, the one recorded last wins.
     """
+    if "recorded_at" not in events.columns:
+        events = events.withColumn("recorded_at", F.col("at"))
     starts = events.where(F.col("event") == "start")
     starts = starts.groupBy("id").agg(F.min_by(
         F.struct("source", "endpoint", "request_params", "at"), "at").alias("s"))
     finishes = events.where(F.col("event") == "finish").groupBy("id").agg(F.max_by(
-        F.struct("at", "status", "records_fetched", "error_message", "http_status"), "at")
+        F.struct("at", "status", "records_fetched", "error_message", "http_status"),
+        F.struct("at", "recorded_at"))
         .alias("f"))
     j = starts.join(finishes, "id", "left")
     done = F.col("f").isNotNull()

@@ -13,6 +13,13 @@ from pricelens.sources.xml_pages import envelope_columns, parse_envelope
 CATALOG_FIELDS = ["rn", "ic", "in", "ed"]
 
 
+def catalog_page_view(catalog_pages: DataFrame) -> DataFrame:
+    """Catalog pages with their envelope parsed once."""
+    parsed = catalog_pages.select("fetch_id", "fetched_at", "page_no",
+                                  parse_envelope(F.col("body"), CATALOG_FIELDS).alias("_x"))
+    return parsed.select("fetch_id", "fetched_at", "page_no", *envelope_columns(F.col("_x")))
+
+
 def parse_catalog(catalog_pages: DataFrame) -> DataFrame:
     """One row per (fetch_id, item_code) of every well-formed catalog page.
 
@@ -20,9 +27,7 @@ def parse_catalog(catalog_pages: DataFrame) -> DataFrame:
     keeps its later occurrence in document order (page, then position).  Name and
     validity are the texts as written, ``''`` when empty or missing.
     """
-    x = parse_envelope(F.col("body"), CATALOG_FIELDS)
-    view = catalog_pages.select("fetch_id", "fetched_at", "page_no",
-                                *envelope_columns(x)).where(F.col("parsed"))
+    view = catalog_page_view(catalog_pages).where(F.col("parsed"))
     items = view.select("fetch_id", "fetched_at", "page_no",
                         F.posexplode("items").alias("pos", "it"))
     rows = items.select(
@@ -47,11 +52,13 @@ def newest_fetch(catalog: DataFrame) -> DataFrame:
 
 def current_catalog(catalog_pages: DataFrame) -> DataFrame:
     """Parsed rows of the newest fetch that yields at least one item."""
-    catalog = parse_catalog(catalog_pages)
-    newest = newest_fetch(catalog)
-    # ``newest`` has at most one row, so broadcasting it is bounded.
-    return (catalog.join(F.broadcast(newest), F.col("fetch_id") == F.col("newest_fetch_id"))
-            .select("fetch_id", "item_code", "item_name", "validity", "fetched_at"))
+    # A snapshot lists a few hundred items, so one fetch is one bounded row; that way the
+    # pages are parsed once for both finding the newest fetch and reading it.
+    item = F.struct("item_code", "item_name", "validity", "fetched_at")
+    fetches = parse_catalog(catalog_pages).groupBy("fetch_id").agg(
+        F.max("fetched_at").alias("fetch_time"), F.collect_list(item).alias("items"))
+    newest = fetches.orderBy(F.col("fetch_time").desc(), F.col("fetch_id").desc()).limit(1)
+    return newest.select("fetch_id", F.inline("items"))
 
 
 def active_items(catalog: DataFrame, item_codes: Sequence[str] | None = None) -> DataFrame:

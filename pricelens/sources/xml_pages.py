@@ -37,8 +37,13 @@ def envelope_schema(item_fields: Sequence[str]) -> T.StructType:
 
 
 def parse_envelope(body: Column, item_fields: Sequence[str]) -> Column:
-    """The parsed envelope struct of one XML body."""
-    return F.from_xml(body, envelope_schema(item_fields), XML_OPTIONS)
+    """The parsed envelope struct of one XML body.
+
+    The struct comes out of a one-element ``explode``.  Spark moves no filter and copies no
+    expression through a generator, so a body is parsed once however many columns and
+    filters use the result.
+    """
+    return F.explode(F.array(F.from_xml(body, envelope_schema(item_fields), XML_OPTIONS)))
 
 
 def envelope_columns(x: Column, http_status: Column | None = None) -> list[Column]:
