@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.sending import received, send
 from pricelens.llm.words import Words, mix, shingle_sets, word_blocks
 
 VALUES = 64
@@ -126,7 +127,7 @@ class TestItems:
 def _finder(sent):
     def find(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64())]))
-        ids, items = sent.value
+        ids, items = received(sent)
         for texts in arrays:
             out: list = [[] for _ in range(len(texts))]
             for words in word_blocks(texts, lower=True):
@@ -145,8 +146,7 @@ def contained_items(text: Column, items: DataFrame, id_col: str = "item_id",
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        sent = spark.sparkContext.broadcast(
-            ([r["id"] for r in rows], TestItems([r["text"] for r in rows], size, percent)))
+        sent = send(spark, ([r["id"] for r in rows], TestItems([r["text"] for r in rows], size, percent)))
         found.append(F.arrow_udf(_finder(sent), "array<struct<item_id:long,share:double>>")(text))
     return found[0] if blocks == 1 else F.concat(*found)
 

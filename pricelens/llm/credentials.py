@@ -59,7 +59,8 @@ def _find_all(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def _find(text: Column) -> Column:
     kind = "array<struct<kind:int,start:int,end:int,digest:binary>>"
-    return F.arrow_udf(_find_all, kind)(text)
+    # Marked so that a filter on the result doesn't make Spark search twice.
+    return F.arrow_udf(_find_all, kind).asNondeterministic()(text)
 
 
 def _judged(found: DataFrame, repository: Column, max_owners: int) -> DataFrame:

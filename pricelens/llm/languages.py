@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.sending import received, send
 from pricelens.llm.words import buffers, row_blocks
 
 BUCKET_BITS = 12
@@ -143,10 +144,10 @@ def predict_language(text: Column, model: LanguageModel, spark: SparkSession) ->
     A null text, one without letters, or a model without languages gives ``und`` with score
     0, not accepted.  Equal cosines go to the language first by name.
     """
-    sent = spark.sparkContext.broadcast(model)
+    sent = send(spark, model)
 
     def predict(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = sent.value
+        known = received(sent)
         for texts in arrays:
             lang = np.zeros(len(texts), int)
             score, accepted = np.zeros(len(texts)), np.zeros(len(texts), bool)
@@ -158,7 +159,9 @@ def predict_language(text: Column, model: LanguageModel, spark: SparkSession) ->
             yield pa.StructArray.from_arrays([names.take(pa.array(lang)), pa.array(score), pa.array(accepted)],
                                              names=["lang", "score", "accepted"])
 
-    found = F.arrow_udf(predict, "struct<lang:string,score:double,accepted:boolean>")(F.lower(text))
+    # Marked so that a filter on the result doesn't make Spark predict twice.
+    once = F.arrow_udf(predict, "struct<lang:string,score:double,accepted:boolean>").asNondeterministic()
+    found = once(F.lower(text))
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), found).otherwise(nothing)
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.sending import received, send
 from pricelens.llm.words import Words, word_blocks
 
 # The opening statements of common licences, as their publishers word them.
@@ -138,14 +139,14 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, id_
     Case and punctuation don't matter.  Where statements overlap, the one with more matched
     words is reported.  Null and empty texts hold none; repeated rows and null ids are kept.
     """
-    index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates))
+    sent = send(docs.sparkSession, TemplateIndex(templates))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def find(batches):
         for batch in batches:
             rows, found = [], []
             for words in word_blocks(batch.column(1), lower=True, separators=_BETWEEN):
-                for row, name, matched, share, a, b in index.value.find(words, percent):
+                for row, name, matched, share, a, b in received(sent).find(words, percent):
                     first = words.start[words.first[row]]
                     text = batch.column(1)[words.row + row].as_py().encode()
                     # Bytes before the first word belong to the text too.

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import staged
+from pricelens.llm.sending import received, send
 
 TABLES, CUTS, WIDTH = 20, 8, 1.5
 PROBES = (1, 5, 20, 60, 150, 400, 1000)
@@ -110,7 +111,7 @@ def _first_copies(vectors: np.ndarray, ids: np.ndarray, keep: int) -> np.ndarray
 
 def _search(sent, keep: int):
     def search(batches):
-        keys, queries, probes, tables = sent.value
+        keys, queries, probes, tables = received(sent)
         step = max(1, CELLS_AT_ONCE // max(1, len(keys)))
         for batch in batches:
             ids, flat = batch.column(0).to_numpy(), np.asarray(batch.column(1).flatten(), np.float64)
@@ -191,7 +192,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str, vector_
             rows = wanted.where(F.pmod("key", F.lit(blocks)) == block).collect()
             points = np.array([r["vector"] for r in rows]).reshape(-1, dimension)
             visits = None if probes is None else tables.probes(_units(points), probes)
-            sent = spark.sparkContext.broadcast((np.array([r["key"] for r in rows], np.int64), points, visits, tables))
+            sent = send(spark, (np.array([r["key"] for r in rows], np.int64), points, visits, tables))
             out = out.union(all_vectors.mapInArrow(_search(sent, k + 1), "key long, id long, score double"))
         return staged(out.withColumn("n", F.row_number().over(ranked)).where(F.col("n") <= k + 1).drop("n"), "found")
 

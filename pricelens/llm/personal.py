@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.credentials import span_text
+from pricelens.llm.sending import received, send
 from pricelens.llm.tagger import Tagger, character_classes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -184,11 +185,12 @@ def personal_spans(text: Column, tagger: Tagger | None, spark: SparkSession) ->
     Positions count code points and exclude the end; ``kind`` indexes ``KINDS``; ``added``
     tells the tagger's spans from the patterns'.  Null and empty texts have none.
     """
-    sent = spark.sparkContext.broadcast(tagger)
+    sent = send(spark, tagger)
 
     def find(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()),
                                    ("added", pa.bool_())]))
+        tagger = received(sent)
         for column in arrays:
             out: list = [[] for _ in range(len(column))]
             rows, texts = [], []
@@ -199,7 +201,7 @@ def personal_spans(text: Column, tagger: Tagger | None, spark: SparkSession) ->
                     texts.append(value)
             for lo in range(0, len(rows), 256):
                 part = texts[lo:lo + 256]
-                seen = _tagged_spans(part, sent.value) if sent.value else [[]] * len(part)
+                seen = _tagged_spans(part, tagger) if tagger else [[]] * len(part)
                 for i, value, more in zip(rows[lo:lo + 256], part, seen, strict=True):
                     known = pattern_spans(value)
                     spans = [(*s, False) for s in known]
@@ -208,7 +210,8 @@ def personal_spans(text: Column, tagger: Tagger | None, spark: SparkSession) ->
                     out[i] = sorted(spans)
             yield pa.array(out, kind)
 
-    return F.arrow_udf(find, "array<struct<start:int,kind:int,end:int,added:boolean>>")(text)
+    return F.arrow_udf(
+        find, "array<struct<start:int,kind:int,end:int,added:boolean>>").asNondeterministic()(text)
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -20,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.sending import received, send
+
 BYTE_BPE = "byte_bpe_50k.json"
 
 # How byte-level vocabularies of this kind cut text into words.
 WORD = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-REMEMBERED_WORDS = 300_000
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_WORDS = 200_000
+REMEMBERED_PAIRS = 200_000
 
 
 def _byte_characters() -> list[str]:
@@ -46,6 +48,7 @@ class Vocabulary:
         import ahocorasick
         import regex
 
+        self.source = content
         model = json.loads(content)
         ids, merges = model["model"]["vocab"], model["model"]["merges"]
         added = {x["content"]: x["id"] for x in model.get("added_tokens") or []}
@@ -82,6 +85,9 @@ class Vocabulary:
         self.words = _Memory(self._encode_word, REMEMBERED_WORDS)
         self.pairs = _Memory(self._compatible, REMEMBERED_PAIRS)
 
+    def __reduce__(self):
+        return type(self), (self.source,)
+
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens that were at one end of a token while it was built, outermost first,
         each with the rank of the merge that took it up."""
@@ -92,10 +98,10 @@ class Vocabulary:
             edge.append((token, until))
         return edge
 
-    def _compatible(self, pair: tuple[int, int]) -> bool:
+    def _compatible(self, pair: int) -> bool:
         rank = self.rank.get
-        right = self._edge(pair[1], 0)
-        for a, a_until in self._edge(pair[0], 1):
+        right = self._edge(pair & 0xFFFFFFFF, 0)
+        for a, a_until in self._edge(pair >> 32, 1):
             for b, b_until in right:
                 merged = rank((a, b))
                 # Equal merges are applied from the left.
@@ -113,7 +119,7 @@ class Vocabulary:
         while at < len(text):
             while options[at]:
                 token, length = options[at].pop()
-                if at + length not in dead and (not chosen or pairs[chosen[-1][0], token]):
+                if at + length not in dead and (not chosen or pairs[chosen[-1][0] << 32 | token]):
                     chosen.append((token, length))
                     at += length
                     break
@@ -159,10 +165,10 @@ class BytePairCodec:
 
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as file:
-            content = spark.sparkContext.broadcast(file.read())
+            sent = send(spark, Vocabulary(file.read()))
 
         def encode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = Vocabulary(content.value)
+            vocabulary = received(sent)
             for texts in arrays:
                 ids = [vocabulary.encode(t.as_py() or "") for t in texts]
                 offsets = np.r_[0, np.cumsum([len(x) for x in ids])].astype(np.int32)
@@ -170,7 +176,7 @@ class BytePairCodec:
                 yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
         def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = Vocabulary(content.value)
+            vocabulary = received(sent)
             for lists in arrays:
                 lists = lists.fill_null([])
                 bounds, flat = np.asarray(lists.offsets), np.asarray(lists.values)
