@@ -147,7 +147,8 @@ def contained_items(text: Column, items: DataFrame, id_col: str = "item_id",
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         sent = send(spark, ([r["id"] for r in rows], TestItems([r["text"] for r in rows], size, percent)))
-        found.append(F.arrow_udf(_finder(sent), "array<struct<item_id:long,share:double>>")(text))
+        find = F.arrow_udf(_finder(sent), "array<struct<item_id:long,share:double>>")
+        found.append(find.asNondeterministic()(text))  # so that Spark searches once
     return found[0] if blocks == 1 else F.concat(*found)
 
 

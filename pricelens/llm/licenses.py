@@ -59,21 +59,21 @@ def _winnowed(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return at[keep], h[keep]
 
 
-def align(text: np.ndarray, template: np.ndarray, band: int = BAND) -> tuple[int, int, int]:
+def align(text: np.ndarray, template: np.ndarray, band: int) -> tuple[int, int, int]:
     """Most template words that occur in order in the text, and their span in the text.
 
     Word j of the template may stand at text positions j to j + 2 * band.  Of equally good
     alignments the one with the shortest span is taken.
     """
     best = (0, 0, 0)
-    # row[d]: (matches, negative start, last match) of alignments that end at offset d.
+    # row[d]: (matches, start, negative last match) of the best alignment that ends at offset d.
     row = [(0, 0, 0)] * (2 * band + 1)
     for j, word in enumerate(template):
         new = []
         for d in range(2 * band + 1):
             here = row[d]
             if j + d < len(text) and text[j + d] == word:
-                here = (here[0] + 1, here[1] if here[0] else -(j + d), -(j + d))
+                here = (here[0] + 1, here[1] if here[0] else j + d, -(j + d))
             if d + 1 <= 2 * band:
                 here = max(here, row[d + 1])  # the template word is missing
             if d:
@@ -82,7 +82,7 @@ def align(text: np.ndarray, template: np.ndarray, band: int = BAND) -> tuple[int
         row = new
         best = max(best, *row)
     matched, start, end = best
-    return matched, -start, -end
+    return matched, start, -end
 
 
 class TemplateIndex:
@@ -109,19 +109,21 @@ class TemplateIndex:
         hit = np.repeat(a - (np.cumsum(n) - n), n) + np.arange(n.sum())
         at = np.repeat(at, n)
         row = np.searchsorted(words.first, at, "right") - 1
-        # Hits whose offsets share a band belong to one alignment.
+        # Hits with nearly the same offset belong to one alignment.
         begin = at - self.place[hit]
         tried = np.unique(np.stack([row, self.template[hit], begin]), axis=1).T if len(at) else []
         found, last = [], (-1, -1, -1)
         for r, t, s in tried:
-            if (r, t) == last[:2] and s - last[2] <= BAND:
+            template = self.words[t]
+            band = min(BAND, len(template) // 2)
+            if (r, t) == last[:2] and s - last[2] <= band:
                 continue
             last = (r, t, s)
-            template, lo = self.words[t], max(words.first[r], s - BAND)
-            hi = min(words.first[r + 1], s + len(template) + BAND)
-            matched, a, b = align(words.hashes[lo:hi], template)
+            lo, hi = max(words.first[r], s - band), min(words.first[r + 1], s + len(template) + band)
+            before = lo - (s - band)  # words that the text would need before its first one
+            matched, a, b = align(np.r_[np.zeros(before, np.uint64), words.hashes[lo:hi]], template, band)
             if 100 * matched >= percent * len(template):
-                found.append((matched, matched / len(template), r, t, lo + a, lo + b))
+                found.append((matched, matched / len(template), r, t, s - band + a, s - band + b))
         out, taken = [], {}
         for matched, share, r, t, a, b in sorted(found, key=lambda x: (-x[0], -x[1], *x[2:])):
             if all(b < c or d < a for c, d in taken.get(r, [])):
