@@ -27,7 +27,7 @@ TABLES, CUTS, WIDTH = 20, 8, 1.5
 PROBES = (1, 5, 20, 60, 150, 400, 1000)
 SAMPLE, SAMPLE_QUERIES = 2000, 100
 QUERIES_AT_ONCE = 20_000
-CELLS_AT_ONCE = 10_000_000
+CELLS_AT_ONCE = 2_000_000
 PAIRS_AT_ONCE = 50_000
 
 
@@ -172,7 +172,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str, vector_
                 .where(F.col("id").isNotNull() & fine & F.exists("vector", lambda x: x != 0)))
 
     all_vectors, asked = usable(vectors), usable(queries)
-    drawn = (all_vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").collect())
+    drawn = staged(all_vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE), "sample").collect()
     lengths = [len(r["vector"]) for r in drawn]
     dimension = max(set(lengths), key=lambda n: (lengths.count(n), n)) if lengths else 1
     all_vectors, asked = (x.where(F.size("vector") == dimension) for x in (all_vectors, asked))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.components import staged
 from pricelens.llm.credentials import span_text
 from pricelens.llm.sending import received, send
 from pricelens.llm.tagger import Tagger, character_classes
@@ -129,7 +130,8 @@ def fit_tagger(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) ->
                                               pa.array([y for _, y in rows], pa.binary())], names=["x", "y"])
 
     texts = docs.select(text_col).where(F.col(text_col).rlike("[0-9@]"))
-    rows = (texts.mapInArrow(cut, "x binary, y binary").orderBy(F.xxhash64("x"), "x", "y").limit(sample).collect())
+    drawn = texts.mapInArrow(cut, "x binary, y binary").orderBy(F.xxhash64("x"), "x", "y").limit(sample)
+    rows = staged(drawn, "labelled").collect()  # collected at once, every task would send its own sample
     if not rows:
         return None
     x, y = (np.stack([np.frombuffer(r[k], np.uint8) for r in rows]).astype(np.int64) for k in ("x", "y"))
