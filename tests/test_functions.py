@@ -31,27 +31,29 @@ def test_fifteen_digit_rounding(spark):
 
 
 def test_pct_change_half_even(spark):
-    df = spark.createDataFrame([(121, 100), (79, 100), (1001, 800), (1, 3)], "c int, p int")
+    # 63.165001... must not become a tie on the way; 25.125 and 25.135 are ties.
+    cases = [(169207, 103703, "63.17"), (10010, 8000, "25.12"), (100108, 80000, "25.14"), (1, 3, "-66.67"),
+             (5, 5, "0.00")]
+    df = spark.createDataFrame([c[:2] for c in cases], "c int, p int")
     got = [r[0] for r in df.select(pct_change(F.col("c"), F.col("p"))).collect()]
-    assert got == [Decimal("21.00"), Decimal("-21.00"), Decimal("25.12"), Decimal("-66.67")]
+    assert got == [Decimal(c[2]) for c in cases]
 
 
 def test_lenient_int(spark):
-    vals = [("15000",), ("1,500,000",), ("",), (None,), ("N/A",), ("12.5",)]
-    df = spark.createDataFrame(vals, "s string")
-    assert [r[0] for r in df.select(lenient_int(F.col("s"))).collect()] == \
-        [15000, 1500000, None, None, None, None]
-
-
-def test_lenient_decimal_weight_and_value(spark):
-    w = spark.createDataFrame([("1000",), ("142",), ("0.5",), ("null",), (None,), ("",),
-                               ("1,000",), ("1.005",)], "s string")
-    got = [r[0] for r in w.select(lenient_decimal(F.col("s"), ("null", ""))).collect()]
-    assert got == [Decimal("1000.00"), Decimal("142.00"), Decimal("0.50"), None, None, None,
-                   None, Decimal("1.01")]
-    v = spark.createDataFrame([("115.71",), ("100",), ("-",), ("",), (None,)], "s string")
-    got = [r[0] for r in v.select(lenient_decimal(F.col("s"), ("-", ""))).collect()]
-    assert got == [Decimal("115.71"), Decimal("100.00"), None, None, None]
+    cases = {"7": 7, "31,900": 31900, "2,147,483,647": 2147483647, "2147483648": None, "-4": -4,
+             "sold out": None, "8.0": None, "   ": None}
+    df = spark.createDataFrame([(c,) for c in cases] + [(None,)], "s string")
+    got = {r.s: r.x for r in df.select("s", lenient_int(F.col("s")).alias("x")).collect()}
+    assert got == {**cases, None: None}
+
+
+def test_lenient_decimal(spark):
+    # Each source marks a missing number in its own way.
+    weights = {"63.2": Decimal("63.20"), "7": Decimal("7.00"), "0.015": Decimal("0.02"), "null": None,
+               "": None, "6,3": None, "-": None}
+    df = spark.createDataFrame([(c,) for c in weights] + [(None,)], "s string")
+    got = {r.s: r.x for r in df.select("s", lenient_decimal(F.col("s"), ("null", "")).alias("x")).collect()}
+    assert got == {**weights, None: None}
 
 
 def test_strict_date(spark):

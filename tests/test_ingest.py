@@ -1,7 +1,9 @@
 """Price ingest: failing requests, run records, quarantine and reruns (pages made up)."""
 
 import datetime as dt
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricelens.plans import jobs
@@ -63,10 +65,62 @@ def test_failed_request_fails_its_run_and_keeps_good_rows(spark):
     assert {r.id: r.status for r in again.runs.collect()} == {"runA": "FAILED", "runB": "SUCCESS"}
 
 
-def test_index_ingest_logs_then_raises_failed_runs(spark):
-    import json
+@pytest.mark.parametrize("broken", ["append_listings", "write_partitions"])
+def test_interrupted_ingest_ends_with_the_same_rows(spark, monkeypatch, broken):
+    # Either the listings or the page ledger can't be written at first.
+    root = new_work_dir(spark, "interrupted")
+    real = getattr(store, broken)
+
+    def fail(*args, **kwargs):
+        if broken == "append_listings" or args[1].endswith("page_ledger"):
+            raise OSError("made up: no space left")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(store, broken, fail)
+    with pytest.raises(OSError, match="made up"):
+        jobs.ingest_prices(spark, _pages(spark), _catalog(spark), root, NOW)
+    monkeypatch.undo()
+    assert store.read_listings(spark, root).count() == 0
+    result = jobs.ingest_prices(spark, _pages(spark), _catalog(spark), root, NOW)
+    assert result.listings.count() == store.read_listings(spark, root).count() == 5
+    assert {r.id: (r.status, r.records_fetched) for r in result.runs.collect()} == {
+        "runA": ("FAILED", 0), "runB": ("SUCCESS", 2)}
+
+
+def test_collection_from_dates_to_listings(spark):
+    from functools import partial
+
+    from pricelens.plans.collect import archived_pages, collect_prices
+    from pricelens.sources.fetch import fetch_price_pages
+    root = new_work_dir(spark, "collect-test")
+    asked = spark.sparkContext.accumulator(0)
 
-    import pytest
+    def fetch(request, page_no):  # a made-up source that fails for item Y at first
+        asked.add(1)
+        if request["item_code"] == "Y" and request["start_date"].day == 1:
+            return 503, None
+        return 200, _body(2).replace("2025-1-", f"{request['start_date']:%Y-%m-}")
+
+    source = partial(fetch_price_pages, fetch=fetch, fetched_at=NOW, per_second=1000, readers=2)
+    days = dt.date(2025, 1, 1), dt.date(2025, 2, 20)
+    result = collect_prices(spark, _catalog(spark), source, root, NOW, *days, run_id="run")
+    assert sorted((r.item_code, r.price_date.month) for r in result.listings.collect()) == [
+        ("X", 1), ("X", 1), ("X", 1), ("X", 1), ("Y", 1), ("Y", 1)]
+    assert [(r.id, r.status) for r in result.runs.collect()] == [("run", "FAILED")]
+    pages = archived_pages(spark, root, "price_pages").count()
+    again = collect_prices(spark, _catalog(spark), source, root, NOW, *days, run_id="run")
+    assert again.listings.count() == 0 and store.read_listings(spark, root).count() == 6
+    assert archived_pages(spark, root, "price_pages").count() == pages == asked.value == 4
+
+
+def test_pages_are_parsed_once(spark, small):
+    from pricelens.plans import reports
+    for report, parses in (("clean_listings", 2), ("parse_price_pages", 1), ("parse_catalog", 1)):
+        plan = getattr(reports, report)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_xml") == parses, report  # clean_listings reads the catalog too
+
+
+def test_index_ingest_logs_then_raises_failed_runs(spark):
     fields = ["STAT_CODE", "STAT_NAME", "ITEM_CODE1", "ITEM_NAME1", "ITEM_CODE2", "ITEM_NAME2",
               "ITEM_CODE3", "ITEM_NAME3", "ITEM_CODE4", "ITEM_NAME4", "UNIT_NAME", "WGT", "TIME",
               "DATA_VALUE"]
