@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -82,8 +83,8 @@ class Vocabulary:
         self.split_added = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")").split \
             if added else None
-        self.words = _Memory(self._encode_word, REMEMBERED_WORDS)
-        self.pairs = _Memory(self._compatible, REMEMBERED_PAIRS)
+        self.words = _Memory(WeakMethod(self._encode_word), REMEMBERED_WORDS)
+        self.pairs = _Memory(WeakMethod(self._compatible), REMEMBERED_PAIRS)
 
     def __reduce__(self):
         return type(self), (self.source,)
@@ -147,16 +148,19 @@ class Vocabulary:
 
 
 class _Memory(dict):
-    """Remembers results of a function; starts anew when it holds ``limit`` of them."""
+    """Remembers results of a method; starts anew when it holds ``limit`` of them.
 
-    def __init__(self, compute: Callable, limit: int):
+    The method is held weakly, so a vocabulary is freed as soon as nobody uses it.
+    """
+
+    def __init__(self, compute: WeakMethod, limit: int):
         super().__init__()
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
         if len(self) >= self.limit:
             self.clear()
-        value = self[key] = self.compute(key)
+        value = self[key] = self.compute()(key)
         return value
 
 
@@ -167,13 +171,22 @@ class BytePairCodec:
         with open(path, encoding="utf-8") as file:
             sent = send(spark, Vocabulary(file.read()))
 
+        def as_lists(ids: list[np.ndarray]) -> pa.Array:
+            offsets = np.r_[0, np.cumsum([len(x) for x in ids])].astype(np.int32)
+            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(
+                np.concatenate(ids) if ids else np.zeros(0, np.int32)))
+
         def encode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = received(sent)
+            for texts in arrays:
+                yield as_lists([vocabulary.encode(t.as_py() or "") for t in texts])
+
+        def both(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary = received(sent)
             for texts in arrays:
                 ids = [vocabulary.encode(t.as_py() or "") for t in texts]
-                offsets = np.r_[0, np.cumsum([len(x) for x in ids])].astype(np.int32)
-                flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+                yield pa.StructArray.from_arrays(
+                    [as_lists(ids), pa.array(map(vocabulary.decode, ids), pa.string())], names=["tokens", "decoded"])
 
         def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary = received(sent)
@@ -185,11 +198,16 @@ class BytePairCodec:
 
         self._encode = F.arrow_udf(encode, "array<int>")
         self._decode = F.arrow_udf(decode, "string")
+        self._both = F.arrow_udf(both, "struct<tokens:array<int>,decoded:string>").asNondeterministic()
 
     def encode(self, text: str | Column) -> Column:
         """Token ids of a text; null and empty texts have none."""
         return self._encode(text)
 
+    def round_trip(self, text: str | Column) -> Column:
+        """A struct of a text's ``tokens`` and the text ``decoded`` from them, in one pass."""
+        return self._both(text)
+
     def decode(self, ids: str | Column) -> Column:
         """The text of token ids; bytes that are no valid UTF-8 become U+FFFD."""
         return self._decode(ids)
@@ -209,9 +227,8 @@ def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id",
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded and decoded again, as counts and digests."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_BPE)
-    encoded = encode_documents(spark.read.parquet(f"{root}/documents.parquet"), path)
-    decoded = BytePairCodec(spark, path).decode("tokens")
-    return encoded.withColumn("decoded", decoded).select(
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return docs.select("doc_id", BytePairCodec(spark, path).round_trip("text").alias("x")).select("doc_id", "x.*").select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
