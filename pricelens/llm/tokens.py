@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from weakref import WeakMethod
 
@@ -28,6 +30,12 @@ BYTE_BPE = "byte_bpe_50k.json"
 # How byte-level vocabularies of this kind cut text into words.
 WORD = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+# The same for texts of Latin characters only, with the letters, numbers and white space up to
+# U+017F spelt out; the standard library then cuts several times as fast.
+_LETTERS, _NUMBERS, _SPACES = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u017f", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
+LATIN_WORD = (f"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
+              f"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
+BEYOND_LATIN = "[^\0-\u017f]"
 REMEMBERED_WORDS = 200_000
 REMEMBERED_PAIRS = 200_000
 
@@ -70,6 +78,12 @@ class Vocabulary:
             if i in self.parts or len(token) == 1:
                 self.automaton.add_word(token, (i, len(token)))
         self.automaton.make_automaton()
+        # The next shorter token that a token begins with.
+        self.shorter = {}
+        for token, i in ids.items():
+            length = next((n for n in range(len(token) - 1, 0, -1) if token[:n] in self.automaton), 0)
+            if length:
+                self.shorter[i] = ids[token[:length]], length
 
         content_of = {i: bytes(byte_of[c] for c in t) for t, i in ids.items() if t not in added}
         content_of |= {i: t.encode() for t, i in added.items()}
@@ -78,7 +92,9 @@ class Vocabulary:
         np.cumsum([len(content_of.get(i, b"")) for i in range(size)], out=self.offsets[1:])
         self.content = np.frombuffer(b"".join(content_of.get(i, b"") for i in range(size)), np.uint8)
 
-        self.find_words = regex.compile(WORD).findall
+        self.find_any_words = regex.compile(WORD).findall
+        self.find_latin_words = re.compile(LATIN_WORD).findall
+        self.beyond_latin = re.compile(BEYOND_LATIN).search
         self.added = {t: np.int32(i).tobytes() for t, i in added.items()}
         self.split_added = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")").split \
@@ -112,22 +128,26 @@ class Vocabulary:
 
     def _encode_word(self, word: str) -> bytes:
         text = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters)
-        options: list[list[tuple[int, int]]] = [[] for _ in text]
-        for end, (token, length) in self.automaton.iter(text):  # by end, so the longest is last
-            options[end + 1 - length].append((token, length))
+        longest = {}
+        for end, found in self.automaton.iter(text):  # by end, so longer matches replace shorter
+            longest[end + 1 - found[1]] = found
         chosen: list[tuple[int, int]] = []
-        at, dead, pairs = 0, set(), self.pairs
+        at, dead, pairs, shorter, match = 0, set(), self.pairs, self.shorter, longest.get(0)
         while at < len(text):
-            while options[at]:
-                token, length = options[at].pop()
+            while match:
+                token, length = match
                 if at + length not in dead and (not chosen or pairs[chosen[-1][0] << 32 | token]):
-                    chosen.append((token, length))
+                    chosen.append(match)
                     at += length
+                    match = longest.get(at)
                     break
+                match = shorter.get(token)
             else:
                 dead.add(at)
-                at -= chosen.pop()[1]
-        return np.array([t for t, _ in chosen], np.int32).tobytes()
+                token, length = chosen.pop()
+                at -= length
+                match = shorter.get(token)
+        return array("i", [t for t, _ in chosen]).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         parts = self.split_added(text) if self.split_added else [text]
@@ -136,7 +156,8 @@ class Vocabulary:
             if part in self.added:
                 out.append(self.added[part])
             else:
-                out.extend(map(self.words.__getitem__, self.find_words(part)))
+                find = self.find_any_words if self.beyond_latin(part) else self.find_latin_words
+                out.extend(map(self.words.__getitem__, find(part)))
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -148,19 +169,24 @@ class Vocabulary:
 
 
 class _Memory(dict):
-    """Remembers results of a method; starts anew when it holds ``limit`` of them.
+    """Remembers results of a method: the last ``limit`` and, of the ``limit`` before them,
+    those that are used again.
 
     The method is held weakly, so a vocabulary is freed as soon as nobody uses it.
     """
 
     def __init__(self, compute: WeakMethod, limit: int):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.before = compute, limit, {}
 
     def __missing__(self, key):
+        value = self.before.get(key)
+        if value is None:
+            value = self.compute()(key)
         if len(self) >= self.limit:
+            self.before = dict(self)
             self.clear()
-        value = self[key] = self.compute()(key)
+        self[key] = value
         return value
 
 
