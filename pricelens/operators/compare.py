@@ -210,8 +210,9 @@ FROM both_ b JOIN base USING (kostat_code, ecos_code)
 
 
 def month_number(year_month: str) -> Column:
-    """Months since year 0 of a ``yyyyMM`` text, so that consecutive months differ by one."""
-    return (F.substring(year_month, 1, 4).cast("int") * 12 + F.substring(year_month, 5, 2).cast("int"))
+    """Months since year 0 of a ``yyyyMM`` text, so that consecutive months differ by one;
+    NULL for years and quarters."""
+    return F.substring(year_month, 1, 4).try_cast("int") * 12 + F.substring(year_month, 5, 2).try_cast("int")
 
 
 def price_index_divergence(index_view: DataFrame, threshold_pts: float = 5.0) -> DataFrame:
@@ -296,3 +297,72 @@ SELECT kostat_code, ecos_code, min(year_month) AS first_month, max(year_month) A
        count(*) AS months, max(abs(gap_pts)) AS max_abs_gap_pts, avg(gap_pts) AS mean_gap_pts
 FROM f GROUP BY kostat_code, ecos_code, run HAVING count(*) >= {min_months}
 """
+
+
+def _since_last_month(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Adds ``change``: the value over that of the calendar month before; others are left out."""
+    w = Window.partitionBy(*keys).orderBy("year_month")
+    paired = df.where(month_number("year_month").isNotNull()).select("*", F.lag("year_month").over(w).alias("_month"), F.lag(value).over(w).alias("_value"))
+    return (paired.where((month_number("year_month") == month_number("_month") + 1)
+                         & (F.col(value) > 0) & (F.col("_value") > 0))
+            .withColumn("change", F.col(value).cast("double") / F.col("_value").cast("double"))
+            .drop("_month", "_value"))
+
+
+def online_inflation(listings: DataFrame, mapping: DataFrame, cpi: DataFrame) -> DataFrame:
+    """Monthly price change of identical online products next to the official index.
+
+    A product's monthly price is the mean over its listings.  An item's change is the
+    geometric mean over its products that have a price in both months.  Both sides are
+    weighted by the official weights and chained to an index that starts at 100.  Products
+    and items are reduced to one row per month before the chaining window, so that window
+    holds months only.
+    """
+    product = ["item_code", "product_id"]
+    prices = (listings.where((F.col("sale_price") > 0) & F.col("product_id").isNotNull())
+              .groupBy(*product, F.date_format("price_date", "yyyyMM").alias("year_month"))
+              .agg(F.avg("sale_price").alias("price")))
+    items = (_since_last_month(prices, product, "price").groupBy("item_code", "year_month")
+             .agg(F.exp(F.avg(F.log("change"))).alias("online")))
+    official = (_since_last_month(cpi, ["item_code"], "index_value").where(F.col("weight") > 0)
+                .select(F.col("item_code").alias("ecos_code"), "year_month",
+                        F.col("weight").cast("double").alias("weight"), F.col("change").alias("official")))
+    pairs = (mapping.select("kostat_code", "ecos_code")
+             .join(items.withColumnRenamed("item_code", "kostat_code"), "kostat_code")
+             .join(official, ["ecos_code", "year_month"]))
+
+    def mean(column: str) -> Column:
+        return F.sum(F.col(column) * F.col("weight")) / F.sum("weight")
+
+    months = pairs.groupBy("year_month").agg(
+        F.count("*").alias("pairs"), mean("online").alias("online_change"), mean("official").alias("official_change"))
+    so_far = Window.orderBy("year_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.select(
+        "*", (100 * F.exp(F.sum(F.log("online_change")).over(so_far))).alias("online_index"),
+        (100 * F.exp(F.sum(F.log("official_change")).over(so_far))).alias("official_index"))
+
+
+ONLINE_INFLATION_SQL = """
+WITH p AS (
+  SELECT item_code, product_id, date_trunc('month', price_date) AS m, avg(sale_price) AS price
+  FROM listings WHERE sale_price > 0 AND product_id IS NOT NULL GROUP BY ALL),
+i AS (
+  SELECT a.item_code AS kostat_code, a.m, exp(avg(ln(a.price / b.price))) AS online
+  FROM p a JOIN p b ON a.item_code = b.item_code AND a.product_id = b.product_id AND a.m = b.m + INTERVAL 1 MONTH
+  GROUP BY ALL),
+c AS (SELECT *, strptime(year_month, '%Y%m') AS m FROM (""" + MONTHLY_CPI_INDEX_SQL + """)
+      WHERE regexp_full_match(year_month, '[0-9]{6}')),
+o AS (
+  SELECT a.item_code AS ecos_code, a.m, CAST(a.weight AS DOUBLE) AS w,
+         CAST(a.index_value AS DOUBLE) / CAST(b.index_value AS DOUBLE) AS official
+  FROM c a JOIN c b ON a.item_code = b.item_code AND a.m = b.m + INTERVAL 1 MONTH
+  WHERE a.index_value > 0 AND b.index_value > 0 AND a.weight > 0),
+r AS (
+  SELECT strftime(i.m, '%Y%m') AS year_month, count(*) AS pairs, sum(online * w) / sum(w) AS online_change,
+         sum(official * w) / sum(w) AS official_change
+  FROM item_mapping JOIN i USING (kostat_code) JOIN o ON o.ecos_code = item_mapping.ecos_code AND o.m = i.m
+  GROUP BY ALL)
+SELECT *, 100 * exp(sum(ln(online_change)) OVER (ORDER BY year_month)) AS online_index,
+       100 * exp(sum(ln(official_change)) OVER (ORDER BY year_month)) AS official_index
+FROM r
+"""

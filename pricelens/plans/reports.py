@@ -500,6 +500,12 @@ def price_index_divergence_alerts(spark: SparkSession, root: str, threshold_pts:
     return compare.divergence_alerts(price_index_divergence(spark, root, threshold_pts), min_months)
 
 
+def online_inflation(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly price change of identical online products next to the official index."""
+    t = Tables(spark, root)
+    return compare.online_inflation(t.listings, t.item_mapping, _cpi(t))
+
+
 def item_freshness(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per item, the newest summary date and its age, to see which items stopped arriving."""
     return status.item_freshness(_summary(Tables(spark, root)), as_of)
