@@ -163,13 +163,15 @@ def observed_price_index(listings: DataFrame, mapping: DataFrame, cpi: DataFrame
     so the two series compare movements rather than levels.
     """
     from pricelens.functions import half_even_int
-    sale = F.col("sale_price")
-    monthly = (listings.where(sale > 0)
-               .groupBy("item_code", F.date_format("price_date", "yyyyMM").alias("year_month"))
-               .agg(F.count(F.lit(1)).alias("listings"),
-                    F.percentile(sale, F.lit(0.5)).alias("m")))
+    from pricelens.operators.quantiles import exact_quantiles
+    keys = ["item_code", "year_month"]
+    priced = listings.where(F.col("sale_price") > 0).select(
+        "item_code", F.date_format("price_date", "yyyyMM").alias("year_month"), "sale_price")
+    # An item's month can hold very many listings, so its median is found by value bucket.
+    monthly = (priced.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings"))
+               .join(exact_quantiles(priced, keys, "sale_price", [0.5]), keys))
     monthly = monthly.select(F.col("item_code").alias("kostat_code"), "year_month", "listings",
-                             half_even_int(F.col("m")).alias("median_price"))
+                             half_even_int(F.col("q")[0]).alias("median_price"))
     pairs = mapping.select("kostat_code", "ecos_code").distinct()
     index = cpi.select(F.col("item_code").alias("ecos_code"), "year_month", "index_value")
     both = monthly.join(pairs, "kostat_code").join(index, ["ecos_code", "year_month"])
