@@ -279,7 +279,9 @@ def ingest_index(spark: SparkSession, pages: DataFrame, existing: DataFrame, sto
 # ---- mart refresh ----------------------------------------------------------------------
 
 def _pending_listings(listings: DataFrame, mart: DataFrame) -> DataFrame:
-    """Listings whose item and date have no summary row yet."""
+    """Listings whose item and date have no summary row yet; with an empty mart, all."""
+    if mart.isEmpty():
+        return listings
     keys = ["item_code", "price_date"]
     pending = (listings.where(F.col("sale_price") > 0).select(*keys).distinct()
                .join(mart.select(*keys), keys, "left_anti"))
