@@ -8,6 +8,7 @@ alignment around that offset then gives the matched words and the span.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 import numpy as np
@@ -18,24 +19,63 @@ from pyspark.sql import functions as F
 from pricelens.llm.sending import received, send
 from pricelens.llm.words import Words, word_blocks
 
-# The opening statements of common licences, as their publishers word them.
-TEMPLATES = {
-    "MIT": "Released under the MIT License.",
+_GNU = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License",
+        "AGPL": "GNU Affero General Public License"}
+_GNU_VERSIONS = {"GPL": ("1", "2", "3"), "LGPL": ("2.1", "3"), "AGPL": ("3",)}
+_CREATIVE = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+             "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _versioned(name: str, license: str, versions: tuple[str, ...]) -> dict[str, tuple[str, ...]]:
+    """Notices of a licence whose versions differ in their terms."""
+    return {f"{name}-{v if '.' in v else v + '.0'}": tuple(
+        f"Licensed under the [{license}{between}{v}]." for between in (", version ", " ", " v"))
+        for v in versions}
+
+
+def _gnu_headers(name: str) -> dict[str, tuple[str, ...]]:
+    """The notice that the GNU licences ask for at the top of every file."""
+    return {f"{name}-{v if '.' in v else v + '.0'}": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of "
+        f"the [{_GNU[name]}] as published by the Free Software Foundation, either "
+        f"[version {v} of the License]",) for v in _GNU_VERSIONS[name]}
+
+
+def _merged(*parts: dict[str, tuple[str, ...]]) -> dict[str, tuple[str, ...]]:
+    out: dict[str, tuple[str, ...]] = {}
+    for part in parts:
+        for name, notices in part.items():
+            out[name] = out.get(name, ()) + notices
+    return out
+
+
+# The statements of common licences, as their publishers word them.  Words in brackets tell
+# a licence from others: a text must hold them as they stand, with nothing in between.
+TEMPLATES: dict[str, str | tuple[str, ...]] = {
+    "MIT": "Released under the [MIT License].",
     "MIT (text)": "Permission is hereby granted, free of charge, to any person obtaining a copy of "
                   "this software and associated documentation files (the \"Software\"), to deal in "
                   "the Software without restriction",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 (text)": "you may not use this file except in compliance with the License. You may "
-                         "obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3.",
+                         "obtain a copy of the License at http://[www.apache.org/licenses/LICENSE-2.0]",
     "GPL (text)": "This program is free software: you can redistribute it and/or modify it under the "
-                  "terms of the GNU General Public License as published by the Free Software Foundation",
+                  "terms of the [GNU General Public License] as published by the Free Software Foundation",
     "BSD (text)": "Redistribution and use in source and binary forms, with or without modification, "
                   "are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "BSD": ("Released under the [BSD License].",
+            "Use of this source code is governed by a [BSD-style license] that can be found in the "
+            "LICENSE file."),
+    "ISC": "Released under the [ISC License].",
+    "Unlicense": "This is free and unencumbered software released into the [public domain].",
+    "CC0-1.0": ("Released under [CC0 1.0].", "Licensed under the [Creative Commons Zero] v1.0 Universal license."),
     "All rights reserved": "All rights reserved.",
+    **_versioned("Apache", "Apache License", ("1.0", "1.1", "2.0")),
+    **_versioned("MPL", "Mozilla Public License", ("1.0", "1.1", "2.0")),
+    **_merged(*(_versioned(k, _GNU[k], _GNU_VERSIONS[k]) for k in _GNU), *map(_gnu_headers, _GNU)),
+    **{f"CC-{kind}-{v}": (f"Licensed under [CC {kind} {v}].",
+                          f"Licensed under a [Creative Commons {name} {v}] International License.")
+       for kind, name in _CREATIVE.items() for v in ("2.0", "2.5", "3.0", "4.0")},
 }
 GRAM = 3
 BAND = 4
@@ -45,6 +85,10 @@ _BETWEEN = np.ones(256, bool)
 _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
+def _hashes(text: str) -> np.ndarray:
+    return next(word_blocks(pa.array([text]), lower=True, separators=_BETWEEN)).hashes
+
+
 def _winnowed(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Trigrams that are the smaller one of some two neighbours in the same text."""
     at, h = words.windows(GRAM)
@@ -88,10 +132,14 @@ def align(text: np.ndarray, template: np.ndarray, band: int) -> tuple[int, int,
 class TemplateIndex:
     """Winnowed trigrams of all templates, sorted for lookup."""
 
-    def __init__(self, templates: Mapping[str, str]):
-        self.names = list(templates)
+    def __init__(self, templates: Mapping[str, str | tuple[str, ...]]):
+        each = [(name, notice) for name, notices in templates.items()
+                for notice in ([notices] if isinstance(notices, str) else notices)]
+        self.names = [name for name, _ in each]
+        self.decisive = [[_hashes(part).tobytes() for part in re.findall(r"\[(.*?)\]", notice)]
+                         for _, notice in each]
         self.words, keys, names, places = [], [], [], []
-        for words in word_blocks(pa.array(list(templates.values())), lower=True, separators=_BETWEEN):
+        for words in word_blocks(pa.array([notice for _, notice in each]), lower=True, separators=_BETWEEN):
             at, h = _winnowed(words)
             row = np.searchsorted(words.first, at, "right") - 1
             keys.append(h)
@@ -101,6 +149,11 @@ class TemplateIndex:
         order = np.argsort(np.concatenate(keys), kind="stable")
         self.keys, self.template, self.place = (np.concatenate(x)[order] for x in (keys, names, places))
 
+    def _named(self, template: int, part: np.ndarray) -> bool:
+        """Whether the words hold all that tells the template's licence from others."""
+        held = part.tobytes()
+        return all(d in held for d in self.decisive[template])
+
     def find(self, words: Words, percent: int) -> list[tuple[int, str, int, float, int, int]]:
         """(row, name, matched words, coverage, first byte, end byte) of every statement."""
         at, h = words.windows(GRAM)
@@ -120,10 +173,13 @@ class TemplateIndex:
                 continue
             last = (r, t, s)
             lo, hi = max(words.first[r], s - band), min(words.first[r + 1], s + len(template) + band)
+            if not self._named(t, words.hashes[lo:hi]):
+                continue
             before = lo - (s - band)  # words that the text would need before its first one
             matched, a, b = align(np.r_[np.zeros(before, np.uint64), words.hashes[lo:hi]], template, band)
-            if 100 * matched >= percent * len(template):
-                found.append((matched, matched / len(template), r, t, s - band + a, s - band + b))
+            a, b = s - band + a, s - band + b
+            if 100 * matched >= percent * len(template) and self._named(t, words.hashes[a:b + 1]):
+                found.append((matched, matched / len(template), r, t, a, b))
         out, taken = [], {}
         for matched, share, r, t, a, b in sorted(found, key=lambda x: (-x[0], -x[1], *x[2:])):
             if all(b < c or d < a for c, d in taken.get(r, [])):
@@ -132,13 +188,14 @@ class TemplateIndex:
         return sorted(out, key=lambda x: (x[0], x[4]))
 
 
-def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, id_col: str = "doc_id",
+def find_licenses(docs: DataFrame, templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES, id_col: str = "doc_id",
                   text_col: str = "text", percent: int = 80) -> DataFrame:
     """One row per licence statement found: the id, ``license``, ``matched_words``,
     ``coverage`` (matched part of the template) and the span ``start`` to ``end`` in code
     points, end exclusive.
 
-    Case and punctuation don't matter.  Where statements overlap, the one with more matched
+    Case and punctuation don't matter.  A statement may differ from its template in a fifth of
+    the words, but not in those that the template has in brackets.  Where statements overlap, the one with more matched
     words is reported.  Null and empty texts hold none; repeated rows and null ids are kept.
     """
     sent = send(docs.sparkSession, TemplateIndex(templates))
