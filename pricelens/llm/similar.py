@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components, local_components, staged
@@ -195,6 +195,15 @@ def _join_block(size: int, percent: int):
     return join
 
 
+def _blocks() -> Column:
+    """The number of blocks that a group of documents with ``n`` shingles each needs."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_SHINGLES))
+
+
+def _up_to(end: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(end) - 1)
+
+
 def _across_blocks(members: DataFrame, links: DataFrame, join) -> DataFrame:
     """Links between the blocks of neighbourhoods that have several.
 
@@ -202,13 +211,16 @@ def _across_blocks(members: DataFrame, links: DataFrame, join) -> DataFrame:
     blocks, which connects what is widely similar.  Then every document outside the
     neighbourhood's largest component meets all blocks.  After that no pair from different
     components is left uncompared.
+
+    The documents that go round do so in parties of at most a block's size, so a task never
+    holds more than two blocks.
     """
     large = members.where("blocks > 1")
     if large.isEmpty():
         return links
     for leaders in (True, False):
         found = connected_components(links)
-        placed = (large.select("id", "area", "blocks").join(found.withColumnRenamed("node", "id"), "id", "left")
+        placed = (large.select("id", "area", "n").join(found.withColumnRenamed("node", "id"), "id", "left")
                   .withColumn("component", F.coalesce("component", "id")))
         if leaders:
             spread = placed.groupBy("area", "component").agg(F.count("*").alias("size"))
@@ -218,10 +230,14 @@ def _across_blocks(members: DataFrame, links: DataFrame, join) -> DataFrame:
             sizes = placed.groupBy("area", "component").agg(F.count("*").alias("size"))
             largest = sizes.groupBy("area").agg(F.max_by("component", F.struct("size", "component")).alias("most"))
             asked = placed.join(largest, "area").where("component <> most")
-        asked = (large.join(asked.select("id"), "id", "left_semi")
-                 .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-        met = large.unionByName(asked).dropDuplicates(["area", "block", "id"])
-        links = staged(links.union(met.groupBy("area", "block").applyInArrow(join, "a long, b long")
+        asked = asked.select("area", "id", "n")
+        parties = asked.groupBy("area").agg(_blocks().alias("parties"))
+        party = F.pmod(F.xxhash64("id", F.lit("party")), F.col("parties"))
+        guests = (large.join(asked.select("id"), "id", "left_semi").join(parties, "area")
+                  .withColumn("party", party).withColumn("block", F.explode(_up_to("blocks"))))
+        hosts = large.join(parties, "area").withColumn("party", F.explode(_up_to("parties")))
+        met = hosts.unionByName(guests).dropDuplicates(["area", "block", "party", "id"])
+        links = staged(links.union(met.groupBy("area", "block", "party").applyInArrow(join, "a long, b long")
                                    .where("a <> b")), "links")
     return links
 
@@ -250,10 +266,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     areas = _neighbourhoods(classes)
 
     sized = areas.withColumnRenamed("node", "id").join(classes.select("id", "n"), "id")
-    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_SHINGLES))
-    area = sized.groupBy("component").agg(blocks.alias("blocks"))
+    area = sized.groupBy("component").agg(_blocks().alias("blocks"))
     near = (sized.join(area, "component")
-            .select("id", F.col("component").alias("area"), "blocks",
+            .select("id", "n", F.col("component").alias("area"), "blocks",
                     F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")))
     members = staged(near.join(texts, "id"), "members")
     join = _join_block(size, percent)

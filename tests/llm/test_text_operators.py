@@ -1,5 +1,6 @@
 """Passages, similar documents and benchmark items against brute force."""
 
+import random
 import re
 from collections import Counter
 
@@ -101,6 +102,29 @@ def test_similar_documents(spark, monkeypatch, small_blocks):
     assert unnamed[0] is None and label[rows[1][0]] in unnamed.values() or not sets[rows[1][0]]
 
 
+def test_unlike_documents_with_shared_passages_stay_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(similar, "BUCKET", 2)
+    join_block = similar._join_block
+
+    def bounded(size, percent):
+        join = join_block(size, percent)
+
+        def checked(table):
+            if table.num_rows > 80:  # blocks are drawn by hash, so some are larger than others
+                raise ValueError(f"{table.num_rows} documents in one task")
+            return join(table)
+        return checked
+
+    monkeypatch.setattr(similar, "_join_block", bounded)
+    r = random.Random(5)
+    shared = made_up.words(r, 60)
+    rows = [(i, " ".join(shared + made_up.words(r, 30))) for i in range(300)]
+    rows += [(1000 + i, rows[i][1] + " end") for i in range(0, 300, 30)]
+    got = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 1000 for i, _ in rows}
+
+
 def test_matrix_links_equal_all_pairs():
     r = np.random.default_rng(4)
     sets = [np.unique(r.integers(0, 40, r.integers(1, 30))).astype(np.uint64) for _ in range(120)]
