@@ -1,8 +1,9 @@
 """Finds credentials in texts and tells live-looking ones from copied examples.
 
 Patterns give the candidates.  How many repositories and owners hold the same value, over
-the whole corpus, then decides: a key that only its owner has looks live, one that many
-owners have is an example from some manual.  Long mixed strings that fit no known pattern
+the whole corpus, then decides: a key that few owners have looks live, one that many
+owners have is an example from some manual.  Owners whose texts around the value are the
+same copied it from each other and count as one.  Long mixed strings that fit no known pattern
 count as credentials only if few owners have them.  Values are compared and shuffled as
 digests, never in the clear.
 """
@@ -29,7 +30,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _MIXED = re.compile(r"[A-Za-z0-9+/_-]{24,}")
 _FOUND = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()),
-                             ("digest", pa.binary())]))
+                             ("digest", pa.binary()), ("context", pa.binary())]))
+# A value is an example if more independent owners hold it.
+MAX_OWNERS = 3
+# Characters on each side of a value that tell a copied passage.
+CONTEXT = 32
 
 
 def candidates(text: str) -> list[tuple[int, int, int, str]]:
@@ -51,14 +56,18 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found, key=lambda x: (x[1], x[0]))
 
 
+def _digest(text: str) -> bytes:
+    return hashlib.blake2b(text.encode(), digest_size=16).digest()
+
+
 def _find_all(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in arrays:
-        yield pa.array([[(k, a, b, hashlib.blake2b(v.encode(), digest_size=16).digest())
-                         for k, a, b, v in candidates(t.as_py() or "")] for t in texts], _FOUND)
+        yield pa.array([[(k, a, b, _digest(v), _digest(t[max(0, a - CONTEXT):a] + "\0" + t[b:b + CONTEXT]))
+                         for k, a, b, v in candidates(t)] for t in (x.as_py() or "" for x in texts)], _FOUND)
 
 
 def _find(text: Column) -> Column:
-    kind = "array<struct<kind:int,start:int,end:int,digest:binary>>"
+    kind = "array<struct<kind:int,start:int,end:int,digest:binary,context:binary>>"
     # Marked so that a filter on the result doesn't make Spark search twice.
     return F.arrow_udf(_find_all, kind).asNondeterministic()(text)
 
@@ -67,25 +76,25 @@ def _judged(found: DataFrame, repository: Column, max_owners: int) -> DataFrame:
     """One row per row with candidates: ``row`` and its judged ``spans``."""
     each = found.select("row", F.coalesce(repository, F.lit("")).alias("repository"),
                         F.explode("found").alias("x")).select("row", "repository", "x.*")
-    spread = (each.groupBy("digest", "repository").agg(F.count("*").alias("n"))
-              .groupBy("digest")
-              .agg(F.count("*").alias("repositories"),
-                   F.count_distinct(F.substring_index("repository", "/", 1)).alias("owners"),
-                   F.sum("n").alias("uses")))
-    live = F.col("owners") <= max_owners
+    spread = each.groupBy("digest").agg(
+        F.count_distinct("repository").alias("repositories"),
+        F.count_distinct(F.substring_index("repository", "/", 1)).alias("owners"),
+        F.count_distinct("context").alias("contexts"), F.count("*").alias("uses"))
+    live = F.least("owners", "contexts") <= max_owners
     span = F.struct("start", "kind", "end", "repositories", "owners", "uses", live.alias("live"))
     return (each.join(spread, "digest").where(live | (F.col("kind") != KINDS.index("mixed")))
             .groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans")))
 
 
 def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     repository_col: str = "source", max_owners: int = 1) -> DataFrame:
+                     repository_col: str = "source", max_owners: int = MAX_OWNERS) -> DataFrame:
     """Credentials of every whole text, each with its spread over the corpus.
 
     Returns one row per input row: the id and ``spans``, an array of (start, kind, end,
     repositories, owners, uses, live) in text order.  Positions count code points and
     exclude the end; ``kind`` indexes ``KINDS``.  The owner is the part of the repository
-    name before the first slash.  A value is ``live`` if at most ``max_owners`` hold it.
+    name before the first slash.  A value is ``live`` if at most ``max_owners`` hold it
+    independently, that is, in different surroundings.
 
     A null or empty text has no spans.  Null repositories count as one repository without
     a name.  Repeated rows each get their spans.
@@ -101,7 +110,7 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def mask_credentials(docs: DataFrame, text_col: str = "text", repository_col: str = "source",
-                     max_owners: int = 1, mark: str = "[credential]") -> DataFrame:
+                     max_owners: int = MAX_OWNERS, mark: str = "[credential]") -> DataFrame:
     """The same rows and columns with every live credential replaced by ``mark``.
 
     Only texts with candidates take part in a shuffle.  All other rows pass unchanged, so
