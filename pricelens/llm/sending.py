@@ -18,3 +18,10 @@ def received(sent: Broadcast) -> Any:
     if not hasattr(sent, "unpacked"):
         sent.unpacked = cloudpickle.loads(sent.value)
     return sent.unpacked
+
+
+def received_once(sent: Broadcast) -> Any:
+    """The object without keeping it, for one of many that don't fit in memory together."""
+    value = cloudpickle.loads(sent.value)
+    sent.__dict__.pop("_value", None)
+    return value
