@@ -24,7 +24,7 @@ from pricelens.llm.restaurants import left_over, sampled
 from pricelens.llm.sending import received, received_once, send
 from pricelens.llm.words import Words, word_blocks
 
-CONTEXT = 5                      # bytes before the predicted one
+CONTEXT = 5                      # bytes before the predicted one, 6 at most
 FAMILY_ROWS = 1_000_000          # n-grams that a task samples at once, on average
 PART_ROWS = 8_000_000            # entries of the model that an executor holds at once
 FREQUENT_WORDS = 1 << 18         # words whose counts every executor holds
@@ -124,38 +124,71 @@ def _upper_probabilities(keys: np.ndarray, customers: np.ndarray) -> np.ndarray:
     return after
 
 
+def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
+
+
+class Lookup:
+    """Values of unsigned numbers other than 0, found at a place computed from the number."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.bits = max(4, int(2 * len(keys)).bit_length())
+        keys = keys.view(np.uint64)
+        self.keys = np.zeros(1 << self.bits, np.uint64)
+        self.values = np.zeros(1 << self.bits, values.dtype)
+        left, slot = np.arange(len(keys)), _slots(keys, self.bits)
+        while len(left):  # those whose place is taken try the next one
+            free = self.keys[slot] == 0
+            self.keys[slot[free]] = keys[left[free]]
+            won = self.keys[slot] == keys[left]
+            self.values[slot[won]] = values[left[won]]
+            left, slot = left[~won], slot[~won] + 1 & len(self.keys) - 1
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are known, and their values (0 for others)."""
+        slot = _slots(keys, self.bits)
+        there = self.keys[slot]
+        found = there == keys
+        values = np.where(found, self.values[slot], self.values.dtype.type(0))
+        left = np.flatnonzero(~found & (there != 0))
+        slot = slot[left]
+        while len(left):
+            slot = slot + 1 & len(self.keys) - 1
+            there = self.keys[slot]
+            hit = there == keys[left]
+            found[left[hit]], values[left[hit]] = True, self.values[slot[hit]]
+            going = ~hit & (there != 0)
+            left, slot = left[going], slot[going]
+        return found, values
+
+
+def _marked(keys: np.ndarray, length, context: bool) -> np.ndarray:
+    """N-grams and contexts of all lengths share one table; the top byte tells them apart."""
+    return keys | (np.asarray(length, np.uint64) + np.uint64(8 * context) << np.uint64(56))
+
+
 class Part:
-    """The families of one part of the model: sorted n-grams and contexts with logarithms."""
+    """The families of one part of the model: n-grams and contexts with logarithms."""
 
     def __init__(self, rows: pa.Table, upper: np.ndarray, part: int, parts: int):
-        self.upper, self.part, self.parts, self.tables = np.log10(upper), part, parts, {}
-        kind, length = rows.column("kind").to_numpy(), rows.column("length").to_numpy()
-        keys, values = rows.column("key").to_numpy().view(np.uint64), rows.column("value").to_numpy()
-        for name in ("dish", "context"):
-            for n in range(2, CONTEXT + 1):
-                at = np.flatnonzero((kind == name) & (length == n))
-                at = at[np.argsort(keys[at])]
-                self.tables[name, n] = keys[at], values[at]
-
-    def _value(self, name: str, n: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known, values = self.tables[name, n]
-        if not len(known):
-            return np.zeros(len(keys), bool), np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        found = known[at] == keys
-        return found, np.where(found, values[at], 0)
+        self.upper, self.part, self.parts = np.log10(upper), part, parts
+        context = rows.column("kind").to_numpy() == "context"
+        keys = rows.column("key").to_numpy().view(np.uint64)
+        length = rows.column("length").to_numpy().astype(np.uint64)
+        keys = np.where(context, _marked(keys, length, True), _marked(keys, length, False))
+        self.table = Lookup(keys, rows.column("value").to_numpy().astype(np.float32))
 
     def logarithms(self, grams: np.ndarray) -> np.ndarray:
         """log10 of each last byte's probability, 0 for n-grams of other parts."""
         out = np.zeros(len(grams))
         left = np.flatnonzero(_part(grams, self.parts) == self.part) if self.parts > 1 else np.arange(len(grams))
+        keys = grams[left]
         for n in range(CONTEXT, 1, -1):
-            keys = grams[left] & np.uint64((1 << 8 * (n + 1)) - 1)
-            found, value = self._value("dish", n, keys)
+            keys = keys & np.uint64((1 << 8 * (n + 1)) - 1)
+            found, value = self.table.find(_marked(keys, n, False))
             out[left] += value
             left, keys = left[~found], keys[~found]
-            out[left] += self._value("context", n, keys >> np.uint64(8))[1]
-        keys = grams[left]
+            out[left] += self.table.find(_marked(keys >> np.uint64(8), n, True))[1]
         out[left] += self.upper[(keys >> np.uint64(8) & np.uint64(255)).astype(int), (keys & np.uint64(255)).astype(int)]
         return out
 
@@ -176,16 +209,14 @@ def _mixed(count, spelled, total: int, log10, power):
 
 def _scored(parts, frequent, total: int):
     def score(batches):
-        known, counts = received(frequent)
-        end = counts[known == END_WORD]
+        table, end = received(frequent)
         for batch in batches:
             blocks = list(word_blocks(batch.column(1), lower=True))
             for words, logs, begin, word in _spelled(blocks, parts):
                 sums = np.r_[0, np.cumsum(logs)]
                 spelled = sums[word + words.end - words.start + 1] - sums[word]
                 hashes = words.hashes.view(np.int64)
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                count, common = counts[at], known[at] == hashes
+                common, count = table.find(words.hashes)
                 rare = pa.StructArray.from_arrays([pa.array(hashes[~common]), pa.array(spelled[~common])], ["key", "spelled"])
                 rows = []
                 for value in (np.log10(count + 1.0), _mixed(count, spelled, total, np.log10, np.power)):
@@ -263,9 +294,8 @@ class LanguageModel:
         top = self.words.where(F.col("key") != END_WORD).orderBy(F.desc("count"), "key").limit(FREQUENT_WORDS).toArrow()
         ends = self.words.where(F.col("key") == END_WORD).select("count").first()
         ends = ends[0] if ends else 0
-        keys, counts = (np.r_[top.column(i).to_numpy(), last] for i, last in enumerate((END_WORD, ends)))
-        order, total = np.argsort(keys), self.tokens + self.distinct + 1
-        frequent = send(self.spark, (keys[order], counts[order]))
+        total = self.tokens + self.distinct + 1
+        frequent = send(self.spark, (Lookup(*(c.to_numpy() for c in top.columns)), ends))
         texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         rows = staged(texts.mapInArrow(
             _scored(self.parts, frequent, total), f"id {texts.schema['id'].dataType.simpleString()}, words long, "

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 DISCOUNT, STRENGTH = 0.6, 1.0
-SWEEPS, UNUSED_SWEEPS = 12, 4
+SWEEPS, UNUSED_SWEEPS = 8, 3
 
 
 def _new_table(tables, customers, others, draw):
@@ -26,20 +26,24 @@ def seat(customers: np.ndarray, draw: np.ndarray, others: np.ndarray, random: np
 
     ``draw`` is the parent's probability of the dish and ``others`` the number of tables
     with other dishes in the restaurant.  Customers arrive one after another, and beyond
-    eight in groups of an eighth of those present, as the chance of a new table hardly
+    sixteen in groups of an eighth of those present, as the chance of a new table hardly
     changes within a group and is taken at its middle.  So even a billion customers take few steps.
     """
-    tables, seated = np.ones(len(customers)), np.ones(len(customers))
-    waiting = np.flatnonzero(customers > 1)
+    tables = np.ones(len(customers))
+    waiting, seated = np.flatnonzero(customers > 1), 1
     while len(waiting):
-        n, t = seated[waiting], tables[waiting]
-        group = np.minimum(np.maximum(1, n // 8), customers[waiting] - n)
-        chance = _new_table(t, n, others[waiting], draw[waiting])
-        middle = (group - 1) / 2
-        chance = _new_table(t + middle * chance, n + middle, others[waiting], draw[waiting])
-        tables[waiting] += random.binomial(group.astype(np.int64), chance)
-        seated[waiting] += group
-        waiting = waiting[seated[waiting] < customers[waiting]]
+        t, around, p = tables[waiting], others[waiting], draw[waiting]
+        size = max(1, seated // 8)
+        chance = _new_table(t, seated, around, p)
+        if size == 1:
+            tables[waiting] += random.random(len(waiting)) < chance
+        else:
+            group = np.minimum(size, customers[waiting] - seated)
+            middle = (group - 1) / 2
+            chance = _new_table(t + middle * chance, seated + middle, around, p)
+            tables[waiting] += random.binomial(group.astype(np.int64), chance)
+        seated += size
+        waiting = waiting[customers[waiting] > seated]
     return tables
 
 
