@@ -7,8 +7,8 @@ vectors: crossing a close border first.  Everything found in any table is ranked
 exact cosine.
 
 The number of buckets to visit is fitted on a bounded sample, so that its queries find
-``recall`` of their true neighbours there; a sparser sample is the harder case.  All vectors
-are searched.  Queries go out in blocks of bounded size and vectors stay where they are.
+``recall`` of their true neighbours there; a sparser sample is the harder case.  If no number
+does, queries are compared with all vectors.  All vectors are searched.  Queries go out in blocks of bounded size and vectors stay where they are.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ SAMPLE, SAMPLE_QUERIES = 2000, 100
 QUERIES_AT_ONCE = 20_000
 CELLS_AT_ONCE = 10_000_000
 PAIRS_AT_ONCE = 50_000
+ROUNDING = 1e-9
 
 
 def probe_order(cuts: int, probes: int) -> list[tuple[int, ...]]:
@@ -100,6 +101,19 @@ def _cosines(q: np.ndarray, v: np.ndarray) -> np.ndarray:
     return (q * v).sum(axis=1) / (np.sqrt((q * q).sum(axis=1)) * np.sqrt((v * v).sum(axis=1)))
 
 
+def _promising(met: np.ndarray, cosine: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that may be among the ``keep`` best of their query.
+
+    ``cosine`` comes from a matrix product, whose last digits depend on its shape, so
+    everything within rounding distance of the last place stays in.
+    """
+    cosine[~met] = -np.inf
+    if cosine.shape[1] > keep:
+        last = np.partition(cosine, cosine.shape[1] - keep, axis=1)[:, cosine.shape[1] - keep]
+        met = met & (cosine >= last[:, None] - ROUNDING)
+    return np.nonzero(met)
+
+
 def _first_copies(vectors: np.ndarray, ids: np.ndarray, keep: int) -> np.ndarray:
     """The ``keep`` smallest ids of every distinct vector; others can't be among the best."""
     same = np.unique(np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * 8}").ravel(),
@@ -112,7 +126,7 @@ def _first_copies(vectors: np.ndarray, ids: np.ndarray, keep: int) -> np.ndarray
 def _search(sent, keep: int):
     def search(batches):
         keys, queries, probes, tables = received(sent)
-        step = max(1, CELLS_AT_ONCE // max(1, len(keys)))
+        step, units = max(1, CELLS_AT_ONCE // max(1, len(keys))), _units(queries)
         for batch in batches:
             ids, flat = batch.column(0).to_numpy(), np.asarray(batch.column(1).flatten(), np.float64)
             if not len(ids):
@@ -125,7 +139,7 @@ def _search(sent, keep: int):
                     met = np.ones((len(keys), len(own)), bool)
                 else:
                     met = _candidates(tables.buckets(_units(vectors[own])), probes, len(keys))
-                q, v = np.nonzero(met)
+                q, v = _promising(met, units @ _units(vectors[own]).T, keep)
                 v = own[v]
                 score = np.concatenate([_cosines(queries[q[i:i + PAIRS_AT_ONCE]], vectors[v[i:i + PAIRS_AT_ONCE]])
                                         for i in range(0, len(q), PAIRS_AT_ONCE)] or [np.zeros(0)])
@@ -137,7 +151,8 @@ def _search(sent, keep: int):
     return search
 
 
-def _fitted_probes(sample: np.ndarray, tables: Tables, k: int, recall: float) -> int:
+def _fitted_probes(sample: np.ndarray, tables: Tables, k: int, recall: float) -> int | None:
+    """The buckets to visit in each table, or None if the most don't reach the recall."""
     units = _units(sample)
     queries = units[:SAMPLE_QUERIES]
     cosine = queries @ units.T
@@ -147,8 +162,8 @@ def _fitted_probes(sample: np.ndarray, tables: Tables, k: int, recall: float) ->
     for probes in PROBES:
         met = _candidates(buckets, tables.probes(queries, probes), len(queries))
         if np.take_along_axis(met, nearest, 1).mean() >= recall:
-            break
-    return probes
+            return probes
+    return None
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str, vector_col: str,
