@@ -37,22 +37,25 @@ def latest_pair(listings: DataFrame) -> DataFrame:
     return on_dates(listings, [r[0] for r in dates])
 
 
-def _flag(current: DataFrame, previous: DataFrame, k: float) -> DataFrame:
-    """Join current rows to the same item's previous-date row and keep the jumps."""
+def flag_jumps(current: DataFrame, previous: DataFrame, k: float = ANOMALY_IQR_K, by: tuple[str, ...] = ()) -> DataFrame:
+    """Join current rows to the same item's previous-date row and keep the jumps.
+
+    ``by`` names further columns that must be equal on both sides and are kept.
+    """
     cur = current.select(
-        "item_code", "item_name", "price_date", "pair_previous",
+        *by, "item_code", "item_name", "price_date", "pair_previous",
         F.col("median_price").alias("current_median"),
         (F.col("p75_price") - F.col("p25_price")).alias("iqr_range"))
     prev = previous.select(
-        "item_code", F.col("price_date").alias("pair_previous"),
+        *by, "item_code", F.col("price_date").alias("pair_previous"),
         F.col("median_price").alias("previous_median"))
-    joined = cur.join(prev, ["item_code", "pair_previous"])
+    joined = cur.join(prev, [*by, "item_code", "pair_previous"])
     change = F.abs(F.col("current_median").cast("long") - F.col("previous_median").cast("long"))
     flagged = joined.where(
         (F.col("previous_median") > 0) & (F.col("current_median") > 0)
         & (F.col("iqr_range") > 0) & (change > F.lit(float(k)) * F.col("iqr_range")))
     return flagged.select(
-        "item_code", "item_name", "price_date",
+        *by, "item_code", "item_name", "price_date",
         F.col("pair_previous").alias("previous_date"),
         "previous_median", "current_median",
         pct_change(F.col("current_median"), F.col("previous_median")).alias("pct_change"),
@@ -69,7 +72,7 @@ def price_anomalies(summary: DataFrame, k: float = ANOMALY_IQR_K) -> DataFrame:
     current = summary.join(F.broadcast(pair), summary.price_date == pair.pair_current)
     previous = summary.join(F.broadcast(pair.select("pair_previous")),
                             summary.price_date == F.col("pair_previous")).drop("pair_previous")
-    return _flag(current, previous, k).select(*ANOMALY_COLUMNS)
+    return flag_jumps(current, previous, k).select(*ANOMALY_COLUMNS)
 
 
 def anomaly_history(summary: DataFrame, k: float = ANOMALY_IQR_K) -> DataFrame:
@@ -85,7 +88,7 @@ def anomaly_history(summary: DataFrame, k: float = ANOMALY_IQR_K) -> DataFrame:
         F.lag("price_date").over(Window.orderBy("price_date")).alias("pair_previous"),
     ).where(F.col("pair_previous").isNotNull())
     current = summary.join(pairs, summary.price_date == pairs.pair_current)
-    return _flag(current, summary, k).select(
+    return flag_jumps(current, summary, k).select(
         "item_code", "item_name", "price_date", "previous_date", "previous_median",
         "current_median", "pct_change", "iqr_range")
 

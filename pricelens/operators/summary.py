@@ -23,7 +23,7 @@ def _discount_fraction() -> Column:
     return F.when(disc.isNotNull(), (sale.cast("double") - disc.cast("double")) / sale.cast("double"))
 
 
-def daily_price_summary(listings: DataFrame, split_groups: bool = False) -> DataFrame:
+def daily_price_summary(listings: DataFrame, split_groups: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per (item_code, price_date) over listings with ``sale_price > 0``.
 
     Columns: item_code, item_name (greatest non-NULL name), price_date, product_count,
@@ -34,14 +34,18 @@ def daily_price_summary(listings: DataFrame, split_groups: bool = False) -> Data
     :func:`pricelens.operators.quantiles.exact_quantiles`, which spreads one group's
     values over value buckets: use it when a single (item, date) may hold hundreds of
     millions of listings.  Both ways give identical results.
+
+    ``by`` names further columns to group by; they come first in the result.
     """
+    if by and split_groups:
+        raise ValueError("split groups can't be grouped by further columns")
     sale = F.col("sale_price")
     kept = listings.where(sale > 0).select(
-        "item_code", "item_name", "price_date", "sale_price",
+        *by, "item_code", "item_name", "price_date", "sale_price",
         _discount_fraction().alias("discount_fraction"))
     if split_groups:
         return _summary_split(kept)
-    agg = kept.groupBy(*KEYS).agg(
+    agg = kept.groupBy(*by, *KEYS).agg(
         F.max("item_name").alias("item_name"),
         F.count(F.lit(1)).alias("n"),
         F.sum(sale.cast("long")).alias("total"),
@@ -51,7 +55,7 @@ def daily_price_summary(listings: DataFrame, split_groups: bool = False) -> Data
         F.percentile("discount_fraction", F.lit(0.5)).alias("d"),
     )
     return agg.select(
-        "item_code", "item_name", "price_date",
+        *by, "item_code", "item_name", "price_date",
         F.col("n").cast("int").alias("product_count"),
         half_even_int(F.col("q")[1]).alias("median_price"),
         exact_mean(F.col("total"), F.col("n")).alias("mean_price"),

@@ -136,7 +136,7 @@ def load_price_pages(spark: SparkSession, pages: DataFrame, catalog_pages: DataF
     return read_ledger(spark, store).where(F.col("load_id") == load_id)
 
 
-def _price_run_events(pages: DataFrame, now: dt.datetime) -> DataFrame:
+def price_run_events(pages: DataFrame, now: dt.datetime) -> DataFrame:
     runs = pages.groupBy("run_id").agg(F.min("start_date").alias("s"), F.max("end_date").alias("e"))
     params = F.to_json(F.struct(F.date_format("s", "yyyyMMdd").alias("start_date"),
                                 F.date_format("e", "yyyyMMdd").alias("end_date")))
@@ -163,18 +163,20 @@ def _price_finish_events(stats: DataFrame, now: dt.datetime) -> DataFrame:
 
 
 def ingest_prices(spark: SparkSession, pages: DataFrame, catalog_pages: DataFrame, store: str,
-                  now: dt.datetime, load_id: str | None = None,
-                  resume: bool = True) -> PriceIngestResult:
+                  now: dt.datetime, load_id: str | None = None, resume: bool = True,
+                  started: bool = False) -> PriceIngestResult:
     """Price collection: archived XML pages -> listings appended to ``<store>/listings``.
 
     Every request is replayed by the paging rule; a failing request never stops the
     others and its good pages still load.  A run is RUNNING while loading, then SUCCESS
     with its record count or FAILED when any of its requests failed (good rows kept).
     With ``resume`` pages already recorded in the ledger are skipped, so restarting a
-    stopped ingest finishes the rest without duplicates and completes its runs.
+    stopped ingest finishes the rest without duplicates and completes its runs.  A caller
+    that has recorded the start of the runs itself says so with ``started``.
     """
     load_id = load_id or S.new_load_id()
-    S.append_run_events(spark, _price_run_events(pages, now), store, load_id, "start")
+    if not started:
+        S.append_run_events(spark, price_run_events(pages, now), store, load_id, "start")
     stored = read_ledger(spark, store).where(F.col("load_id") != load_id) if resume else None
     load_price_pages(spark, pages, catalog_pages, store, now, load_id, stored)
     # Statistics cover every page stored for the runs of this input (earlier loads too).

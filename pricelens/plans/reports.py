@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens import config
-from pricelens.operators import (alerts, anomalies, audit, clean, compare, cpi, drift, quality,
-                                 status, summary)
+from pricelens.operators import (alerts, anomalies, audit, clean, compare, coverage, cpi, drift,
+                                 history, quality, status, summary)
 from pricelens.plans import jobs
 from pricelens.session import new_work_dir
 from pricelens.sinks import store
@@ -509,3 +509,27 @@ def online_inflation(spark: SparkSession, root: str) -> DataFrame:
 def item_freshness(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per item, the newest summary date and its age, to see which items stopped arriving."""
     return status.item_freshness(_summary(Tables(spark, root)), as_of)
+
+
+def collection_coverage(spark: SparkSession, root: str, first: dt.date = dt.date(2024, 1, 1),
+                        last: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Which days of each active item are delivered, open after failed runs, or were never asked for."""
+    t = Tables(spark, root)
+    items = catalog.active_items(catalog.current_catalog(t.catalog_pages))
+    return coverage.collection_coverage(coverage.asked_spans(t.run_log), items, t.listings, first, last)
+
+
+def summary_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every state that each daily summary row has had."""
+    return history.summary_versions(Tables(spark, root).listings)
+
+
+def quality_backfill(spark: SparkSession, root: str, first: dt.date = dt.date(2024, 1, 1),
+                     last: dt.date = dt.date(2026, 2, 2)) -> DataFrame:
+    """The six checks as of every seventh day, appended to the check log of a new store."""
+    t, path = Tables(spark, root), new_work_dir(spark, "quality-backfill")
+    days = [first + dt.timedelta(days=n) for n in range(0, (last - first).days + 1, 7)]
+    history.past_checks(t.listings, t.index_rows, days).write.parquet(f"{path}/results")
+    results = spark.read.parquet(f"{path}/results")
+    store.append_past_checks(spark, results, path)
+    return results.drop("message")

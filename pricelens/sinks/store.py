@@ -25,7 +25,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -316,8 +316,20 @@ def _next_id(df: DataFrame) -> int:
     return (r or 0) + 1
 
 
+def append_past_checks(spark: SparkSession, results: DataFrame, store: str) -> DataFrame:
+    """Store results that carry their own day ``as_of`` as checked at its start.
+
+    A check that the log already holds for that time is not stored again.
+    """
+    known = read_store(spark, path_join(store, "check_log"), CHECK_LOG_SCHEMA).select(
+        F.col("check_name").alias("check"), F.to_date("checked_at").alias("as_of"),
+        F.col("checked_at").alias("at")).where(F.col("at") == F.col("as_of").cast("timestamp_ntz")).drop("at")
+    fresh = results.join(known.distinct(), ["check", "as_of"], "left_anti")
+    return append_check_log(spark, fresh, store, F.col("as_of"))
+
+
 def append_check_log(spark: SparkSession, results: DataFrame, store: str,
-                     now: dt.datetime) -> DataFrame:
+                     now: dt.datetime | Column) -> DataFrame:
     """Store check results (check, status, value, threshold, message) in the check log.
 
     ``source`` is the text before the first ``_`` (NULL without one); ``details`` is the

@@ -101,7 +101,7 @@ def test_collection_from_dates_to_listings(spark):
             return 503, None
         return 200, _body(2).replace("2025-1-", f"{request['start_date']:%Y-%m-}")
 
-    source = partial(fetch_price_pages, fetch=fetch, fetched_at=NOW, per_second=1000, readers=2)
+    source = partial(fetch_price_pages, fetch=fetch, fetched_at=NOW, per_second=1000, readers=2, waits=(0, 0))
     days = dt.date(2025, 1, 1), dt.date(2025, 2, 20)
     result = collect_prices(spark, _catalog(spark), source, root, NOW, *days, run_id="run")
     assert sorted((r.item_code, r.price_date.month) for r in result.listings.collect()) == [
@@ -110,7 +110,8 @@ def test_collection_from_dates_to_listings(spark):
     pages = archived_pages(spark, root, "price_pages").count()
     again = collect_prices(spark, _catalog(spark), source, root, NOW, *days, run_id="run")
     assert again.listings.count() == 0 and store.read_listings(spark, root).count() == 6
-    assert archived_pages(spark, root, "price_pages").count() == pages == asked.value == 4
+    assert archived_pages(spark, root, "price_pages").count() == pages == 4
+    assert asked.value == 6  # the failing request was tried three times, and not again in the second run
 
 
 def test_pages_are_parsed_once(spark, small):

@@ -1,9 +1,19 @@
 """Open days of failed runs, and the closing message (run records made up)."""
 
 import datetime as dt
+from functools import partial
+
+import pytest
 
 from pricelens.operators.alerts import completion_message
-from pricelens.plans.collect import open_days
+from pricelens.operators.coverage import SPAN_SCHEMA, asked_spans, collection_coverage, day_states
+from pricelens.plans import collect
+from pricelens.session import new_work_dir
+from pricelens.sinks import store as S
+from pricelens.sources.fetch import fetch_price_pages
+from pricelens.tables import SCHEMAS
+
+NOW = dt.datetime(2025, 4, 1)
 
 
 def test_open_days(spark):
@@ -16,9 +26,10 @@ def test_open_days(spark):
             ("ECOS", "FAILED", '{"start_date": "20250601", "end_date": "20250601"}')]
     log = spark.createDataFrame(runs, "source string, status string, request_params string")
     items = spark.createDataFrame([("A",), ("B",)], "item_code string")
-    got = {(r.item_code, r.day) for r in open_days(log, items).collect()}
-    assert got == {("A", dt.date(2025, 3, 1)), ("A", dt.date(2025, 3, 3)), ("A", dt.date(2025, 3, 4)),
-                   ("B", dt.date(2025, 3, 1)), ("B", dt.date(2025, 4, 1))}
+    open_ = day_states(asked_spans(log), items).where("state = 'open'")
+    got = {(r.item_code, r.first_day, r.last_day) for r in open_.collect()}
+    assert got == {("A", dt.date(2025, 3, 1), dt.date(2025, 3, 1)), ("A", dt.date(2025, 3, 3), dt.date(2025, 3, 4)),
+                   ("B", dt.date(2025, 3, 1), dt.date(2025, 3, 1)), ("B", dt.date(2025, 4, 1), dt.date(2025, 4, 1))}
 
 
 def test_completion_message_leaves_out_skipped_sources(spark):
@@ -30,3 +41,85 @@ def test_completion_message_leaves_out_skipped_sources(spark):
     assert (row.level, row.price_records, row.price_errors, row.index_fetched, row.failures, row.warnings,
             row.summary_upserted, row.cpi_upserted) == ("INFO", 1234, 1, 0, 1, 2, 7, 0)
     assert "1234" in row.message and "ndex:" not in row.message
+
+
+def test_day_states_between_two_dates(spark):
+    day = dt.date(2025, 1, 1).replace
+    spans = [(None, day(day=3), day(day=6), False), ("A", day(day=5), day(day=5), True), ("A", day(day=6), day(day=8), True),
+             ("A", day(day=5), day(day=5), True), ("B", day(day=20), day(day=25), True), ("gone", day(day=1), day(day=9), True)]
+    items = spark.createDataFrame([("A",), ("B",)], "item_code string")
+    listings = spark.createDataFrame([("A", day(day=5)), ("A", day(day=5)), ("A", day(day=8)), ("B", day(day=11)),
+                                      ("a", day(day=1))], "item_code string, price_date date")
+    got = collection_coverage(spark.createDataFrame(spans, SPAN_SCHEMA), items, listings, day(day=1), day(day=10))
+    assert sorted((r.item_code, r.first_day.day, r.last_day.day, r.state, r.days, r.listings_found) for r in got.collect()) == [
+        ("A", 1, 2, "never", 2, 0), ("A", 3, 4, "open", 2, 0), ("A", 5, 8, "delivered", 4, 3), ("A", 9, 10, "never", 2, 0),
+        ("B", 1, 2, "never", 2, 0), ("B", 3, 6, "open", 4, 0), ("B", 7, 10, "never", 4, 0)]
+
+
+def catalog(spark):
+    item = "<item><ic>{0}</ic><in>{0}</in><ed>2024년 1월 1일 이후</ed></item>"
+    body = f"<response><body><items>{item.format('X')}{item.format('Y')}</items></body></response>"
+    return spark.createDataFrame([("f", NOW, 1, body)], SCHEMAS["catalog_pages"])
+
+
+def listing_page(request):
+    """A made-up answer with one listing for every asked day."""
+    days = (request["end_date"] - request["start_date"]).days + 1
+    rows = "".join(f"<item><pi>p</pi><pn>n</pn><sp>100</sp><dp/><bp/><sd>{request['start_date'] + dt.timedelta(days=d)}</sd></item>"
+                   for d in range(days))
+    return 200, f"<response><body><items>{rows}</items></body></response>"
+
+
+def source(fetch):
+    return partial(fetch_price_pages, fetch=fetch, fetched_at=NOW, per_second=10_000, readers=2, waits=(0, 0))
+
+
+def test_only_failed_days_stay_open(spark):
+    store = new_work_dir(spark, "outage")
+    nothing = spark.createDataFrame([], SCHEMAS["run_log"])
+    asked = spark.sparkContext.accumulator(0)
+
+    def failing(*codes):
+        def fetch(request, page_no):  # a made-up source that raises for some items
+            asked.add(1)
+            if request["item_code"] in codes:
+                raise TimeoutError("https://example.org/?key=secret")
+            if request["item_code"] == "Y" and request["attempt"] < 3:
+                return 503, None
+            return listing_page(request)
+        return source(fetch)
+
+    day = dt.date(2025, 1, 31)
+    log = spark.createDataFrame([("r0", "KOSTAT", "e", '{"start_date": "20250130", "end_date": "20250130"}', NOW, None,
+                                  "FAILED", 0, None, None)], SCHEMAS["run_log"])
+    first = collect.collect_prices(spark, catalog(spark), failing("X"), store, NOW, day, day, "one")
+    assert [(r.item_code, r.price_date) for r in first.listings.collect()] == [("Y", day)]
+    run = first.runs.first()
+    assert run.status == "FAILED" and "X" in run.error_message
+    outcomes = {r.item_code: (r.outcome, r.attempts, r.rows, r.reason) for r in collect.request_outcomes(spark, store).collect()}
+    assert outcomes == {"X": ("FAILED", 3, 0, "TimeoutError"), "Y": ("OK", 3, 1, None)}
+    # Two more days were never delivered; X fails again, so its two days stay open and Y's is done.
+    assert collect.recollect_failed_runs(spark, log, catalog(spark), failing("X"), store, NOW).count() == 1
+    before = asked.value
+    added = collect.recollect_failed_runs(spark, log, catalog(spark), failing(), store, NOW)
+    assert sorted((r.item_code, r.price_date.day) for r in added.collect()) == [("X", 30), ("X", 31)]
+    assert asked.value == before + 1
+    assert collect.recollect_failed_runs(spark, log, catalog(spark), failing(), store, NOW).count() == 0
+    assert asked.value == before + 1 and S.read_listings(spark, store).count() == 4
+    assert "secret" not in str(collect.archived_pages(spark, store, "price_pages").collect())
+    assert collect.recollect_failed_runs(spark, nothing, catalog(spark), failing(), store, NOW).count() == 0
+
+
+def test_a_run_that_dies_while_fetching_stays_open(spark):
+    store = new_work_dir(spark, "outage")
+
+    def broken(requests):
+        raise RuntimeError("lost")
+
+    days = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    with pytest.raises(RuntimeError):
+        collect.collect_prices(spark, catalog(spark), broken, store, NOW, *days, "one")
+    assert [r.status for r in S.run_log_state(S.read_run_events(spark, store)).collect()] == ["RUNNING"]
+    added = collect.recollect_failed_runs(spark, spark.createDataFrame([], SCHEMAS["run_log"]), catalog(spark),
+                                          source(lambda request, page_no: listing_page(request)), store, NOW)
+    assert added.count() == 4
