@@ -230,6 +230,8 @@ def ingest_index(spark: SparkSession, pages: DataFrame, existing: DataFrame, sto
 
     First row wins per (stat_code, item_code1, time_period, run) within the load; keys
     already in ``existing`` (or the store) are skipped; each inserted row gets a new id.
+    Pages whose rows the store holds are skipped as a whole, which also covers rows without
+    a code.  An interrupted load doesn't count and is repeated.
     Pages classified AUTH_ERROR, RATE_LIMIT, RETRY or UNEXPECTED fail their run (logged,
     then raised when ``raise_on_failure``); NO_DATA does not.  No credential is ever
     written: request paths carry a placeholder for the key.
@@ -250,9 +252,13 @@ def ingest_index(spark: SparkSession, pages: DataFrame, existing: DataFrame, sto
 
     stored = S.read_index_rows(spark, store).where(F.col("load_id") != load_id).drop("load_id")
     known = existing.select(*S.INDEX_KEY).unionByName(stored.select(*S.INDEX_KEY))
-    fresh = S.new_index_rows(prepare_index_rows(pages), known)
+    keys = ["run_id", "request_id", "page_no"]
+    loaded = S.loaded_index_pages(spark, store).where(F.col("load_id") != load_id).select(*keys)
+    fresh = S.new_index_rows(prepare_index_rows(pages).join(loaded, keys, "left_anti"), known)
+    read = index_src.consumed_index_pages(index_src.index_page_view(pages)).where(F.col("page_status") == "OK")
     first_id = max(S._next_id(existing), S._next_id(stored))
-    inserted = S.append_index_rows(spark, fresh, store, load_id, now, first_id)
+    inserted = S.append_index_rows(spark, fresh, store, load_id, now, first_id,
+                                   read.select(*keys).join(loaded, keys, "left_anti"))
 
     stats_path = S.path_join(store, "index_collection_stats", f"load_id={load_id}")
     index_collection_stats(pages, inserted).write.mode("overwrite").parquet(stats_path)

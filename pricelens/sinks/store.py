@@ -4,6 +4,7 @@ Layout under a store root::
 
     listings/price_month=YYYYMM/load_id=L/   raw listings (append-only)
     index_rows/load_id=L/                    raw index rows (append-only)
+    index_ledger/load_id=L/                  index pages stored per (run, request, page)
     page_ledger/load_id=L/                   pages stored per (run, request, page)
     quarantine/load_id=L/                    pages that could not be loaded, with reason
     run_events/load_id=L/                    run start and finish events
@@ -179,10 +180,11 @@ def new_index_rows(clean: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def append_index_rows(spark: SparkSession, rows: DataFrame, store: str, load_id: str,
-                      now: dt.datetime, first_id: int) -> DataFrame:
+                      now: dt.datetime, first_id: int, pages: DataFrame | None = None) -> DataFrame:
     """Append new index rows with fresh unique ids (``first_id`` upward, gaps allowed).
 
-    Stored rows are never changed.  Returns the rows this load inserted, read back.
+    ``pages`` (run_id, request_id, page_no) are recorded as loaded together with the rows.
+    Both count once the load is complete.  Stored rows are never changed.  Returns the rows this load inserted, read back.
     """
     shaped = rows.select(
         (F.lit(first_id) + F.monotonically_increasing_id()).alias("id"),
@@ -193,12 +195,24 @@ def append_index_rows(spark: SparkSession, rows: DataFrame, store: str, load_id:
         F.col("data_value").cast("decimal(10,2)"), "api_call_id",
         F.lit(load_id).alias("load_id"))
     write_partitions(shaped, path_join(store, "index_rows"), ["load_id"])
+    if pages is not None:
+        write_partitions(pages.select("run_id", "request_id", "page_no", F.lit(load_id).alias("load_id")),
+                         path_join(store, "index_ledger"), ["load_id"])
+    complete_load(spark, store, load_id)
     return read_index_rows(spark, store).where(F.col("load_id") == load_id).drop("load_id")
 
 
 def read_index_rows(spark: SparkSession, store: str) -> DataFrame:
     """The raw index store under ``store`` (empty if nothing was written yet)."""
-    return read_store(spark, path_join(store, "index_rows"), INDEX_STORE_SCHEMA)
+    return of_complete_loads(spark, store, read_store(spark, path_join(store, "index_rows"), INDEX_STORE_SCHEMA))
+
+
+INDEX_LEDGER_SCHEMA = schema_of("run_id string, request_id string, page_no int, load_id string")
+
+
+def loaded_index_pages(spark: SparkSession, store: str) -> DataFrame:
+    """The index pages whose rows are stored under ``store``."""
+    return of_complete_loads(spark, store, read_store(spark, path_join(store, "index_ledger"), INDEX_LEDGER_SCHEMA))
 
 
 # ---- marts ---------------------------------------------------------------------------
@@ -260,16 +274,35 @@ def upsert_cpi(spark: SparkSession, mart_root: str, updates: DataFrame,
     """Upsert monthly index rows into ``<mart_root>/cpi`` by (year_month, item_code).
 
     Existing ``parent_code`` values are left alone.  Rows with a NULL item_name or
-    index_value break the mart's NOT NULL rules: they are not written but kept in
-    ``<mart_root>/cpi_rejects`` (one folder per write) for inspection.
+    index_value break the mart's NOT NULL rules: they are not written but kept with the
+    broken rules, see :func:`read_cpi_rejects`.
     """
-    bad = F.col("item_name").isNull() | F.col("index_value").isNull()
+    required = ["item_name", "index_value"]
     upd = updates.select(*CPI_KEYS, "item_name", "index_value", "weight") \
-        .withColumn("_reject", bad)
+        .withColumn("_reject", F.greatest(*[F.col(c).isNull() for c in required])) \
+        .withColumn("reason", F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(f"not_null_{c}")) for c in required]))
     return _upsert_partitioned(spark, path_join(mart_root, "cpi"), CPI_STORE_SCHEMA, "year_month",
                                upd, CPI_KEYS, ["item_name", "index_value", "weight"],
                                ["parent_code"], now, path_join(mart_root, "_staging"),
-                               rejects=path_join(mart_root, "cpi_rejects"))
+                               rejects=mart_root)
+
+
+CPI_REJECT_SCHEMA = schema_of("year_month string, item_code string, item_name string, index_value decimal(10,2), "
+                              "weight decimal(10,2), reason string")
+
+
+def read_cpi_rejects(spark: SparkSession, mart_root: str) -> DataFrame:
+    """Every rejected index update once, however often it came, with the rules it breaks."""
+    return read_store(spark, path_join(mart_root, "cpi_rejects"), CPI_REJECT_SCHEMA)
+
+
+def _keep_rejects(spark: SparkSession, rejects: DataFrame, mart_root: str) -> None:
+    """Append the rejects that aren't kept yet; equal rows, NULLs included, are one reject."""
+    columns = CPI_REJECT_SCHEMA.fieldNames()
+    known = read_cpi_rejects(spark, mart_root).select(F.struct(*columns).alias("reject"))
+    new = rejects.select(*columns).distinct().select(F.struct(*columns).alias("reject")).alias("new")
+    new = new.join(known.alias("known"), F.to_json("new.reject") == F.to_json("known.reject"), "left_anti")
+    new.select("reject.*").write.mode("append").parquet(path_join(mart_root, "cpi_rejects"))
 
 
 def _upsert_partitioned(spark, path, schema, part, upd, keys, update_cols, keep_cols, now,
@@ -291,8 +324,7 @@ def _upsert_partitioned(spark, path, schema, part, upd, keys, update_cols, keep_
     per_part = staged.groupBy(part, "_reject").count().collect()
     count = sum(r["count"] for r in per_part if not r["_reject"])
     if rejects is not None and any(r["_reject"] for r in per_part):
-        staged.where(F.col("_reject")).drop("_reject").write.mode("overwrite").parquet(
-            path_join(rejects, f"load_id={new_load_id()}"))
+        _keep_rejects(spark, staged.where(F.col("_reject")), rejects)
     touched = sorted({r[part] for r in per_part if not r["_reject"]})
     if touched:
         good = staged.where(~F.col("_reject")).drop("_reject")

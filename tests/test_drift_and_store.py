@@ -160,3 +160,15 @@ def test_alert_rows(spark):
     def broken(*a):
         raise OSError("notifier down")
     assert alerts.deliver_alerts(alerts.alert_table(res, dr), broken) == 0
+
+
+def test_rejected_index_updates_are_kept_once_with_a_reason(spark):
+    root, schema = new_work_dir(spark, "rejects"), "year_month string, item_code string, item_name string, " \
+        "index_value decimal(10,2), weight decimal(10,2)"
+    rows = [("202501", "A", None, Decimal("1.5"), None), ("202501", "B", "b", None, Decimal("2")), ("202501", "C", "c", Decimal("3"), None),
+            ("202502", "A", None, None, None)]
+    for n in (3, 3, 4):
+        assert store.upsert_cpi(spark, root, spark.createDataFrame(rows[:n], schema), NOW) == 1
+    got = sorted((r.year_month, r.item_code, r.reason) for r in store.read_cpi_rejects(spark, root).collect())
+    assert got == [("202501", "A", "not_null_item_name"), ("202501", "B", "not_null_index_value"),
+                   ("202502", "A", "not_null_item_name,not_null_index_value")]

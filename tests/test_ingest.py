@@ -148,3 +148,17 @@ def test_index_ingest_logs_then_raises_failed_runs(spark):
     assert states == {"ok": "SUCCESS", "bad": "FAILED", "empty": "SUCCESS"}
     rows = sorted((r.item_code1, r.data_value) for r in store.read_index_rows(spark, root).collect())
     assert [(c, None if v is None else float(v)) for c, v in rows] == [("C1", 101.5), ("C2", None)]
+
+
+def test_index_rows_without_a_code_are_stored_once(spark):
+    row = {"STAT_CODE": "S", "ITEM_CODE1": None, "TIME": "202501", "DATA_VALUE": "101.5"}
+    body = json.dumps({"StatisticSearch": {"list_total_count": 2, "row": [row, row]}})
+    page = ("r1", "run", "S", "202501", "202501", 1, dt.datetime(2025, 2, 1), body)
+    pages = spark.createDataFrame([page], SCHEMAS["index_pages"])
+    more = spark.createDataFrame([page, ("r2", *page[1:])], SCHEMAS["index_pages"])
+    existing, root = spark.createDataFrame([], SCHEMAS["index_rows"]), new_work_dir(spark, "index-ingest-test")
+    assert jobs.ingest_index(spark, pages, existing, root, NOW).count() == 2
+    assert jobs.ingest_index(spark, pages, existing, root, NOW).count() == 0
+    assert jobs.ingest_index(spark, more, existing, root, NOW).count() == 2
+    stored = store.read_index_rows(spark, root)
+    assert stored.count() == 4 == stored.select("id").distinct().count()
