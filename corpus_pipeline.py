@@ -17,7 +17,10 @@ from pricelens.llm.components import staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are in no known language; fill in missing language labels."""
+    """Drop documents that are in no known language; fill in missing language labels.
+
+    Null texts and texts without letters are in no language.
+    """
     model = languages.fit_languages(docs)
     found = docs.withColumn("_found", languages.predict_language(F.col("text"), model, spark))
     return (found.where("_found.accepted").withColumn("lang", F.coalesce("lang", "_found.lang"))
@@ -48,8 +51,14 @@ def masked_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode every text with the byte-level vocabulary in TOKENIZER_DIR."""
-    return tokens.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], tokens.BYTE_BPE))
+    """Encode every text with the byte-level vocabulary in TOKENIZER_DIR and decode it again.
+
+    ``decoded_sha256`` is the digest of the decoded text, so a reader of the tokens can tell
+    that they give back the text.
+    """
+    codec = tokens.BytePairCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], tokens.BYTE_BPE))
+    return docs.select("doc_id", codec.round_trip("text").alias("x")).select(
+        "doc_id", "x.tokens", F.sha2("x.decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

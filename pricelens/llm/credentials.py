@@ -33,6 +33,8 @@ _FOUND = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end"
                              ("digest", pa.binary()), ("context", pa.binary())]))
 # A value is an example if more independent owners hold it.
 MAX_OWNERS = 3
+# A passage quoted by a few may still show a live credential; one that so many have is public.
+COPYING_OWNERS = 25
 # Characters on each side of a value that tell a copied passage.
 CONTEXT = 32
 
@@ -80,7 +82,7 @@ def _judged(found: DataFrame, repository: Column, max_owners: int) -> DataFrame:
         F.count_distinct("repository").alias("repositories"),
         F.count_distinct(F.substring_index("repository", "/", 1)).alias("owners"),
         F.count_distinct("context").alias("contexts"), F.count("*").alias("uses"))
-    live = F.least("owners", "contexts") <= max_owners
+    live = (F.least("owners", "contexts") <= max_owners) & (F.col("owners") <= COPYING_OWNERS)
     span = F.struct("start", "kind", "end", "repositories", "owners", "uses", live.alias("live"))
     return (each.join(spread, "digest").where(live | (F.col("kind") != KINDS.index("mixed")))
             .groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans")))
@@ -94,7 +96,8 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     repositories, owners, uses, live) in text order.  Positions count code points and
     exclude the end; ``kind`` indexes ``KINDS``.  The owner is the part of the repository
     name before the first slash.  A value is ``live`` if at most ``max_owners`` hold it
-    independently, that is, in different surroundings.
+    independently, that is, in different surroundings.  A value that more than
+    ``COPYING_OWNERS`` hold is an example even if all of them copied the same passage.
 
     A null or empty text has no spans.  Null repositories count as one repository without
     a name.  Repeated rows each get their spans.

@@ -2,8 +2,9 @@
 
 A text becomes a vector of its letter trigrams, weighted by TF-IDF and scaled to length
 one.  Each language has several centroids, found by spherical k-means over a bounded sample
-of labelled texts.  The nearest centroid by cosine gives the language.  A text that lies
-farther from it than texts of its length do is rejected.
+of labelled texts.  The nearest centroid by cosine gives the language.  A text is rejected if
+it lies farther from it than nearly all texts of its length and language do that had no part
+in the centroids.
 """
 
 from __future__ import annotations
@@ -21,8 +22,7 @@ from pricelens.llm.words import buffers, row_blocks
 
 BUCKET_BITS = 12
 ROWS_AT_ONCE = 256
-# Texts of fewer than 2 ** SHORT - 1 trigrams say too little to be rejected by distance.
-SHORT = 5
+LENGTHS = 21
 UNKNOWN = "und"
 
 # ASCII letters and the bytes of all other characters carry the language; the rest are gaps.
@@ -49,7 +49,7 @@ def trigram_counts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 @dataclass
 class LanguageModel:
-    """Centroids of the known languages; ``floor`` is the least accepted cosine by length."""
+    """Centroids of the known languages; ``floor`` is the least accepted cosine by language and length."""
 
     names: list[str]
     owner: np.ndarray
@@ -66,11 +66,11 @@ class LanguageModel:
         cosine = self.vectors(counts) @ self.centroids.T
         best = cosine.argmax(axis=1)
         score = np.clip(cosine[np.arange(len(best)), best], 0, 1).astype(np.float64)
-        return self.owner[best], score, score >= self.floor[_length_class(counts)]
+        return self.owner[best], score, score >= self.floor[self.owner[best], _length_class(counts)]
 
 
 def _length_class(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(counts.sum(axis=1) + 1).astype(int), 20)
+    return np.minimum(np.log2(counts.sum(axis=1) + 1).astype(int), LENGTHS - 1)
 
 
 def _centroids(vectors: np.ndarray, k: int) -> np.ndarray:
@@ -89,12 +89,13 @@ def _centroids(vectors: np.ndarray, k: int) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                  sample: int = 500, clusters: int = 3, slack: float = 0.5) -> LanguageModel:
+                  sample: int = 500, clusters: int = 3, rejected: float = 0.002, slack: float = 0.7) -> LanguageModel:
     """Learn centroids from about ``sample`` texts of every language.
 
-    The sample is drawn by a hash of the text, so it does not depend on partitioning.  Rows
-    without a text or label are not used.  A text is later rejected if its cosine is below
-    ``slack`` times the lowest one that sampled texts of its length reach.
+    The sample is drawn by a hash of the text, so it does not depend on partitioning, and
+    holds each text once.  Rows without a text or label are not used.  Every fifth sampled
+    text only serves to set the bar for rejection: ``slack`` times the cosine that a share of
+    ``rejected`` of them stays below, by language and length.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -102,7 +103,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     share = F.lit(0)
     for name in names:
         share = F.when(F.col("lang") == name, min(1 << 20, (sample << 20) // sizes[name] + 1)).otherwise(share)
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share)
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share).dropDuplicates(["lang", "text"])
 
     def count(batches):
         for batch in batches:
@@ -118,26 +119,42 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     counts = np.frombuffer(b"".join(found["counts"].to_pylist()), np.uint16).reshape(-1, width).astype(np.int64)
     number = np.searchsorted(names, found["lang"].to_pylist()) if names else np.zeros(0, int)
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    model = LanguageModel(names, np.zeros(0, int), weights, np.zeros((0, width), np.float32), np.zeros(21))
+    model = LanguageModel(names, np.zeros(0, int), weights, np.zeros((0, width), np.float32),
+                          np.zeros((len(names), LENGTHS)))
     if not len(counts):
         return model
     vectors, owner, centres = model.vectors(counts), [], []
+    apart = counts.sum(axis=1) % 5 == 0
     for i in range(len(names)):
-        own = vectors[number == i]
+        own = vectors[(number == i) & ~apart] if (~apart[number == i]).any() else vectors[number == i]
         if len(own):
             k = min(clusters, len(own))
             centres.append(_centroids(own, k))
             owner += [i] * k
     model.owner, model.centroids = np.array(owner), np.concatenate(centres).astype(np.float32)
-    cosine, length = (vectors @ model.centroids.T).max(axis=1), _length_class(counts)
-    lowest = 1.0
-    for c in range(20, SHORT - 1, -1):  # shorter texts lie farther out
-        if (length == c).any():
-            lowest = min(lowest, float(cosine[length == c].min()))
-        model.floor[c] = slack * lowest
+    if apart.any():
+        for i in range(len(names)):
+            model.floor[i] = slack * _bars(model, counts[apart & (number == i)], rejected)
     return model
 
 
+def _bars(model: LanguageModel, counts: np.ndarray, rejected: float) -> np.ndarray:
+    """For every length the low quantile of cosines that texts of one language reach.
+
+    Longer texts are thinned out to each length, as short texts lie farther from all
+    centroids and there may be few of them.
+    """
+    bars, length, random = np.zeros(LENGTHS), _length_class(counts), np.random.default_rng(1)
+    for c in range(1, LENGTHS):
+        own = counts[length >= c]
+        if not len(own):
+            bars[c:] = bars[c - 1]
+            break
+        thinned = random.binomial(own, np.minimum(1, 1.4 * 2**c / own.sum(axis=1, keepdims=True)))
+        bars[c] = np.quantile((model.vectors(thinned) @ model.centroids.T).max(axis=1), rejected)
+    return bars
+
+
 def predict_language(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
     """The language of a text as a struct: ``lang``, ``score`` (cosine, 0 to 1), ``accepted``.
 
