@@ -54,9 +54,9 @@ def drift_alert(drift: DataFrame) -> DataFrame:
     any_drift = F.coalesce(F.col("d"), F.lit(0)) == 1
     return agg.select(
         F.when(any_drift, "WARNING").otherwise("INFO").alias("level"),
-        F.when(any_drift, "Schema Drift Detected").otherwise("Pipeline Run Completed").alias("title"),
-        F.when(any_drift, F.concat(F.lit("Drift in: "), F.array_join("which", ", ")))
-        .otherwise(F.lit("All steps completed; no schema drift detected")).alias("message"))
+        F.when(any_drift, "Source data changed shape").otherwise("The run is complete").alias("title"),
+        F.when(any_drift, F.concat(F.lit("Changed: "), F.array_join("which", ", ")))
+        .otherwise(F.lit("The source data kept its shape")).alias("message"))
 
 
 def completion_message(prices: DataFrame, index: DataFrame, checks: DataFrame,
