@@ -54,6 +54,10 @@ def daily_price_summary(listings: DataFrame, split_groups: bool = False, by: tup
         F.percentile(sale, [0.25, 0.5, 0.75]).alias("q"),
         F.percentile("discount_fraction", F.lit(0.5)).alias("d"),
     )
+    return _summary_columns(agg, by)
+
+
+def _summary_columns(agg: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return agg.select(
         *by, "item_code", "item_name", "price_date",
         F.col("n").cast("int").alias("product_count"),
@@ -76,17 +80,47 @@ def _summary_split(kept: DataFrame, interpolate: bool = True) -> DataFrame:
     q = exact_quantiles(kept, KEYS, "sale_price", [0.25, 0.5, 0.75], interpolate=interpolate)
     d = exact_quantiles(kept, KEYS, "discount_fraction", [0.5], interpolate=interpolate).select(
         *KEYS, F.col("q")[0].alias("d"))
-    agg = base.join(q, KEYS).join(d, KEYS, "left")
-    return agg.select(
-        "item_code", "item_name", "price_date",
-        F.col("n").cast("int").alias("product_count"),
-        half_even_int(F.col("q")[1]).alias("median_price"),
-        exact_mean(F.col("total"), F.col("n")).alias("mean_price"),
-        "min_price", "max_price",
-        half_even_int(F.col("q")[0]).alias("p25_price"),
-        half_even_int(F.col("q")[2]).alias("p75_price"),
-        to_decimal_15(F.col("d"), 5, 2).alias("median_discount"),
-    )
+    return _summary_columns(base.join(q, KEYS).join(d, KEYS, "left"))
+
+
+def value_counts(listings: DataFrame) -> DataFrame:
+    """How many listings each item and date has at each pair of sale and discount price.
+
+    Only positive sale prices count.  The counts of two sets of listings, put together with
+    a union, are counts of both sets, so a summary can grow without its old listings.
+    """
+    return (listings.where(F.col("sale_price") > 0)
+            .groupBy(*KEYS, "sale_price", "discount_price")
+            .agg(F.max("item_name").alias("item_name"), F.count(F.lit(1)).alias("listings")))
+
+
+def summary_of_counts(counts: DataFrame) -> DataFrame:
+    """The daily price summary of the listings behind :func:`value_counts`."""
+    sale, n = F.col("sale_price"), F.col("listings")
+    agg = counts.withColumn("discount_fraction", _discount_fraction()).groupBy(*KEYS).agg(
+        F.max("item_name").alias("item_name"), F.sum(n).alias("n"), F.sum(sale.cast("long") * n).alias("total"),
+        F.min(sale).alias("min_price"), F.max(sale).alias("max_price"),
+        F.percentile(sale, [0.25, 0.5, 0.75], n).alias("q"),
+        F.percentile("discount_fraction", F.lit(0.5), n).alias("d"))
+    return _summary_columns(agg)
+
+
+def group_sizes(listings: DataFrame) -> DataFrame:
+    """The number of ``listings`` with a positive sale price per item and date."""
+    return listings.where(F.col("sale_price") > 0).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("listings"))
+
+
+def summary_by_size(listings: DataFrame, large: list[tuple]) -> DataFrame:
+    """The daily price summary, where the ``large`` groups alone are split over tasks.
+
+    ``large`` lists the (item_code, price_date) keys with more listings than one task should
+    hold.  There are at most as many as such groups fit into the table, so the list is short.
+    """
+    if not large:
+        return daily_price_summary(listings)
+    keys = F.broadcast(listings.sparkSession.createDataFrame(large, "item_code string, price_date date"))
+    return daily_price_summary(listings.join(keys, KEYS, "left_anti")).unionByName(
+        daily_price_summary(listings.join(keys, KEYS, "left_semi"), split_groups=True))
 
 
 def median_discount(listings: DataFrame) -> DataFrame:

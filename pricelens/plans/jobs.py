@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.partitions import prune_months
 from pricelens.operators import clean as clean_ops
 from pricelens.operators.cpi import monthly_cpi_index
-from pricelens.operators.summary import daily_price_summary
+from pricelens.operators.summary import daily_price_summary, group_sizes, summary_by_size
 from pricelens.sinks import store as S
 from pricelens.sources import catalog as catalog_src
 from pricelens.sources import index_pages as index_src
@@ -32,6 +32,9 @@ LEDGER_SCHEMA = S.schema_of(
     "run_id string, request_id string, page_no int, page_status string, item_count int, "
     "fetched_at timestamp_ntz, rows_loaded long, load_id string")
 
+# Listings of one item and date that one task may hold; larger groups are split over tasks.
+LARGE_GROUP = 20_000_000
+
 
 class IngestFailed(RuntimeError):
     """Raised after a job has logged runs that failed."""
@@ -286,37 +289,45 @@ def ingest_index(spark: SparkSession, pages: DataFrame, existing: DataFrame, sto
 
 # ---- mart refresh ----------------------------------------------------------------------
 
-def _pending_listings(listings: DataFrame, mart: DataFrame) -> DataFrame:
-    """Listings whose item and date have no summary row yet; with an empty mart, all."""
-    if mart.isEmpty():
-        return listings
+def _pending_summaries(listings: DataFrame, sizes: DataFrame, mart: DataFrame) -> DataFrame:
+    """Summaries of the listings whose item and date have no row in the mart yet.
+
+    One small job finds the span of the pending dates and the groups too large for one task.
+    """
     keys = ["item_code", "price_date"]
-    pending = (listings.where(F.col("sale_price") > 0).select(*keys).distinct()
-               .join(mart.select(*keys), keys, "left_anti"))
-    span = pending.agg(F.min("price_date"), F.max("price_date")).first()
-    if span[0] is None:
-        return listings.limit(0)
-    return prune_months(listings, *span).where(
-        F.col("price_date").between(*map(F.lit, span))).join(pending, keys, "left_semi")
+    first = mart.isEmpty()
+    pending = sizes if first else sizes.join(mart.select(*keys), keys, "left_anti")
+    low, high, large = pending.agg(
+        F.min("price_date"), F.max("price_date"),
+        F.collect_list(F.when(F.col("listings") > LARGE_GROUP, F.struct(*keys)))).first()
+    if not first:
+        listings = listings.limit(0) if low is None else prune_months(listings, low, high).where(
+            F.col("price_date").between(F.lit(low), F.lit(high))).join(pending, keys, "left_semi")
+    return summary_by_size(listings, [tuple(k) for k in large if None not in k])
 
 
 def refresh_marts(spark: SparkSession, listings: DataFrame, index_rows: DataFrame,
                   mart_root: str, now: dt.datetime, price_date: dt.date | None = None,
-                  year_month: str | None = None) -> DataFrame:
+                  year_month: str | None = None, touched: DataFrame | None = None) -> DataFrame:
     """Refresh both marts and return (mart, upserted) rows.
 
     With ``price_date`` / ``year_month`` that date or month is recomputed from all raw
     rows (taking in late rows and revisions); without, only keys missing from a mart are
     computed: the distinct pending keys are found first, then only their months are read.
+    ``touched`` tells the keys that ``listings`` has and how often, as the store keeps them
+    (:func:`pricelens.sinks.store.touched_keys`); the raw rows are then not read for that.
     Only touched month partitions are rewritten; counts are taken before writing;
     a rerun is idempotent (a second default run upserts nothing).  The two marts are
     independent, so their jobs are submitted concurrently.
     """
     if price_date is not None:
-        price_rows = prune_months(listings, price_date, price_date).where(
-            F.col("price_date") == F.lit(price_date))
+        summaries = daily_price_summary(prune_months(listings, price_date, price_date).where(
+            F.col("price_date") == F.lit(price_date)))
     else:
-        price_rows = _pending_listings(listings, S.read_summary_mart(spark, mart_root))
+        if touched is None:
+            touched = group_sizes(listings)
+        sizes = touched.groupBy("item_code", "price_date").agg(F.sum("listings").alias("listings"))
+        summaries = _pending_summaries(listings, sizes, S.read_summary_mart(spark, mart_root))
     if year_month is not None:
         index_sel = index_rows.where(F.col("time_period") == F.lit(year_month))
     else:
@@ -326,8 +337,7 @@ def refresh_marts(spark: SparkSession, listings: DataFrame, index_rows: DataFram
                                F.col("item_code").alias("item_code1"))
         index_sel = index_rows.join(cpi_keys, ["time_period", "item_code1"], "left_anti")
     with ThreadPoolExecutor(max_workers=2) as pool:
-        n_summary = pool.submit(S.upsert_summary, spark, mart_root,
-                                daily_price_summary(price_rows), now)
+        n_summary = pool.submit(S.upsert_summary, spark, mart_root, summaries, now)
         n_cpi = pool.submit(S.upsert_cpi, spark, mart_root, monthly_cpi_index(index_sel), now)
         counts = [("summary", n_summary.result()), ("cpi", n_cpi.result())]
     return spark.createDataFrame(counts, "mart string, upserted long")
@@ -430,7 +440,8 @@ def run_all(spark: SparkSession, root: str, store: str, mart_root: str, as_of: d
     index_rows = t.index_rows.unionByName(S.read_index_rows(spark, store).drop("load_id"))
 
     def refresh():
-        return refresh_marts(spark, listings, index_rows, mart_root, now)
+        touched = group_sizes(t.listings).unionByName(S.touched_keys(spark, store))
+        return refresh_marts(spark, listings, index_rows, mart_root, now, touched=touched)
 
     def summary():
         return S.read_summary_mart(spark, mart_root).drop("price_month", "computed_at")

@@ -3,6 +3,7 @@
 Layout under a store root::
 
     listings/price_month=YYYYMM/load_id=L/   raw listings (append-only)
+    listing_keys/load_id=L/                  items and dates a load has listings of, with their number
     index_rows/load_id=L/                    raw index rows (append-only)
     index_ledger/load_id=L/                  index pages stored per (run, request, page)
     page_ledger/load_id=L/                   pages stored per (run, request, page)
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.operators.summary import group_sizes
 from pricelens.tables import CPI_SCHEMA, SCHEMAS, SUMMARY_SCHEMA, schema_of
 
 
@@ -142,6 +144,8 @@ def append_listings(spark: SparkSession, rows: DataFrame, store: str, load_id: s
                             ["price_month", "load_id"], ["price_date", "item_code"])]
         for f in done:
             f.result()
+    stored = read_store(spark, path_join(store, "listings"), LISTING_STORE_SCHEMA).where(F.col("load_id") == load_id)
+    group_sizes(stored).write.mode("overwrite").parquet(path_join(store, "listing_keys", f"load_id={load_id}"))
     if complete:
         complete_load(spark, store, load_id)
     return read_listings(spark, store).where(F.col("load_id") == load_id).select(*LISTING_OUTPUT)
@@ -153,6 +157,18 @@ def read_listings(spark: SparkSession, store: str) -> DataFrame:
                                                       LISTING_STORE_SCHEMA))
 
 
+TOUCHED_SCHEMA = schema_of("item_code string, price_date date, listings long, load_id string")
+
+
+def touched_keys(spark: SparkSession, store: str) -> DataFrame:
+    """Per complete load, each item and date it has priced listings of and their number.
+
+    Finding out what a mart lacks takes these few rows instead of the raw listings.
+    """
+    return of_complete_loads(spark, store, read_store(
+        spark, path_join(store, "listing_keys"), TOUCHED_SCHEMA)).drop("load_id")
+
+
 # ---- raw index rows ------------------------------------------------------------------
 
 INDEX_STORE_SCHEMA = T.StructType(SCHEMAS["index_rows"].fields + [
