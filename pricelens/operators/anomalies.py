@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.config import ANOMALY_IQR_K
-from pricelens.functions import pct_change
+from pricelens.functions import latest_per_key, pct_change
 from pricelens.functions.partitions import on_dates
 from pricelens.operators.summary import DAILY_PRICE_SUMMARY_SQL
 
@@ -93,6 +93,21 @@ def anomaly_history(summary: DataFrame, k: float = ANOMALY_IQR_K) -> DataFrame:
         "current_median", "pct_change", "iqr_range")
 
 
+def prices_back(flags: DataFrame, summary: DataFrame, k: float = ANOMALY_IQR_K) -> DataFrame:
+    """``flags`` with those resolved whose item is back at its price from before the jump.
+
+    Only the item's newest summary row counts.  It must be later than the flag and its median
+    within ``k`` times the flag's interquartile range of the previous median.  A flag that is
+    resolved already stays so; ``summary`` may be cut to each item's newest row.
+    """
+    newest = latest_per_key(summary, ["item_code"], ["price_date"], ["price_date", "median_price"]).select(
+        "item_code", F.col("price_date").alias("newest_date"), F.col("median_price").alias("newest_median"))
+    away = F.abs(F.col("newest_median").cast("long") - F.col("previous_median"))
+    back = (F.col("newest_date") > F.col("price_date")) & (away <= F.lit(float(k)) * F.col("iqr_range"))
+    return flags.join(newest, "item_code", "left").select(
+        *[F.when(back, True).otherwise(F.col("resolved")).alias(c) if c == "resolved" else c for c in flags.columns])
+
+
 # DuckDB statements of the anomaly rule over a ``listings`` view (k is formatted in).
 _SUMMARY_SQL = f"WITH summary AS ({DAILY_PRICE_SUMMARY_SQL})"
 
@@ -134,3 +149,11 @@ SELECT a.*, TIMESTAMP '{now}' AS flagged_at, false AS resolved FROM a
 WHERE NOT EXISTS (SELECT 1 FROM anomaly_flags f WHERE f.item_code = a.item_code
                   AND f.price_date = a.price_date)
 """
+
+RESOLVE_ANOMALIES_SQL = _SUMMARY_SQL + """,
+newest AS (SELECT item_code, max(price_date) AS day, max_by(median_price, price_date) AS median
+           FROM summary GROUP BY item_code)
+SELECT f.* REPLACE (CASE WHEN n.day > f.price_date AND abs(n.median - f.previous_median) <= {k} * f.iqr_range
+                         THEN true ELSE f.resolved END AS resolved)
+FROM anomaly_flags f LEFT JOIN newest n USING (item_code)
+"""

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens import config
-from pricelens.operators import (alerts, anomalies, audit, clean, compare, coverage, cpi, drift,
-                                 history, quality, status, summary)
+from pricelens.operators import (alerts, anomalies, audit, clean, compare, constant_quality, coverage, cpi,
+                                 drift, history, nowcast, quality, status, summary)
 from pricelens.plans import jobs
 from pricelens.session import new_work_dir
 from pricelens.sinks import store
@@ -533,3 +533,22 @@ def quality_backfill(spark: SparkSession, root: str, first: dt.date = dt.date(20
     results = spark.read.parquet(f"{path}/results")
     store.append_past_checks(spark, results, path)
     return results.drop("message")
+
+
+def resolve_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """The stored price-jump flags, put into a new store, with those closed whose price is back."""
+    t, path = Tables(spark, root), new_work_dir(spark, "anomalies")
+    t.anomaly_flags.write.parquet(store.path_join(path, "anomalies", "load_id=stored"))
+    newest = summary.daily_price_summary(summary.latest_listings(t.listings))
+    return store.resolve_anomalies(spark, path, newest)
+
+
+def constant_quality_index(spark: SparkSession, root: str) -> DataFrame:
+    """Price index per item and month that products entering or leaving don't distort."""
+    return constant_quality.constant_quality_index(Tables(spark, root).listings)
+
+
+def nowcast_index(spark: SparkSession, root: str, start: str = "202407", end: str = "202601") -> DataFrame:
+    """The official index expected for each mapped pair and month, beside what was published."""
+    t = Tables(spark, root)
+    return nowcast.nowcast_index(_summary(t), _cpi(t), load_mapping(t.item_mapping), start, end)

@@ -453,6 +453,32 @@ def append_anomalies(spark: SparkSession, anomalies: DataFrame, store: str, exis
     return read_store(spark, path, ANOMALY_SCHEMA)
 
 
+def read_anomalies(spark: SparkSession, store: str) -> DataFrame:
+    """All flags under ``store``, with those resolved that :func:`resolve_anomalies` has closed."""
+    flags = read_store(spark, path_join(store, "anomalies"), ANOMALY_SCHEMA)
+    closed = read_store(spark, path_join(store, "resolved_anomalies"), schema_of("flag string")).distinct()
+    joined = flags.withColumn("flag", _flag_text()).join(closed.withColumn("closed", F.lit(True)), "flag", "left")
+    return joined.select(*[F.coalesce("closed", "resolved").alias(c) if c == "resolved" else c for c in flags.columns])
+
+
+def _flag_text() -> Column:
+    """All that identifies a flag; equal flags are resolved together."""
+    return F.to_json(F.struct(*[c for c in ANOMALY_SCHEMA.fieldNames() if c != "resolved"]))
+
+
+def resolve_anomalies(spark: SparkSession, store: str, summary: DataFrame) -> DataFrame:
+    """Close the open flags under ``store`` whose price is back; returns all flags.
+
+    Stored flags are never rewritten: what is closed is appended beside them, so none can
+    get lost and a second run adds nothing.
+    """
+    from pricelens.operators.anomalies import prices_back
+    still_open = read_anomalies(spark, store).where(~F.coalesce("resolved", F.lit(False)))
+    closed = prices_back(still_open, summary).where("resolved").select(_flag_text().alias("flag")).distinct()
+    closed.write.mode("append").parquet(path_join(store, "resolved_anomalies"))
+    return read_anomalies(spark, store)
+
+
 # ---- run records ---------------------------------------------------------------------
 
 RUN_EVENT_SCHEMA = schema_of(

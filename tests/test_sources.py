@@ -289,3 +289,23 @@ def test_fetch_index_pages_follows_total(spark):
     assert got == [("bad", 1), ("ok", 1), ("ok", 2), ("ok", 3)]
     read = {(r.request_id, r.page_no): r.row_count for r in index_pages.read_index_pages(pages).collect()}
     assert read == {("bad", 1): 0, ("ok", 1): 1000, ("ok", 2): 1000, ("ok", 3): 500}
+
+
+def test_pages_of_one_long_index_request_are_spread(spark):
+    from pyspark import TaskContext
+
+    from pricelens.sources.fetch import fetch_index_pages
+    # Made-up responses: 50 pages, each naming the task that read it; page 7 never answers.
+    def fetch(req, start, end):
+        if req["page_no"] == 7:
+            raise TimeoutError("made up")
+        row = {**_row(), "UNIT_NAME": str(TaskContext.get().partitionId())}
+        return json.dumps({"StatisticSearch": {"list_total_count": 99, "row": [row] * (min(end, 99) - start + 1)}})
+    reqs = spark.createDataFrame([("long", "run", "901Y009", "202401", "202412")],
+                                 "request_id string, run_id string, stat_code string, start_period string, end_period string")
+    pages = fetch_index_pages(reqs, fetch, dt.datetime(2026, 1, 15), page_size=2, per_second=1e6, readers=5,
+                              waits=(0, 0)).collect()
+    assert sorted(p.page_no for p in pages) == list(range(1, 51))
+    assert [(p.page_no, p.attempts, p.failure) for p in pages if p.failure] == [(7, 3, "TimeoutError")]
+    readers = [json.loads(p.body)["StatisticSearch"]["row"][0]["UNIT_NAME"] for p in pages if p.page_no > 1 and p.body]
+    assert len(set(readers)) == 5 and max(map(readers.count, readers)) <= 12
