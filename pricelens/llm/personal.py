@@ -1,16 +1,19 @@
 """Finds personal data: mail addresses, IP addresses, card and phone numbers.
 
 Patterns find what is written in the usual way.  A character tagger trained on such spans,
-also with phone numbers that lost their country code, adds what the patterns miss.  It reads
+also with phone numbers in their national forms, adds what the patterns miss.  It reads
 overlapping windows; every span is judged by the one window in which it stands most central,
 so the windows agree on one result for the whole text.  An added span always has an ``@`` or
-ten digits, so windows without them are not read.
+seven digits, so windows without them are not read.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
+from heapq import nsmallest
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,10 @@ from pricelens.llm.tagger import Tagger, character_classes
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STEP = 96, 48
-DIGITS = 10
+# Fewest digits of a phone number that the tagger may add.
+DIGITS = 7
+# How phone numbers are written within Spain, Germany, France, Great Britain and North America.
+NATIONAL_FORMS = ("### ### ###", "0## #######", "0# ## ## ## ##", "0## #### ####", "(###) ###-####")
 # Labelled windows the tagger learns from.
 SAMPLE = 2000
 
@@ -34,7 +40,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_COUNTRY = re.compile(r"\+[0-9]{1,3}[\x20-]*")
+# Dates, and numbers whose thousands are set apart.
+_OTHER_NUMBER = re.compile(r"[0-9]{1,2}(?:[\x20.][0-9]{3})+|(?:19|20)[0-9]{2}[-./ ][0-9]{1,2}[-./ ][0-9]{1,2}|[0-9]{1,2}[-./ ][0-9]{1,2}[-./ ](?:19|20)[0-9]{2}")
 _DIGIT = re.compile(r"[0-9]")
 
 
@@ -96,47 +103,64 @@ def _labels(length: int, spans: list[tuple[int, int, int]]) -> np.ndarray:
     return tags
 
 
-def _without_country_codes(text: str, spans: list[tuple[int, int, int]]):
-    """The text with phone numbers as written inside their country, and its spans."""
-    parts, moved, at, gone = [], [], 0, 0
+def _written_as(form: str, text: str, spans: list[tuple[int, int, int]]):
+    """The text with its phone numbers in a national form, and its spans."""
+    parts, moved, at, length = [], [], 0, 0
     for start, kind, end in spans:
-        code = _COUNTRY.match(text, start).end() - start if kind == 3 else 0
-        parts.append(text[at:start])
-        at = max(at, start + code)
-        moved.append((start - gone, kind, end - gone - code))
-        gone += code
+        if start < at:  # inside the span before
+            continue
+        own = text[start:end]
+        if kind == 3:
+            left = cycle(_digits(own)[::-1])
+            own = "".join(next(left) if c == "#" else c for c in form)
+        length += start - at
+        parts += [text[at:start], own]
+        moved.append((length, kind, length + len(own)))
+        length, at = length + len(own), end
     return "".join(parts) + text[at:], moved
 
 
 def _examples(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows of a text with their tags."""
     spans = pattern_spans(text)
-    for own, marked in ((text, spans), _without_country_codes(text, spans)):
+    forms = NATIONAL_FORMS if any(kind == 3 for _, kind, _ in spans) else ()
+    for own, marked in ((text, spans), *(_written_as(form, text, spans) for form in forms)):
         classes = character_classes(own)
         starts = _windows(classes)
         yield from zip(_cut(classes, starts), _cut(_labels(len(classes), marked), starts), strict=True)
 
 
 def fit_tagger(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> Tagger | None:
-    """Train on up to ``sample`` windows drawn by hash from all texts that hold a digit or @.
+    """Train on up to ``sample`` different windows drawn by hash from all texts that hold a digit or @.
 
-    The patterns label them.  Without any such text there is nothing to learn: None.
+    The patterns label them.  Each task hands on its own lowest hashes only, however often a
+    text is repeated.  Without any such text there is nothing to learn: None.
     """
+    def lowest(found):
+        return dict(nsmallest(sample, found.items()))
+
     def cut(batches):
+        found = {}
         for batch in batches:
-            rows = [(x.astype(np.uint8).tobytes(), y.astype(np.uint8).tobytes())
-                    for t in batch.column(0).to_pylist() for x, y in _examples(t)]
-            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in rows], pa.binary()),
-                                              pa.array([y for _, y in rows], pa.binary())], names=["x", "y"])
+            for text in batch.column(0).to_pylist():
+                for x, y in _examples(text):
+                    row = x.astype(np.uint8).tobytes(), y.astype(np.uint8).tobytes()
+                    found[blake2b(row[0] + row[1], digest_size=16).digest()] = row
+                if len(found) > 4 * sample:
+                    found = lowest(found)
+        found = lowest(found)
+        yield pa.RecordBatch.from_arrays([pa.array(column, pa.binary()) for column in (
+            list(found), [x for x, _ in found.values()], [y for _, y in found.values()])], names=["hash", "x", "y"])
 
     texts = docs.select(text_col).where(F.col(text_col).rlike("[0-9@]"))
-    drawn = texts.mapInArrow(cut, "x binary, y binary").orderBy(F.xxhash64("x"), "x", "y").limit(sample)
+    drawn = texts.mapInArrow(cut, "hash binary, x binary, y binary").distinct().orderBy("hash").limit(sample)
     rows = staged(drawn, "labelled").collect()  # collected at once, every task would send its own sample
     if not rows:
         return None
     x, y = (np.stack([np.frombuffer(r[k], np.uint8) for r in rows]).astype(np.int64) for k in ("x", "y"))
     tagger = Tagger(tags=1 + 2 * len(KINDS))
-    tagger.train(x, y)
+    # Few windows are gone through more often, so that small and large samples teach alike.
+    tagger.train(x, y, passes=max(6, 6 * SAMPLE // len(x)))
     return tagger
 
 
@@ -149,7 +173,7 @@ def _plausible(text: str, start: int, kind: int, end: int) -> bool:
     return (kind == 0 and "@" in part[1:-1] and "." in part.partition("@")[2][1:-1]
             or kind == 2 and 14 <= len(digits) <= 19 and _luhn(digits)
             or kind == 3 and DIGITS <= len(digits) <= 15 and not re.search(r"[^\x20().0-9+-]", part)
-            and re.search(r"[0-9][\x20().-]+[0-9]", part) is not None)
+            and re.search(r"[0-9][\x20().-]+[0-9]", part) is not None and not _OTHER_NUMBER.fullmatch(part))
 
 
 def _tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, int]]]:
