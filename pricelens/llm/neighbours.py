@@ -8,12 +8,15 @@ exact cosine.
 
 The number of buckets to visit is fitted on a bounded sample, so that its queries find
 ``recall`` of their true neighbours there; a sparser sample is the harder case.  If no number
-does, queries are compared with all vectors.  All vectors are searched.  Queries go out in blocks of bounded size and vectors stay where they are.
+does, queries are compared with all vectors.  All vectors are searched.  Queries go out in
+blocks of bounded size and vectors stay where they are.  The buckets to visit are many times
+larger than the queries, so each task works them out for a few queries at a time.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,8 @@ TABLES, CUTS, WIDTH = 20, 8, 1.5
 PROBES = (1, 5, 20, 60, 150, 400, 1000)
 SAMPLE, SAMPLE_QUERIES = 2000, 100
 QUERIES_AT_ONCE = 20_000
+VECTORS_AT_ONCE = 50_000
+VISITS_AT_ONCE = 5_000_000
 CELLS_AT_ONCE = 10_000_000
 PAIRS_AT_ONCE = 50_000
 ROUNDING = 1e-9
@@ -123,31 +128,50 @@ def _first_copies(vectors: np.ndarray, ids: np.ndarray, keep: int) -> np.ndarray
     return np.sort(order[np.arange(len(order)) - begin < keep])
 
 
+def _joined(batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of several batches together, as each share costs one look at all queries."""
+    ids, vectors = [], []
+    for batch in batches:
+        if batch.num_rows:
+            ids.append(batch.column(0).to_numpy())
+            vectors.append(np.asarray(batch.column(1).flatten(), np.float64).reshape(batch.num_rows, -1))
+        if sum(map(len, ids)) >= VECTORS_AT_ONCE:
+            yield np.concatenate(ids), np.concatenate(vectors)
+            ids, vectors = [], []
+    if ids:
+        yield np.concatenate(ids), np.concatenate(vectors)
+
+
 def _search(sent, keep: int):
     def search(batches):
         keys, queries, probes, tables = received(sent)
-        step, units = max(1, CELLS_AT_ONCE // max(1, len(keys))), _units(queries)
-        for batch in batches:
-            ids, flat = batch.column(0).to_numpy(), np.asarray(batch.column(1).flatten(), np.float64)
-            if not len(ids):
-                continue
-            vectors = flat.reshape(len(ids), -1)
-            chosen = _first_copies(vectors, ids, keep)
-            for lo in range(0, len(chosen), step):
-                own = chosen[lo:lo + step]
-                if probes is None:
-                    met = np.ones((len(keys), len(own)), bool)
-                else:
-                    met = _candidates(tables.buckets(_units(vectors[own])), probes, len(keys))
-                q, v = _promising(met, units @ _units(vectors[own]).T, keep)
-                v = own[v]
-                score = np.concatenate([_cosines(queries[q[i:i + PAIRS_AT_ONCE]], vectors[v[i:i + PAIRS_AT_ONCE]])
-                                        for i in range(0, len(q), PAIRS_AT_ONCE)] or [np.zeros(0)])
-                order = np.lexsort((ids[v], -score, q))
-                best = order[np.arange(len(q)) - np.searchsorted(q, q[order]) < keep]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[q[best]]), pa.array(ids[v[best]]), pa.array(score[best])],
-                    names=["key", "id", "score"])
+        units = _units(queries)
+        together = max(1, VISITS_AT_ONCE // (TABLES * (probes or 1)))
+        for ids, vectors in _joined(batches):
+            first = _first_copies(vectors, ids, keep)
+            ids, vectors = ids[first], vectors[first]
+            own = _units(vectors)
+            buckets = [] if probes is None else tables.buckets(own)
+            for begin in range(0, len(keys), together):
+                asked = slice(begin, begin + together)
+                n = len(keys[asked])
+                visits = None if probes is None else tables.probes(units[asked], probes)
+                step = max(1, CELLS_AT_ONCE // n)
+                for lo in range(0, len(ids), step):
+                    part = slice(lo, lo + step)
+                    if visits is None:
+                        met = np.ones((n, len(ids[part])), bool)
+                    else:
+                        met = _candidates([b[part] for b in buckets], visits, n)
+                    q, v = _promising(met, units[asked] @ own[part].T, keep)
+                    q, v = q + begin, v + lo
+                    score = np.concatenate([_cosines(queries[q[i:i + PAIRS_AT_ONCE]], vectors[v[i:i + PAIRS_AT_ONCE]])
+                                            for i in range(0, len(q), PAIRS_AT_ONCE)] or [np.zeros(0)])
+                    order = np.lexsort((ids[v], -score, q))
+                    best = order[np.arange(len(q)) - np.searchsorted(q, q[order]) < keep]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[q[best]]), pa.array(ids[v[best]]), pa.array(score[best])],
+                        names=["key", "id", "score"])
     return search
 
 
@@ -204,10 +228,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str, vector_
         blocks = -(-wanted.count() // QUERIES_AT_ONCE)
         out = spark.createDataFrame([], "key long, id long, score double")
         for block in range(blocks):
-            rows = wanted.where(F.pmod("key", F.lit(blocks)) == block).collect()
-            points = np.array([r["vector"] for r in rows]).reshape(-1, dimension)
-            visits = None if probes is None else tables.probes(_units(points), probes)
-            sent = send(spark, (np.array([r["key"] for r in rows], np.int64), points, visits, tables))
+            rows = wanted.where(F.pmod("key", F.lit(blocks)) == block).toArrow()
+            points = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimension)
+            sent = send(spark, (rows["key"].to_numpy(), points, probes, tables))
             out = out.union(all_vectors.mapInArrow(_search(sent, k + 1), "key long, id long, score double"))
         return staged(out.withColumn("n", F.row_number().over(ranked)).where(F.col("n") <= k + 1).drop("n"), "found")
 
