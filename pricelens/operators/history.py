@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.partitions import on_dates
 from pricelens.operators import quality
 from pricelens.operators.anomalies import flag_jumps
-from pricelens.operators.summary import KEYS, daily_price_summary
+from pricelens.operators.summary import KEYS, growing_summary
 from pricelens.tables import SUMMARY_COLUMNS
 
 
@@ -29,15 +29,9 @@ def summary_versions(listings: DataFrame) -> DataFrame:
     ``valid_to`` is the first day on which the state no longer holds, NULL while it does.  For
     every day the rows valid on it are the summary of all listings collected before it.
 
-    A row is counted once for each later day on which its item and date were collected again,
-    which are few: a date is collected once or twice and corrected now and then.
+    A listing is counted once, on the first day that sees it; later days build on that.
     """
-    rows = listings.where(F.col("sale_price") > 0).withColumn("seen", first_day_seen())
-    # At most one entry per calendar day.
-    days = rows.groupBy(*KEYS).agg(F.collect_set("seen").alias("days"))
-    states = rows.join(days, KEYS).withColumn(
-        "valid_from", F.explode(F.filter("days", lambda day: day >= F.col("seen"))))
-    states = daily_price_summary(states, by=("valid_from",))
+    states = growing_summary(listings.withColumn("valid_from", first_day_seen()), "valid_from")
     order = Window.partitionBy(*KEYS).orderBy("valid_from")
     state = F.struct(*[c for c in SUMMARY_COLUMNS if c not in KEYS])
     changed = states.withColumn("same", state.eqNullSafe(F.lag(state).over(order))).where("not same").drop("same")

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,3 +85,37 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     per_q = sides.select(*keys, "i", q.alias("q"))
     return per_q.groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("i", "q"))), lambda x: x["q"]).alias("q"))
+
+
+CELLS_AT_ONCE = 2_000_000
+
+
+def running_quantiles(day: np.ndarray, days: int, values: np.ndarray, counts: np.ndarray,
+                      probs: Sequence[float]) -> np.ndarray:
+    """The quantiles of all values up to each day, interpolated like ``percentile``.
+
+    ``values`` came ``counts`` times on each ``day`` (from 0).  One row per day and one column
+    per entry of ``probs``; NaN before the first value.
+    """
+    out = np.full((days, len(probs)), np.nan)
+    distinct, at = np.unique(values, return_inverse=True)
+    if not len(distinct):
+        return out
+    order = np.argsort(day, kind="stable")
+    day, at, counts = day[order], at[order], counts[order]
+    before, step = np.zeros(len(distinct), np.int64), max(1, CELLS_AT_ONCE // len(distinct))
+    for begin in range(0, days, step):
+        n = min(step, days - begin)
+        own = slice(*np.searchsorted(day, [begin, begin + n]))
+        grid = np.zeros((n, len(distinct)), np.int64)
+        np.add.at(grid, (day[own] - begin, at[own]), counts[own])
+        grid[0] += before
+        before = np.cumsum(grid, axis=0, out=grid)[-1].copy()
+        upto = np.cumsum(grid, axis=1, out=grid)
+        some = upto[:, -1] > 0
+        for i, p in enumerate(probs):
+            place = p * (upto[some, -1] - 1)
+            low, high = np.floor(place), np.ceil(place)
+            a, b = (distinct[(upto[some] <= rank[:, None]).sum(axis=1)].astype(float) for rank in (low, high))
+            out[begin:begin + n][some, i] = np.where((low == high) | (a == b), a, (high - place) * a + (place - low) * b)
+    return out

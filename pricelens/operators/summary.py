@@ -8,10 +8,17 @@ combines partially before the shuffle).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelens.functions import exact_mean, half_even_int, to_decimal_15
+from pricelens.operators.quantiles import exact_quantiles, running_quantiles
 
 KEYS = ["item_code", "price_date"]
 
@@ -71,7 +78,6 @@ def _summary_columns(agg: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _summary_split(kept: DataFrame, interpolate: bool = True) -> DataFrame:
-    from pricelens.operators.quantiles import exact_quantiles
     sale = F.col("sale_price")
     base = kept.groupBy(*KEYS).agg(
         F.max("item_name").alias("item_name"), F.count(F.lit(1)).alias("n"),
@@ -83,14 +89,15 @@ def _summary_split(kept: DataFrame, interpolate: bool = True) -> DataFrame:
     return _summary_columns(base.join(q, KEYS).join(d, KEYS, "left"))
 
 
-def value_counts(listings: DataFrame) -> DataFrame:
+def value_counts(listings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """How many listings each item and date has at each pair of sale and discount price.
 
     Only positive sale prices count.  The counts of two sets of listings, put together with
     a union, are counts of both sets, so a summary can grow without its old listings.
+    ``by`` names further columns to count by.
     """
     return (listings.where(F.col("sale_price") > 0)
-            .groupBy(*KEYS, "sale_price", "discount_price")
+            .groupBy(*KEYS, *by, "sale_price", "discount_price")
             .agg(F.max("item_name").alias("item_name"), F.count(F.lit(1)).alias("listings")))
 
 
@@ -105,6 +112,58 @@ def summary_of_counts(counts: DataFrame) -> DataFrame:
     return _summary_columns(agg)
 
 
+def growing_summary(listings: DataFrame, by: str) -> DataFrame:
+    """The daily price summary of the listings up to each value of the date column ``by``.
+
+    One row per item, date and value of ``by`` that has listings of them.  Each listing is
+    counted once, however many values follow.  Rows without an item, a date or ``by`` don't count.
+    """
+    counts = value_counts(listings.dropna(subset=[*KEYS, by]), (by,))
+    until, sale, n = Window.partitionBy(*KEYS).orderBy(by), F.col("sale_price"), F.col("listings")
+    running = [F.max("item_name").over(until).alias("item_name"), F.sum(n).over(until).alias("n"),
+               F.sum(sale.cast("long") * n).over(until).alias("total"),
+               F.min(sale).over(until).alias("min_price"), F.max(sale).over(until).alias("max_price")]
+    counts = counts.select(*KEYS, by, *running, "sale_price", _discount_fraction().alias("discount_fraction"),
+                           "listings", (F.row_number().over(until) == 1).alias("begins"))
+    values = ["sale_price", "discount_fraction", "listings", "begins"]
+    schema = counts.drop(*values).schema.add("q", T.ArrayType(T.DoubleType())).add("d", T.DoubleType())
+
+    def quartiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _whole_groups(batches):
+            begins, date = group["begins"].to_numpy(), group[by].to_numpy()
+            fresh = begins | np.append(True, date[1:] != date[:-1])
+            day, listings, price = np.cumsum(fresh) - 1, group["listings"].to_numpy(), group["sale_price"].to_numpy()
+            fraction, known = group["discount_fraction"].to_numpy(), group["discount_fraction"].is_valid().to_numpy()
+            q, d = [], []
+            for a, b in pairwise([*np.flatnonzero(begins), len(begins)]):
+                own, days = day[a:b] - day[a], day[b - 1] - day[a] + 1
+                q.append(running_quantiles(own, days, price[a:b], listings[a:b], [0.25, 0.5, 0.75]))
+                own, has = own[known[a:b]], known[a:b]
+                d.append(running_quantiles(own, days, fraction[a:b][has], listings[a:b][has], [0.5]))
+            found = group.drop_columns(values).take(np.flatnonzero(fresh))
+            found = found.append_column("q", pa.array(list(np.concatenate(q)), pa.list_(pa.float64())))
+            yield from found.append_column("d", pa.array(np.concatenate(d)[:, 0], from_pandas=True)).to_batches()
+
+    # The window has put each item and date into one task, in order; the sort only says so.
+    return _summary_columns(counts.sortWithinPartitions(*KEYS, by).mapInArrow(quartiles, schema), (by,))
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables that end where a group ends; ``begins`` marks the first row of each group."""
+    held = []
+    for batch in batches:
+        begins = np.flatnonzero(batch.column("begins").to_numpy(zero_copy_only=False))
+        if held and len(begins):
+            yield pa.Table.from_batches([*held, batch[:begins[-1]]])
+            held = []
+            batch = batch[begins[-1]:]
+        held.append(batch)
+    if held:
+        table = pa.Table.from_batches(held)
+        if len(table):
+            yield table
+
+
 def group_sizes(listings: DataFrame) -> DataFrame:
     """The number of ``listings`` with a positive sale price per item and date."""
     return listings.where(F.col("sale_price") > 0).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("listings"))
