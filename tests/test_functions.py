@@ -61,3 +61,13 @@ def test_strict_date(spark):
                                 ("",), (None,), ("2025-01-05 ",)], "s string")
     got = [r[0] for r in df.select(strict_date(F.col("s"))).collect()]
     assert got == [dt.date(2025, 1, 5), dt.date(2025, 1, 5), None, None, None, None, None]
+
+
+def test_rows_of_a_page_are_counted_as_they_are_cleaned(spark):
+    from pricelens.operators.clean import clean_listings, is_listing
+    dates = ["2025-1-5", "2025-01-05", "2025-01-05\n", " 2025-01-05", "2025/01/05", "2025-02-30", "20250105", "", None]
+    items = spark.createDataFrame([("A", "p", "n", "1", "1", "1", d) for d in dates],
+                                  "item_code string, pi string, pn string, sp string, dp string, bp string, sd string")
+    names = spark.createDataFrame([("A", "a")], "item_code string, item_name string")
+    kept = items.where(is_listing(F.struct("sd"))).count()
+    assert kept == clean_listings(items, names).count() == 2
