@@ -26,6 +26,7 @@ from pricelens.llm.words import Words, word_blocks
 
 CONTEXT = 5                      # bytes before the predicted one, 6 at most
 FAMILY_ROWS = 1_000_000          # n-grams that a task samples at once, on average
+COUNTS_AT_ONCE = 1_000_000       # counts of n-grams that a task holds before it adds them up
 PART_ROWS = 8_000_000            # entries of the model that an executor holds at once
 FREQUENT_WORDS = 1 << 18         # words whose counts every executor holds
 PLAIN_SHARE = 0.3                # of the plain model in a token's probability
@@ -71,20 +72,26 @@ def _predicted(begin: np.ndarray) -> np.ndarray:
 
 
 def _counted(batches):
-    """Words (by fingerprint) and n-grams of every batch with their numbers."""
+    """Words (by fingerprint) and n-grams with their numbers, put together for a few blocks at a time."""
     for batch in batches:
-        found = {"word": [], "gram": []}
+        found = {"word": [(np.array([END_WORD]), np.array([batch.num_rows]))] if batch.num_rows else [], "gram": []}
         for words in word_blocks(batch.column(0), lower=True):
             stream, begin, _ = _streams(words)
             found["word"].append(np.unique(words.hashes.view(np.int64), return_counts=True))
             found["gram"].append(np.unique(_grams(stream)[_predicted(begin)].view(np.int64), return_counts=True))
-        found["word"].append((np.array([END_WORD]), np.array([batch.num_rows])))
-        for kind, parts in found.items():
+            if sum(len(keys) for keys, _ in found["gram"]) >= COUNTS_AT_ONCE:
+                yield from _added_up(found)
+                found = {"word": [], "gram": []}
+        yield from _added_up(found)
+
+
+def _added_up(found: dict[str, list[tuple[np.ndarray, np.ndarray]]]):
+    for kind, parts in found.items():
+        if sum(len(k) for k, _ in parts):
             keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([c for _, c in parts])).astype(np.int64)
-            if batch.num_rows and len(keys):
-                yield pa.RecordBatch.from_arrays([pa.array([kind] * len(keys)), pa.array(keys), pa.array(counts)],
-                                                 names=["kind", "key", "count"])
+            yield pa.RecordBatch.from_arrays([pa.array([kind] * len(keys)), pa.array(keys), pa.array(counts)],
+                                             names=["kind", "key", "count"])
 
 
 def _sampled_family(upper):
