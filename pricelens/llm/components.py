@@ -43,22 +43,26 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     return tied.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(own)
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every ``a`` has one link only, to a ``b`` that is no ``a`` itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    roles = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return roles.where("up > 1 OR (up = 1 AND down = 1)").agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Components of the links ``a`` - ``b`` (long): each linked node with the smallest
     node it reaches, as ``node`` and ``component``.
 
     Alternates between tying larger neighbours and smaller neighbours to the local minimum
-    until every component is a star.  The number of passes grows with the logarithm of a
-    component's size.  Links that hold a null and links of a node with itself are ignored.
+    until every component is a star; links that are stars from the start need no pass.  The
+    number of passes grows with the logarithm of a component's size.  Links that hold a null
+    and links of a node with itself are ignored.
     """
     links = staged(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                                 F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
+    while not _all_stars(links):
         links = staged(_star(_star(links, True).distinct(), False).distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(links.select("b", "b").distinct()))

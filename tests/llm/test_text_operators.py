@@ -170,3 +170,18 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert benchmarks.contaminated_documents(none, items).count() == 0
     assert benchmarks.contaminated_documents(made_up.frame(spark, made_up.documents()), items).count() == 0
+
+
+def test_links_that_are_stars_need_no_pass(spark, monkeypatch):
+    written, write = [], components.staged
+    monkeypatch.setattr(components, "staged", lambda df, name: written.append(name) or write(df, name))
+
+    def found(pairs):
+        written.clear()
+        rows = components.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()
+        return {r.node: r.component for r in rows}
+
+    assert found([(5, 2), (2, 7), (9, 4), (4, 4), (None, 2)]) == {2: 2, 5: 2, 7: 2, 4: 4, 9: 4}
+    assert len(written) == 1
+    assert found([(n, n + 1) for n in range(1, 20)]) == dict.fromkeys(range(1, 21), 1)
+    assert found([(9, 3), (9, 5)]) == {3: 3, 5: 3, 9: 3}
