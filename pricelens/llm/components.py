@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +31,21 @@ def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
+def _tied_in_batches(batches):
+    """Tie every node to the smallest one that the links of its batch reach."""
+    for batch in batches:
+        nodes, at = np.unique(np.concatenate([c.to_numpy() for c in batch.columns]), return_inverse=True)
+        root = local_components(len(nodes), at[:batch.num_rows], at[batch.num_rows:])
+        linked = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[root[linked]])],
+                                         names=["a", "b"])
+
+
 def _star(links: DataFrame, large: bool) -> DataFrame:
-    """Tie the neighbours of every node to the smallest of them."""
+    """Tie the neighbours of every node to the smallest of them.
+
+    ``links`` lead from larger to smaller nodes, and so do the results, which may repeat.
+    """
     ends = links.select("a", "b")
     if large:
         ends = ends.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -39,8 +53,9 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     tied = ends.join(low, "a")
     if large:
         return tied.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    own = low.where("low < a").select("a", F.col("low").alias("b"))
-    return tied.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(own)
+    # The link to the smallest neighbour stays and ties the node itself.
+    return tied.select(F.when(F.col("b") > F.col("low"), F.col("b")).otherwise(F.col("a")).alias("a"),
+                       F.col("low").alias("b"))
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -51,18 +66,28 @@ def _all_stars(links: DataFrame) -> bool:
     return roles.where("up > 1 OR (up = 1 AND down = 1)").agg(F.count("*")).first()[0] == 0
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Components of the links ``a`` - ``b`` (long): each linked node with the smallest
-    node it reaches, as ``node`` and ``component``.
+def component_links(links: DataFrame) -> DataFrame:
+    """Components of the links ``a`` - ``b`` (long) as links from each node to the smallest
+    node it reaches; that node itself has none.
 
     Alternates between tying larger neighbours and smaller neighbours to the local minimum
     until every component is a star; links that are stars from the start need no pass.  The
     number of passes grows with the logarithm of a component's size.  Links that hold a null
     and links of a node with itself are ignored.
     """
-    links = staged(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
-                                                F.least("a", "b").alias("b")).distinct(), "links")
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    # A node's links lie together here, which joins most groups before the first pass.
+    links = staged(links.repartition("a").sortWithinPartitions("a")
+                   .mapInArrow(_tied_in_batches, "a long, b long").distinct(), "links")
     while not _all_stars(links):
-        links = staged(_star(_star(links, True).distinct(), False).distinct(), "links")
+        links = staged(_star(_star(links, True), False).distinct(), "links")
+    return links
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each node of the links ``a`` - ``b`` (long) with the smallest node it reaches, as
+    ``node`` and ``component``; see ``component_links``.
+    """
+    links = component_links(links)
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(links.select("b", "b").distinct()))

@@ -58,8 +58,11 @@ class LanguageModel:
     floor: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
-        v = np.log1p(counts).astype(np.float32) * self.weights
-        return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
+        out = np.empty(counts.shape, np.float32)
+        for a in range(0, len(counts), ROWS_AT_ONCE):
+            v = np.log1p(counts[a:a + ROWS_AT_ONCE], dtype=np.float64).astype(np.float32) * self.weights
+            out[a:a + ROWS_AT_ONCE] = v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
+        return out
 
     def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language number, cosine and acceptance of every row of trigram counts."""
@@ -116,17 +119,21 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     found = drawn.mapInArrow(count, "lang string, counts binary").toArrow().sort_by(
         [("lang", "ascending"), ("counts", "ascending")])
     width = 1 << BUCKET_BITS
-    counts = np.frombuffer(b"".join(found["counts"].to_pylist()), np.uint16).reshape(-1, width).astype(np.int64)
+    counts = np.empty((len(found), width), np.uint16)
+    for i, row in enumerate(found["counts"]):
+        counts[i] = np.frombuffer(row.as_buffer(), np.uint16)
     number = np.searchsorted(names, found["lang"].to_pylist()) if names else np.zeros(0, int)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+    del found
+    weights = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 1
     model = LanguageModel(names, np.zeros(0, int), weights, np.zeros((0, width), np.float32),
                           np.zeros((len(names), LENGTHS)))
     if not len(counts):
         return model
-    vectors, owner, centres = model.vectors(counts), [], []
+    owner, centres = [], []
     apart = counts.sum(axis=1) % 5 == 0
     for i in range(len(names)):
-        own = vectors[(number == i) & ~apart] if (~apart[number == i]).any() else vectors[number == i]
+        # Only one language's vectors are held at a time.
+        own = model.vectors(counts[(number == i) & ~apart if (~apart[number == i]).any() else number == i])
         if len(own):
             k = min(clusters, len(own))
             centres.append(_centroids(own, k))
@@ -150,7 +157,7 @@ def _bars(model: LanguageModel, counts: np.ndarray, rejected: float) -> np.ndarr
         if not len(own):
             bars[c:] = bars[c - 1]
             break
-        thinned = random.binomial(own, np.minimum(1, 1.4 * 2**c / own.sum(axis=1, keepdims=True)))
+        thinned = random.binomial(own.astype(np.int64), np.minimum(1, 1.4 * 2**c / own.sum(axis=1, keepdims=True)))
         bars[c] = np.quantile((model.vectors(thinned) @ model.centroids.T).max(axis=1), rejected)
     return bars
 

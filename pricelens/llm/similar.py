@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.components import connected_components, local_components, staged
+from pricelens.llm.components import component_links, connected_components, local_components, staged
 from pricelens.llm.words import mix, shingle_sets, word_blocks
 
 BANDS, ROWS = 44, 4
@@ -219,8 +219,8 @@ def _across_blocks(members: DataFrame, links: DataFrame, join) -> DataFrame:
     if large.isEmpty():
         return links
     for leaders in (True, False):
-        found = connected_components(links)
-        placed = (large.select("id", "area", "n").join(found.withColumnRenamed("node", "id"), "id", "left")
+        links = component_links(links)  # so that the next pass starts from what is known
+        placed = (large.select("id", "area", "n").join(links.toDF("id", "component"), "id", "left")
                   .withColumn("component", F.coalesce("component", "id")))
         if leaders:
             spread = placed.groupBy("area", "component").agg(F.count("*").alias("size"))
@@ -230,7 +230,9 @@ def _across_blocks(members: DataFrame, links: DataFrame, join) -> DataFrame:
             sizes = placed.groupBy("area", "component").agg(F.count("*").alias("size"))
             largest = sizes.groupBy("area").agg(F.max_by("component", F.struct("size", "component")).alias("most"))
             asked = placed.join(largest, "area").where("component <> most")
-        asked = asked.select("area", "id", "n")
+        asked = staged(asked.select("area", "id", "n"), "asked")
+        if asked.isEmpty():
+            continue
         parties = asked.groupBy("area").agg(_blocks().alias("parties"))
         party = F.pmod(F.xxhash64("id", F.lit("party")), F.col("parties"))
         guests = (large.join(asked.select("id"), "id", "left_semi").join(parties, "area")
@@ -261,8 +263,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                                    "keys array<long>, sketch binary"), "sets")
     same = ["digest", "digest2"]
     first = sets.where("n > 0").groupBy(same).agg(F.min("id").alias("class"))
-    classes = staged(sets.join(first, same).where("id = class").select("id", "n", "keys", "sketch")
-                     .dropDuplicates(["id"]), "classes")
+    own = F.col("id") == F.col("class")
+    rows = staged(sets.join(first, same, "left").select(
+        "id", "n", "class", *[F.when(own, F.col(c)).alias(c) for c in ("keys", "sketch")]), "rows")
+    classes = staged(rows.where(own).select("id", "n", "keys", "sketch").dropDuplicates(["id"]), "classes")
     areas = _neighbourhoods(classes)
 
     sized = areas.withColumnRenamed("node", "id").join(classes.select("id", "n"), "id")
@@ -277,10 +281,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = _across_blocks(members, links, join)
 
     # Equal sets and equal ids tie rows together too.
-    ties = sets.join(first, same).where("id <> class").select(F.col("id").alias("a"), F.col("class").alias("b"))
-    found = connected_components(links.union(ties))
-    return (sets.join(first, same, "left")
-            .withColumn("node", F.coalesce("class", "id")).join(found, "node", "left")
+    ties = rows.where("id <> class").select(F.col("id").alias("a"), F.col("class").alias("b"))
+    found = component_links(links.union(ties)).toDF("node", "component")
+    return (rows.withColumn("node", F.coalesce("class", "id")).join(found, "node", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "node").alias("component_id")))
 

@@ -185,3 +185,18 @@ def test_links_that_are_stars_need_no_pass(spark, monkeypatch):
     assert len(written) == 1
     assert found([(n, n + 1) for n in range(1, 20)]) == dict.fromkeys(range(1, 21), 1)
     assert found([(9, 3), (9, 5)]) == {3: 3, 5: 3, 9: 3}
+
+
+def test_a_pass_over_links_takes_few_jobs(spark):
+    # Spark's driver remembers every task, so passes over many partitions fill its memory.
+    links = spark.createDataFrame([(9, 3), (9, 5)], "a long, b long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.sparkContext.setJobGroup("one-pass", "components")
+    try:
+        components.component_links(links)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one-pass")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert 0 < len(jobs) <= 14
